@@ -87,3 +87,19 @@ def running_sums(
             f"{name}_flag", F.when(first_in_block, F.col(f"_rs_ff_{name}")).otherwise(F.col(f"_rs_lf_{name}"))
         )
     return out.drop(*[c for c in out.columns if c.startswith("_rs_")])
+
+
+def prefix_max_before(df: DataFrame, group: str, order: str, block: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the group's rows strictly before this one.
+
+    Null for a group's first row. Blocks work as in ``running_sums``: a window inside
+    each block and a small per-block table for everything earlier.
+    """
+    local = Window.partitionBy(group, block).orderBy(order)
+    x = df.withColumn("_pm_local", F.max(value).over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    blocks = x.groupBy(group, block).agg(F.max(value).alias("_pm_bmax"))
+    across = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(group, block, F.max("_pm_bmax").over(across).alias("_pm_before"))
+    out = x.join(blocks, [group, block])
+    best = F.greatest(F.col("_pm_local"), F.col("_pm_before"))
+    return out.withColumn(name, best).drop("_pm_local", "_pm_before")

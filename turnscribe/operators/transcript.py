@@ -23,11 +23,12 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD, CONTINUATIONS, starts_with_any, strip_ws
 from turnscribe.operators.scan import running_sums
+from turnscribe.session import materialize
 
 # Utterances are ordered within blocks of 2**RUN_BLOCK_BITS consecutive run ids.
 RUN_BLOCK_BITS = 12
@@ -58,22 +59,49 @@ def _ordered_join(items: Column, text_field: str, sep: str) -> Column:
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[text_field]), sep)
 
 
-def run_utterances(runs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
-    """One row per run with a kept word: text, mean confidence and kept-word count.
+def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Collapse ordered words into segments: stretches of one speaker tag inside a block.
 
-    Kept words are first joined per (recording, block, run), where the input is already
-    partitioned, so only one short string per block and run is shuffled to assemble a
-    run that spans blocks.
+    A segment is a run, or the part of a run that falls in one (recording, block). Its
+    kept words are joined here, where ``words`` is already partitioned, so nothing
+    larger than one string per segment travels further. Segments without kept words
+    stay: they still separate runs.
     """
-    kept = keep_confident(runs, threshold)
-    per_block = kept.groupBy("recording_id", "block", "run_id").agg(
-        _ordered_join(F.collect_list(F.struct("word_idx", "word")), "word", " ").alias("piece"),
-        F.sum("confidence").alias("conf_sum"),
-        F.count(F.lit(1)).alias("n_kept"),
+    local = Window.partitionBy("recording_id", "block").orderBy("word_idx")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("speaker_tag").over(local)
+    x = words.withColumn("_chg", F.when(prev.isNull() | (prev != F.col("speaker_tag")), 1).otherwise(0))
+    x = x.withColumn("seg", F.sum("_chg").over(upto))
+    kept = F.col("confidence") >= F.lit(threshold)
+    return x.groupBy("recording_id", "block", "seg").agg(
+        F.min("word_idx").alias("first_idx"),
         F.min("speaker_tag").alias("speaker_tag"),
+        _ordered_join(F.collect_list(F.when(kept, F.struct("word_idx", "word"))), "word", " ").alias("piece"),
+        F.sum(F.when(kept, F.col("confidence")).otherwise(F.lit(0.0))).alias("conf_sum"),
+        F.count(F.when(kept, F.lit(1))).alias("n_kept"),
     )
-    per_run = per_block.groupBy("recording_id", "run_id").agg(
-        _ordered_join(F.collect_list(F.struct("block", "piece")), "piece", " ").alias("joined"),
+
+
+# Segments are numbered within blocks of 2**SEGMENT_BLOCK_BITS word blocks.
+SEGMENT_BLOCK_BITS = 3
+
+
+def number_segments(segments: DataFrame) -> DataFrame:
+    """Give every segment the 1-based id of the speaker run it belongs to."""
+    x = segments.withColumn("_sblk", F.shiftright(F.col("block"), SEGMENT_BLOCK_BITS))
+    out = running_sums(x, "recording_id", "first_idx", "_sblk", ["speaker_tag"], {"run_id": _tag_changes})
+    return out.drop("_sblk", "run_id_flag")
+
+
+def run_utterances(segments: DataFrame) -> DataFrame:
+    """One row per run with a kept word: text, mean confidence and kept-word count.
+
+    ``segments`` comes from ``number_segments``; a run spanning several blocks is
+    assembled from its segments' joined pieces in word order.
+    """
+    kept = segments.filter(F.col("n_kept") > 0)
+    per_run = kept.groupBy("recording_id", "run_id").agg(
+        _ordered_join(F.collect_list(F.struct("first_idx", "piece")), "piece", " ").alias("joined"),
         F.sum("conf_sum").alias("conf_sum"),
         F.sum("n_kept").alias("n_kept"),
         F.min("speaker_tag").alias("speaker_tag"),
@@ -88,6 +116,11 @@ def run_utterances(runs: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) ->
     )
 
 
+def runs_of(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Runs with kept words, from ordered words; segments are materialized once."""
+    return run_utterances(number_segments(materialize(run_segments(words, threshold))))
+
+
 def split_questions(utterances: DataFrame) -> DataFrame:
     """Cut each run's text after its first '?' into part 0 and an optional part 1.
 
@@ -143,7 +176,9 @@ def refined_label(turns: Column) -> Column:
 def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bits: int = RUN_BLOCK_BITS) -> DataFrame:
     """Number the parts of each recording (``utt_idx``) and refine their speakers.
 
-    Adds ``utt_idx`` (0-based, by run then part), ``turn_change`` and ``speaker``.
+    Adds ``utt_idx`` (0-based, by run then part), ``turn_change``, ``turn_idx`` (turn
+    changes so far, so consecutive utterances of one refined speaker share it) and
+    ``speaker``.
     """
     x = parts.withColumns(
         {
@@ -163,6 +198,7 @@ def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bit
         *[c for c in parts.columns],
         (F.col("_utt_n") - 1).alias("utt_idx"),
         (F.col("_turns_flag") == 1).alias("turn_change"),
+        F.col("_turns").alias("turn_idx"),
         refined_label(F.col("_turns")).alias("speaker"),
     )
 
@@ -183,10 +219,9 @@ def utterances(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, contin
     """All utterance columns from ordered words.
 
     Columns: recording_id, run_id, part, speaker_tag, text, avg_confidence, n_kept,
-    raw_speaker, utt_idx, turn_change, speaker.
+    raw_speaker, utt_idx, turn_change, turn_idx, speaker.
     """
-    runs = number_runs(words)
-    return sequence_utterances(attribute_speakers(split_questions(run_utterances(runs, threshold))), continuations)
+    return sequence_utterances(attribute_speakers(split_questions(runs_of(words, threshold))), continuations)
 
 
 TRANSCRIPT_COLUMNS = ["recording_id", "utt_idx", "speaker", "text", "avg_confidence"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume: UTC session time, adaptive execution with partition
 # coalescing and skew-join splitting, and small Arrow batches since audio rows
@@ -42,26 +42,46 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). There is no
-    fallback to a machine-local folder: on a cluster that would lose data when an
-    executor goes away.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the session
+    names one; otherwise a folder inside the warehouse (``spark.sql.warehouse.dir``),
+    which a cluster also keeps on shared storage. Never a machine-local temp folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir():
+        # The context's folder is a per-application sub folder; use its parent.
+        root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-        if root:
-            # getCheckpointDir points at a per-application sub folder; use its parent.
-            root = root.rsplit("/", 1)[0]
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_turnscribe_checkpoints"
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/turnscribe/{name}-{uuid.uuid4().hex}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.checkpoint.dir", None):
+        return True
+    return bool(sc.getCheckpointDir()) if hasattr(sc, "getCheckpointDir") else False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it back.
+
+    Used for intermediates that several branches of one plan consume, so the large
+    input behind them is scanned and shuffled once, and so a lost executor does not
+    replay the lineage. Without a checkpoint folder the plan is left as it is and each
+    branch recomputes its input.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    sc = spark.sparkContext
+    if hasattr(sc, "getCheckpointDir") and not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
