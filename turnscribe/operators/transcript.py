@@ -173,7 +173,7 @@ def refined_label(turns: Column) -> Column:
     return F.concat(F.lit("speaker "), (F.lit(1) + turns % 2).cast("string"))
 
 
-def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bits: int = RUN_BLOCK_BITS) -> DataFrame:
+def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bits: int | None = None) -> DataFrame:
     """Number the parts of each recording (``utt_idx``) and refine their speakers.
 
     Adds ``utt_idx`` (0-based, by run then part), ``turn_change``, ``turn_idx`` (turn
@@ -183,7 +183,7 @@ def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bit
     x = parts.withColumns(
         {
             "_ord": F.col("run_id") * 2 + F.col("part"),
-            "_blk": F.shiftright(F.col("run_id"), block_bits),
+            "_blk": F.shiftright(F.col("run_id"), RUN_BLOCK_BITS if block_bits is None else block_bits),
         }
     )
     out = running_sums(
@@ -203,13 +203,14 @@ def sequence_utterances(parts: DataFrame, continuations=CONTINUATIONS, block_bit
     )
 
 
-def refine_speakers(transcript: DataFrame, continuations=CONTINUATIONS, block_bits: int = RUN_BLOCK_BITS) -> DataFrame:
+def refine_speakers(transcript: DataFrame, continuations=CONTINUATIONS, block_bits: int | None = None) -> DataFrame:
     """Relabel an ordered transcript (recording_id, utt_idx, text, ...) as speakers 1 and 2.
 
     The incoming ``speaker`` column, if any, is replaced and never read, so refining a
     refined transcript changes nothing.
     """
-    x = transcript.withColumn("_blk", F.shiftright(F.col("utt_idx"), block_bits))
+    bits = RUN_BLOCK_BITS if block_bits is None else block_bits
+    x = transcript.withColumn("_blk", F.shiftright(F.col("utt_idx"), bits))
     out = running_sums(x, "recording_id", "utt_idx", "_blk", ["text"], {"_turns": _turn_change(continuations)})
     cols = [c for c in transcript.columns if c != "speaker"]
     return out.select(*cols, refined_label(F.col("_turns")).alias("speaker"))
