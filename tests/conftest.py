@@ -56,9 +56,29 @@ def duck(tables_dir: str):
     return con
 
 
+def _normalize(col):
+    """Timestamps and dates as UTC text, arrays as lists, so both engines' values compare."""
+    import datetime
+
+    import numpy as np
+    import pandas as pd
+
+    if col.dtype.kind == "M" or (len(col) and isinstance(col.dropna().iloc[0] if col.notna().any() else None,
+                                                         (datetime.date, datetime.datetime, pd.Timestamp))):
+        ts = pd.to_datetime(col, utc=True) if col.dtype.kind != "M" or col.dt.tz is None else col.dt.tz_convert("UTC")
+        if col.dtype.kind == "M" and col.dt.tz is None:
+            ts = col.dt.tz_localize("UTC")
+        return ts.astype(str)
+    if col.dtype == object and col.notna().any() and isinstance(col.dropna().iloc[0], (list, tuple, np.ndarray)):
+        return col.map(lambda v: None if v is None else str(list(v)))
+    return col
+
+
 def frames_equal(a, b, keys, rel=1e-9):
     """Compare two pandas frames as sets of rows keyed by ``keys``; floats within ``rel``."""
     assert list(a.columns) == list(b.columns), (list(a.columns), list(b.columns))
+    a = a.apply(_normalize)
+    b = b.apply(_normalize)
     assert len(a) == len(b), (len(a), len(b))
     a = a.sort_values(keys).reset_index(drop=True)
     b = b.sort_values(keys).reset_index(drop=True)

@@ -221,8 +221,12 @@ def utterances(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, contin
 
     Columns: recording_id, run_id, part, speaker_tag, text, avg_confidence, n_kept,
     raw_speaker, utt_idx, turn_change, turn_idx, speaker.
+
+    The parts table (one row per utterance) is materialized before sequencing, whose
+    two branches would otherwise each rebuild it from the segments.
     """
-    return sequence_utterances(attribute_speakers(split_questions(runs_of(words, threshold))), continuations)
+    parts = materialize(attribute_speakers(split_questions(runs_of(words, threshold))))
+    return sequence_utterances(parts, continuations)
 
 
 TRANSCRIPT_COLUMNS = ["recording_id", "utt_idx", "speaker", "text", "avg_confidence"]

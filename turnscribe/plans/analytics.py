@@ -20,6 +20,7 @@ from turnscribe.operators.scan import running_sums
 from turnscribe.operators.words import distinct_words, ordered_words
 from turnscribe.sources.documents import write_documents
 from turnscribe.sources.tables import read_table
+from turnscribe.plans.transcripts import TRANSCRIPT_CTES, WORDS_CTE, WS
 
 
 def _raw_words(spark, tables_dir):
@@ -403,3 +404,127 @@ def utterance_length_histogram(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_distinct("recording_id").alias("n_recordings"),
         F.avg("avg_confidence").alias("mean_confidence"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+
+TERMS_CTE = f"""
+terms AS (
+  SELECT recording_id, speaker_tag, lower(replace(trim(word, '{WS}'), '?', '')) AS term
+  FROM words WHERE confidence >= 0.8
+),
+kept_terms AS (SELECT * FROM terms WHERE term <> '')"""
+
+PIECES = "list_filter(string_split(text, ' '), lambda x: x <> '')"
+
+WORD_FREQUENCY_SQL = f"""WITH {WORDS_CTE}, {TERMS_CTE}
+SELECT term, count(*) AS n_occurrences, count(DISTINCT recording_id) AS n_recordings FROM kept_terms GROUP BY term"""
+
+TOP_WORDS_PER_SPEAKER_SQL = f"""WITH {WORDS_CTE}, {TERMS_CTE},
+counts AS (SELECT speaker_tag, term, count(*) AS n_occurrences FROM kept_terms GROUP BY speaker_tag, term),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY speaker_tag ORDER BY n_occurrences DESC, term ASC) AS INTEGER) AS rank
+           FROM counts)
+SELECT speaker_tag, rank, term, n_occurrences FROM ranked WHERE rank <= 10"""
+
+VOCABULARY_PER_RECORDING_SQL = f"""WITH {WORDS_CTE}, {TERMS_CTE}
+SELECT recording_id, count(*) AS n_tokens, count(DISTINCT term) AS n_terms,
+       count(DISTINCT term) / count(*) AS type_token_ratio
+FROM kept_terms GROUP BY recording_id"""
+
+CONFIDENCE_HISTOGRAM_SQL = f"""WITH {WORDS_CTE}
+SELECT speaker_tag, CAST(least(floor(confidence * 20), 19) AS INTEGER) AS bin, count(*) AS n_words,
+       avg(CASE WHEN confidence >= 0.8 THEN 1.0 ELSE 0.0 END) AS kept_share
+FROM words WHERE confidence >= 0.0 AND confidence <= 1.0 GROUP BY 1, 2"""
+
+DROPPED_WORD_RATE_BY_TAG_SQL = f"""WITH {WORDS_CTE}
+SELECT speaker_tag, count(*) AS n_words, count(*) FILTER (WHERE confidence < 0.8) AS n_dropped,
+       count(*) FILTER (WHERE confidence < 0.8) / count(*) AS drop_rate, count(DISTINCT recording_id) AS n_recordings
+FROM words GROUP BY speaker_tag"""
+
+LOW_CONFIDENCE_RECORDINGS_SQL = f"""WITH {WORDS_CTE},
+per AS (SELECT recording_id, count(*) AS n_words, count(*) FILTER (WHERE confidence < 0.8) AS n_low FROM words GROUP BY 1),
+low AS (SELECT *, n_low / n_words AS low_share FROM per WHERE n_low / n_words >= 0.3)
+SELECT recording_id, n_words, n_low, low_share, CAST(dense_rank() OVER (ORDER BY low_share DESC) AS INTEGER) AS rank FROM low"""
+
+ANNOTATION_TAG_ACCURACY_SQL = """WITH
+w AS (SELECT recording_id, word_idx, any_value(speaker_tag) AS speaker_tag FROM recognized_words GROUP BY 1, 2),
+a AS (SELECT recording_id, word_idx, any_value(true_speaker) AS true_speaker FROM word_annotations GROUP BY 1, 2)
+SELECT recording_id, count(*) AS n_annotated, count(*) FILTER (WHERE w.speaker_tag = a.true_speaker) AS n_match,
+       count(*) FILTER (WHERE w.speaker_tag = a.true_speaker) / count(*) AS accuracy
+FROM a JOIN w USING (recording_id, word_idx) GROUP BY recording_id"""
+
+RECORDING_STATUS_SQL = f"""WITH {TRANSCRIPT_CTES},
+nw AS (SELECT recording_id, count(*) AS n_words FROM words GROUP BY 1),
+nu AS (SELECT recording_id, count(*) AS n_utterances FROM utterances GROUP BY 1)
+SELECT recording_id, n_words, coalesce(n_utterances, 0) AS n_utterances, n_words > 0 AND coalesce(n_utterances, 0) > 0 AS ok
+FROM nw LEFT JOIN nu USING (recording_id)"""
+
+SPEAKER_TALK_SHARE_SQL = f"""WITH {TRANSCRIPT_CTES},
+per AS (SELECT recording_id, speaker, count(*) AS n_utterances, CAST(sum(len({PIECES})) AS BIGINT) AS n_words
+        FROM utterances GROUP BY 1, 2)
+SELECT recording_id, speaker, n_utterances, n_words,
+       CASE WHEN sum(n_words) OVER (PARTITION BY recording_id) > 0
+            THEN n_words / sum(n_words) OVER (PARTITION BY recording_id) END AS word_share
+FROM per"""
+
+UTTERANCE_LENGTH_HISTOGRAM_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT CAST(len({PIECES}) AS BIGINT) AS n_words, count(*) AS n_utterances, count(DISTINCT recording_id) AS n_recordings,
+       avg(avg_confidence) AS mean_confidence
+FROM utterances GROUP BY 1"""
+
+SPEAKER_LABEL_CHANGES_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT recording_id, count(*) AS n_utterances, count(*) FILTER (WHERE speaker <> raw_speaker) AS n_changed,
+       count(DISTINCT raw_speaker) AS n_raw_speakers,
+       count(*) FILTER (WHERE raw_speaker NOT IN ('speaker 1', 'speaker 2')) AS n_odd_labels
+FROM utterances GROUP BY recording_id"""
+
+QUESTION_ANSWER_PAIRS_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT recording_id, run_id, speaker_tag,
+       trim(substr(text, 1, strpos(text, '?')), '{WS}') AS question,
+       nullif(trim(substr(text, strpos(text, '?') + 1), '{WS}'), '') AS answer, avg_confidence
+FROM run_text WHERE strpos(text, '?') > 0"""
+
+FULL_TEXT_PER_RECORDING_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT recording_id, string_agg(speaker || ': ' || text, chr(10) ORDER BY utt_idx) AS transcript, count(*) AS n_lines
+FROM utterances GROUP BY recording_id"""
+
+LONGEST_UTTERANCES_SQL = f"""WITH {TRANSCRIPT_CTES},
+ranked AS (SELECT recording_id, utt_idx, speaker, CAST(length(text) AS INTEGER) AS n_chars,
+                  row_number() OVER (ORDER BY length(text) DESC, recording_id, utt_idx) AS rank FROM utterances)
+SELECT CAST(rank AS INTEGER) AS rank, recording_id, utt_idx, speaker, n_chars FROM ranked WHERE rank <= 20"""
+
+CONTINUATION_OPENERS_SQL = f"""WITH {TRANSCRIPT_CTES},
+c AS (
+  SELECT CASE WHEN prefix(text, 'and') THEN 'and' WHEN prefix(text, 'but') THEN 'but'
+              WHEN prefix(text, 'or') THEN 'or' WHEN prefix(text, 'so') THEN 'so' END AS prefix,
+         split_part(text, ' ', 1) AS first_word, tc
+  FROM utterances WHERE utt_idx > 0
+)
+SELECT prefix, first_word, count(*) AS n_utterances, count(*) FILTER (WHERE tc = 0) AS n_kept_speaker
+FROM c WHERE prefix IS NOT NULL GROUP BY 1, 2"""
+
+SPEAKER_TURNS_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT recording_id, turn_idx, any_value(speaker) AS speaker, min(utt_idx) AS first_utt_idx, max(utt_idx) AS last_utt_idx,
+       string_agg(text, ' ' ORDER BY utt_idx) AS text, count(*) AS n_utterances
+FROM utterances GROUP BY recording_id, turn_idx"""
+
+RECORDING_SUMMARY_SQL = f"""WITH {TRANSCRIPT_CTES},
+ws AS (SELECT recording_id, count(*) AS n_words, count(*) FILTER (WHERE confidence >= 0.8) AS n_kept,
+              avg(confidence) AS mean_confidence FROM words GROUP BY 1),
+rs AS (SELECT recording_id, max(run_id) AS n_runs FROM runs GROUP BY 1),
+us AS (SELECT recording_id, count(*) AS n_utterances, count(*) FILTER (WHERE suffix(text, '?')) AS n_questions,
+              1 + sum(tc) AS n_turns FROM utterances GROUP BY 1)
+SELECT recording_id, n_words, n_kept, coalesce(n_runs, 0) AS n_runs, coalesce(n_utterances, 0) AS n_utterances,
+       coalesce(n_questions, 0) AS n_questions, CAST(coalesce(n_turns, 0) AS BIGINT) AS n_turns, mean_confidence
+FROM ws LEFT JOIN rs USING (recording_id) LEFT JOIN us USING (recording_id)"""
+
+BIGRAM_COUNTS_SQL = f"""WITH {TRANSCRIPT_CTES},
+p AS (SELECT recording_id, list_transform({PIECES}, lambda x: lower(x)) AS p FROM utterances),
+pairs AS (SELECT recording_id, p[i] AS first, p[i + 1] AS second FROM p, range(1, len(p)) AS r(i))
+SELECT first, second, count(*) AS n_occurrences, count(DISTINCT recording_id) AS n_recordings FROM pairs GROUP BY 1, 2"""
+
+UTTERANCE_SEARCH_SQL = f"""WITH {TRANSCRIPT_CTES}
+SELECT recording_id, utt_idx, speaker, text FROM utterances
+WHERE list_contains(list_transform({PIECES}, lambda x: lower(replace(x, '?', ''))), 'sorry')"""

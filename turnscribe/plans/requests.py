@@ -15,6 +15,7 @@ from turnscribe.operators import store as S
 from turnscribe.operators.responses import seconds_between
 from turnscribe.operators.scan import running_sums
 from turnscribe.sources.tables import read_table
+from turnscribe.plans.store import HITS_CTE
 
 
 def _requests(spark, tables_dir):
@@ -132,3 +133,54 @@ def unrecognized_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending.groupBy(utc_day(F.col("modified_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("total_bytes")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+
+REQUESTS_CTE = """req AS (SELECT request_id, recording_id, profile_id, submitted_at, completed_at, upper(status) AS status, error
+                          FROM recognition_requests)"""
+
+LAST_CTE = f"""{REQUESTS_CTE},
+last AS (SELECT recording_id, arg_max(request_id, (submitted_at, request_id)) AS request_id,
+                arg_max(profile_id, (submitted_at, request_id)) AS profile_id,
+                max(submitted_at) AS submitted_at, arg_max(status, (submitted_at, request_id)) AS status
+         FROM req GROUP BY recording_id)"""
+
+REQUEST_OUTCOMES_SQL = f"""WITH {REQUESTS_CTE}
+SELECT r.profile_id, r.status, any_value(p.language_code) AS language_code, count(*) AS n_requests,
+       count(DISTINCT r.recording_id) AS n_recordings
+FROM req r LEFT JOIN recognition_profiles p USING (profile_id) GROUP BY r.profile_id, r.status"""
+
+RECOGNITION_LATENCY_SQL = f"""WITH {REQUESTS_CTE},
+l AS (SELECT profile_id, (epoch_us(completed_at) - epoch_us(submitted_at)) / 1e6 AS s FROM req
+      WHERE status = 'DONE' AND completed_at IS NOT NULL)
+SELECT profile_id, count(*) AS n_done, avg(s) AS mean_seconds, max(s) AS max_seconds, quantile_disc(s, 0.5) AS p50_seconds
+FROM l GROUP BY profile_id"""
+
+REQUEST_RETRY_CHAINS_SQL = f"""WITH {REQUESTS_CTE}
+SELECT recording_id, count(*) AS n_requests, count(*) FILTER (WHERE status = 'FAILED') AS n_failed,
+       min(submitted_at) AS first_submitted_at, arg_max(status, (submitted_at, request_id)) AS last_status,
+       coalesce(list_sort(list(DISTINCT error) FILTER (WHERE error IS NOT NULL)), []) AS errors
+FROM req GROUP BY recording_id HAVING count(*) >= 2"""
+
+RESUME_AFTER_STOP_SQL = f"""WITH {LAST_CTE}, {HITS_CTE}
+SELECT recording_id, request_id, submitted_at, status FROM last
+WHERE status <> 'DONE' AND recording_id NOT IN (SELECT recording_id FROM hits)
+  AND request_id NOT IN (SELECT request_id FROM recognizer_responses WHERE request_id IS NOT NULL)"""
+
+EXCESS_SPEAKER_TAGS_SQL = f"""WITH {LAST_CTE},
+t AS (SELECT recording_id, list_sort(list(DISTINCT speaker_tag)) AS tags FROM recognized_words
+      WHERE speaker_tag IS NOT NULL GROUP BY recording_id)
+SELECT t.recording_id, CAST(len(tags) AS INTEGER) AS n_tags, p.min_speaker_count, p.max_speaker_count, tags
+FROM t JOIN last USING (recording_id) JOIN recognition_profiles p ON p.profile_id = last.profile_id
+WHERE len(tags) < p.min_speaker_count OR len(tags) > p.max_speaker_count"""
+
+UNRECOGNIZED_BACKLOG_SQL = f"""WITH {HITS_CTE},
+f AS (SELECT regexp_replace(path, '^.*/', '') AS recording_id, length, CAST(timezone('UTC', modified_at) AS DATE) AS day
+      FROM audio_files)
+SELECT day, count(*) AS n_files, CAST(sum(length) AS BIGINT) AS total_bytes FROM f
+WHERE recording_id NOT IN (SELECT recording_id FROM hits)
+  AND recording_id NOT IN (SELECT recording_id FROM recognition_requests)
+GROUP BY day"""

@@ -13,6 +13,7 @@ from turnscribe.functions.names import base_name
 from turnscribe.operators import responses as R
 from turnscribe.operators import store as S
 from turnscribe.sources.tables import read_table
+from turnscribe.plans.transcripts import WS
 
 
 def _store(spark, tables_dir):
@@ -165,3 +166,86 @@ def late_responses(spark: SparkSession, tables_dir: str, max_delay_seconds: floa
 def alternative_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the runner-up alternative of the last result differs from the chosen one."""
     return R.runner_up_disagreement(_responses(spark, tables_dir, ["response_id", "recording_id", "results"]))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named after the tables.
+
+
+READABLE = "(payload IS NOT NULL AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)"
+HIT = (f"({READABLE} AND CASE WHEN json_valid(payload) THEN coalesce(json_type(payload, '$.results') = 'ARRAY' "
+       "AND json_array_length(payload, '$.results') > 0, false) ELSE false END)")
+
+CURRENT_CTE = """
+entries AS (SELECT DISTINCT recording_id, version, written_at, payload FROM response_cache),
+current AS (
+  SELECT recording_id, max(version) AS version, arg_max(written_at, version) AS written_at,
+         arg_max(payload, version) AS payload, count(DISTINCT version) AS n_versions
+  FROM entries GROUP BY recording_id
+)"""
+
+STORE_COMPACTION_SQL = f"""WITH {CURRENT_CTE}
+SELECT recording_id, version, written_at, payload, {READABLE} AS readable, n_versions FROM current"""
+
+STORE_HISTORY_AUDIT_SQL = f"""WITH {CURRENT_CTE},
+states AS (SELECT *, CASE WHEN NOT {READABLE} THEN 'unreadable' WHEN {HIT} THEN 'hit' ELSE 'empty' END AS state FROM entries)
+SELECT recording_id, count(*) AS n_versions, min(version) AS first_version, max(version) AS last_version,
+       min(written_at) AS first_written_at, max(written_at) AS last_written_at,
+       count(*) FILTER (WHERE state = 'unreadable') AS n_unreadable, arg_max(state, version) AS latest_state
+FROM states GROUP BY recording_id"""
+
+CORRUPT_STORE_ENTRIES_SQL = f"""WITH {CURRENT_CTE}
+SELECT e.recording_id, e.version, e.written_at,
+       CASE WHEN e.payload IS NULL THEN 'null' WHEN trim(e.payload, '{WS}') = '' THEN 'blank' ELSE 'malformed' END AS reason,
+       e.version < c.version AS superseded
+FROM entries e JOIN current c USING (recording_id)
+WHERE NOT (e.payload IS NOT NULL AND CASE WHEN json_valid(e.payload) THEN json_type(e.payload) = 'OBJECT' ELSE false END)"""
+
+HITS_CTE = f"""{CURRENT_CTE},
+hits AS (SELECT recording_id FROM current WHERE {HIT})"""
+
+CACHE_ROUTING_SQL = f"""WITH {HITS_CTE}
+SELECT file_id, regexp_replace(path, '^.*/', '') AS recording_id,
+       CASE WHEN regexp_replace(path, '^.*/', '') IN (SELECT recording_id FROM hits) THEN 'hit' ELSE 'miss' END AS route
+FROM audio_files"""
+
+CACHE_HIT_RATE_SQL = f"""WITH {HITS_CTE},
+r AS (SELECT regexp_replace(path, '^.*/', '') IN (SELECT recording_id FROM hits) AS hit FROM audio_files)
+SELECT count(*) AS n_files, count(*) FILTER (WHERE hit) AS n_hits, count(*) FILTER (WHERE NOT hit) AS n_misses,
+       count(*) FILTER (WHERE hit) / count(*) AS hit_rate FROM r"""
+
+STALE_STORE_ENTRIES_SQL = f"""WITH {CURRENT_CTE},
+resp AS (SELECT DISTINCT response_id, recording_id, received_at FROM recognizer_responses),
+newer AS (SELECT c.recording_id, c.version, c.written_at, r.response_id, r.received_at
+          FROM current c JOIN resp r USING (recording_id) WHERE r.received_at > c.written_at)
+SELECT recording_id, any_value(version) AS version, any_value(written_at) AS written_at,
+       arg_max(response_id, (received_at, response_id)) AS response_id, max(received_at) AS received_at
+FROM newer GROUP BY recording_id"""
+
+RESPONSE_DELIVERY_DEDUP_SQL = """
+SELECT response_id, any_value(recording_id) AS recording_id, any_value(request_id) AS request_id,
+       any_value(completed_at) AS completed_at, any_value(received_at) AS received_at, count(*) AS n_deliveries
+FROM recognizer_responses GROUP BY response_id"""
+
+LATE_RESPONSES_SQL = """WITH r AS (SELECT DISTINCT response_id, recording_id, completed_at, received_at FROM recognizer_responses)
+SELECT response_id, recording_id, completed_at, received_at, (epoch_us(received_at) - epoch_us(completed_at)) / 1e6 AS delay_seconds
+FROM r WHERE (epoch_us(received_at) - epoch_us(completed_at)) / 1e6 > 3600"""
+
+FINAL_WORDS = "results[-1].alternatives[1].words"
+
+WORD_TABLE_SQL = f"""WITH r AS (SELECT response_id, any_value(recording_id) AS recording_id, any_value(results) AS results
+                          FROM recognizer_responses GROUP BY response_id),
+h AS (SELECT response_id, recording_id, {FINAL_WORDS} AS words FROM r),
+e AS (SELECT response_id, recording_id, unnest(range(len(words))) AS i, unnest(words) AS w FROM h WHERE words IS NOT NULL)
+SELECT response_id, recording_id, CAST(i AS BIGINT) AS word_idx, coalesce(w.word, '') AS word,
+       coalesce(w.speaker_tag, 0) AS speaker_tag, coalesce(w.confidence, 0.0) AS confidence FROM e"""
+
+ALTERNATIVE_DISAGREEMENT_SQL = """WITH r AS (SELECT response_id, any_value(recording_id) AS recording_id,
+                                                any_value(results)[-1].alternatives AS alts
+                                         FROM recognizer_responses GROUP BY response_id),
+w AS (SELECT response_id, recording_id, coalesce(alts[1].words, []) AS w1, coalesce(alts[2].words, []) AS w2
+      FROM r WHERE len(alts) >= 2)
+SELECT response_id, recording_id, CAST(len(w1) AS INTEGER) AS n_first, CAST(len(w2) AS INTEGER) AS n_second,
+       list_transform(w1, lambda x: x.word) IS NOT DISTINCT FROM list_transform(w2, lambda x: x.word) AS same_words,
+       list_transform(w1, lambda x: x.speaker_tag) IS NOT DISTINCT FROM list_transform(w2, lambda x: x.speaker_tag) AS same_tags
+FROM w"""
