@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from turnscribe.functions.names import base_name
 from turnscribe.operators import responses as R
 from turnscribe.operators import store as S
+from turnscribe.operators.scan import running_sums
+from turnscribe.operators.words import ordered_words
 from turnscribe.sources.tables import read_table
 from turnscribe.plans.transcripts import WS
 
@@ -62,6 +64,39 @@ def store_word_table(spark: SparkSession, tables_dir: str, output_path: str | No
     return out
 
 
+def store_word_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hit recording with words: sizes of the stored hypothesis and the word table, and whether they agree.
+
+    The word table is compared by position, its distinct words numbered in word_idx
+    order with a blocked running count (one long recording is spread over many tasks).
+    Both sides are then joined on (recording_id, position), which also spreads a long
+    recording, and the comparison aggregates map-side to one row per recording.
+    """
+    hits = S.store_hits(_store(spark, tables_dir))
+    stored = R.explode_words(hits.select("recording_id", R.final_words(F.col("results")).alias("words")))
+    stored = stored.select(
+        "recording_id",
+        F.col("word_idx").alias("pos"),
+        F.struct("word", "speaker_tag", "confidence").alias("s"),
+    )
+    table = ordered_words(read_table(spark, tables_dir, "recognized_words"))
+    table = running_sums(table, "recording_id", "word_idx", "block", ["word_idx"], {"_n": lambda prev, cur: F.lit(1)})
+    table = table.select(
+        "recording_id",
+        F.col("_n").alias("pos"),
+        F.struct("word", "speaker_tag", "confidence").alias("t"),
+    )
+    both = stored.join(table, ["recording_id", "pos"], "full_outer")
+    agg = both.groupBy("recording_id").agg(
+        F.count("s").alias("n_store"),
+        F.count("t").alias("n_table"),
+        F.count(F.when(~F.col("s").eqNullSafe(F.col("t")), F.lit(1))).alias("n_diff"),
+    )
+    return agg.join(hits.select("recording_id"), "recording_id", "left_semi").filter(F.col("n_table") > 0).select(
+        "recording_id", "n_store", "n_table", (F.col("n_diff") == 0).alias("equal")
+    )
+
+
 def stale_store_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings whose current entry predates a delivered response; the latest such response."""
     cur = S.current_entries(_store(spark, tables_dir)).select("recording_id", "version", "written_at")
@@ -249,3 +284,24 @@ SELECT response_id, recording_id, CAST(len(w1) AS INTEGER) AS n_first, CAST(len(
        list_transform(w1, lambda x: x.word) IS NOT DISTINCT FROM list_transform(w2, lambda x: x.word) AS same_words,
        list_transform(w1, lambda x: x.speaker_tag) IS NOT DISTINCT FROM list_transform(w2, lambda x: x.speaker_tag) AS same_tags
 FROM w"""
+
+STORE_WORD_MISMATCH_SQL = f"""WITH {HITS_CTE},
+hit_words AS (
+  SELECT recording_id,
+         CASE WHEN json_valid(payload) THEN json_transform(payload, '{{"results": [{{"alternatives": [{{"words": [
+           {{"word": "VARCHAR", "speaker_tag": "INTEGER", "confidence": "DOUBLE"}}]}}]}}]}}').results[-1].alternatives[1].words END
+           AS words
+  FROM current WHERE recording_id IN (SELECT recording_id FROM hits)
+),
+s AS (SELECT recording_id, CAST(i AS BIGINT) AS pos, coalesce(w.word, '') AS word, coalesce(w.speaker_tag, 0) AS speaker_tag,
+             coalesce(w.confidence, 0.0) AS confidence
+      FROM (SELECT recording_id, unnest(range(len(words))) AS i, unnest(words) AS w FROM hit_words WHERE words IS NOT NULL)),
+d AS (SELECT DISTINCT ON (recording_id, word_idx) recording_id, word_idx, coalesce(word, '') AS word,
+             coalesce(speaker_tag, 0) AS speaker_tag, coalesce(confidence, 0.0) AS confidence FROM recognized_words),
+t AS (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY word_idx) - 1 AS pos FROM d),
+j AS (SELECT coalesce(s.recording_id, t.recording_id) AS recording_id, s.pos AS spos, t.pos AS tpos,
+             coalesce(s.word = t.word AND s.speaker_tag = t.speaker_tag AND s.confidence = t.confidence, false) AS same
+      FROM s FULL OUTER JOIN t ON s.recording_id = t.recording_id AND s.pos = t.pos)
+SELECT recording_id, count(spos) AS n_store, count(tpos) AS n_table, bool_and(same) AS equal
+FROM j WHERE recording_id IN (SELECT recording_id FROM hits)
+GROUP BY recording_id HAVING count(tpos) > 0"""
