@@ -18,4 +18,13 @@ Layout:
 - ``streaming``: Structured Streaming jobs over responses and words.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# Functions the jobs send to executors (Arrow batch functions, named-file writers,
+# stream batch handlers) are pickled together with this package's code, so a cluster
+# runs them without an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -203,13 +203,17 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
                           threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Keep refined transcripts current as responses stream in.
 
-    Each batch logs its responses, finds the recordings it touched, rebuilds their
-    transcripts from the newest response logged so far and writes a new snapshot of
-    the transcript table in which only those recordings' rows are replaced.
+    Each batch logs its responses, finds the recordings it touched and rebuilds only
+    their transcripts from the newest response logged so far. A batch writes the
+    touched recording ids and their new rows under its batch id; nothing written
+    earlier is rewritten. The current table is derived on read: a recording's rows
+    are those of the last batch that touched it (none if that batch gave none), so a
+    batch's cost grows with the recordings it touches, not with the whole table.
     """
     run_dir = run_dir or scratch_path(spark, "streaming_transcripts")
     log = f"{run_dir}/responses"
-    snaps = f"{run_dir}/snapshots"
+    touches = f"{run_dir}/touched"
+    rows = f"{run_dir}/transcripts"
     stream = (
         _stream(spark, tables_dir, "recognizer_responses")
         .withWatermark("received_at", "7 days")
@@ -220,23 +224,21 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
         s = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
         touched = batch.select("recording_id").distinct()
+        touched.write.mode("overwrite").parquet(f"{touches}/batch_id={batch_id}")
         logged = s.read.parquet(log).join(touched, "recording_id", "left_semi").drop("batch_id")
         fresh = T.refined_transcript(response_words(R.newest_responses(logged)), threshold)
-        previous = _latest_snapshot(s, snaps, before=batch_id)
-        kept = previous.join(touched, "recording_id", "left_anti")
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{snaps}/batch_id={batch_id}")
+        fresh.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write_batch), run_dir)
-    return _latest_snapshot(spark, snaps)
+    return current_transcripts(spark, run_dir)
 
 
-def _latest_snapshot(spark: SparkSession, snaps: str, before: int | None = None) -> DataFrame:
+def current_transcripts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The transcript table of a ``streaming_transcripts`` run: each recording's rows from its last touch."""
     try:
-        all_snaps = spark.read.parquet(snaps)
+        touched = spark.read.parquet(f"{run_dir}/touched")
+        rows = spark.read.parquet(f"{run_dir}/transcripts")
     except Exception:
         return spark.createDataFrame([], TRANSCRIPT_SCHEMA)
-    ids = all_snaps.select("batch_id").distinct()
-    if before is not None:
-        ids = ids.filter(F.col("batch_id") < before)
-    top = ids.agg(F.max("batch_id")).scalar()
-    return all_snaps.filter(F.col("batch_id") == top).drop("batch_id")
+    last = touched.groupBy("recording_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["recording_id", "batch_id"], "left_semi").drop("batch_id")
