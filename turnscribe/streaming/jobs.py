@@ -28,14 +28,16 @@ from turnscribe.sources.tables import table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``name`` as a file stream: the tables folder, restricted to that table's file."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """``name`` as a file stream, one file per micro-batch.
+
+    The table may be one Parquet file or a folder of them (new files appended over
+    time). The one-letter character class turns the table path into a glob that
+    matches exactly that file or folder; a stream source needs a glob or a folder.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    glob = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(glob)
 
 
 def _run(query_builder, run_dir: str) -> None:
