@@ -12,7 +12,7 @@ a table of known small size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD, starts_with_any
@@ -86,19 +86,25 @@ def speaker_features(words: DataFrame) -> DataFrame:
     )
 
 
+def held_out(train_share: float) -> Column:
+    """True for annotated words outside the training share (a fixed hash of the word's key)."""
+    h = F.xxhash64("recording_id", "word_idx").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF))
+    return h >= F.lit(train_share)
+
+
 def speaker_attribution_model(spark: SparkSession, tables_dir: str, train_share: float = 1.0) -> DataFrame:
     """Predicted true speaker of every kept word, learned from annotated words.
 
     Model: the most frequent annotated speaker per (speaker_tag, refined speaker,
     part), falling back to per speaker_tag. ``train_share`` < 1 trains on that share of
-    annotated recordings (by hash), leaving the rest for held-out scoring.
+    annotated words (chosen by a hash of recording_id and word_idx, so the split is
+    the same on every run), leaving the rest for held-out scoring with ``held_out``.
     """
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
     feats = speaker_features(words)
     ann = _annotations(spark, tables_dir)
     if train_share < 1.0:
-        h = (F.xxhash64("recording_id").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF)))
-        ann = ann.filter(h < F.lit(train_share))
+        ann = ann.filter(~held_out(train_share))
     train = feats.join(ann, ["recording_id", "word_idx"])
     fine = _majority(train, ["speaker_tag", "refined", "part"], "true_speaker").withColumnRenamed("predicted", "p_fine")
     coarse = _majority(train, ["speaker_tag"], "true_speaker").withColumnRenamed("predicted", "p_coarse")
