@@ -261,3 +261,28 @@ def test_response_ingest_resumes_and_drops_repeated_deliveries(spark, data_dir,
     rows = responses.select("recording_id", "response_id", "received_at").toPandas()
     newest = rows.sort_values(["received_at", "response_id"]).groupby("recording_id").tail(1)
     assert dict(zip(first["recording_id"], first["response_id"])) == dict(zip(newest["recording_id"], newest["response_id"]))
+
+
+def test_documents_written_from_parts_match_the_query(spark, data_dir, scratch):
+    from turnscribe.plans import analytics as A
+    from turnscribe.operators import documents as D
+    from turnscribe.operators.words import ordered_words
+
+    folder = f"{data_dir}/odd"
+    docs = A.word_documents(spark, folder, output_dir=f"{scratch}/docs").toPandas()
+    for r in docs.itertuples():
+        with open(f"{scratch}/docs/{r.file_name}", encoding="utf-8") as f:
+            assert json.load(f) == json.loads(r.json)
+    assert not [p for p in os.listdir(f"{scratch}/docs") if p.startswith(".parts-") or p.endswith(".tmp")]
+
+    # Several parts per document: blocks of four words, and a recording with no utterance.
+    words = ordered_words(spark.read.parquet(f"{folder}/recognized_words.parquet"), block_bits=2)
+    D.write_word_documents(words, f"{scratch}/small_blocks")
+    for r in docs.itertuples():
+        with open(f"{scratch}/small_blocks/{r.file_name}", encoding="utf-8") as f:
+            assert json.load(f) == json.loads(r.json)
+    recs = spark.createDataFrame([("silent.wav",)], "recording_id string")
+    empty = spark.createDataFrame([], "recording_id string, utt_idx long, speaker string, text string, avg_confidence double")
+    D.write_speaker_documents(recs, empty, f"{scratch}/empty")
+    with open(f"{scratch}/empty/silent_speaker_level_transcription.json", encoding="utf-8") as f:
+        assert json.load(f) == []

@@ -18,7 +18,7 @@ from turnscribe.operators.documents import speaker_documents as speaker_docs
 from turnscribe.operators.documents import word_documents as word_docs
 from turnscribe.operators.scan import running_sums
 from turnscribe.operators.words import distinct_words, ordered_words
-from turnscribe.sources.documents import write_documents
+from turnscribe.operators.documents import write_speaker_documents, write_word_documents
 from turnscribe.sources.tables import read_table
 from turnscribe.plans.transcripts import TRANSCRIPT_CTES, WORDS_CTE, WS
 
@@ -51,19 +51,19 @@ def _terms(spark, tables_dir):
 
 def word_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One word-level JSON document per recording; written under ``output_dir`` when given."""
-    out = word_docs(_ordered(spark, tables_dir))
+    words = _ordered(spark, tables_dir)
     if output_dir:
-        write_documents(out, output_dir)
-    return out
+        write_word_documents(words, output_dir)
+    return word_docs(words)
 
 
 def speaker_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One speaker-level JSON document per recording ('[]' without utterances); written when a folder is given."""
     words = _ordered(spark, tables_dir)
-    out = speaker_docs(words.select("recording_id"), T.refined_transcript(words))
+    transcript = T.refined_transcript(words)
     if output_dir:
-        write_documents(out, output_dir)
-    return out
+        write_speaker_documents(words.select("recording_id").distinct(), transcript, output_dir)
+    return speaker_docs(words.select("recording_id"), transcript)
 
 
 def recording_status(spark: SparkSession, tables_dir: str) -> DataFrame:

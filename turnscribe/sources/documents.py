@@ -10,6 +10,7 @@ retried task never leaves a half-written file and a rerun overwrites older outpu
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame
@@ -45,3 +46,53 @@ def write_binary_files(files: DataFrame, directory: str, name_col: str = "name",
     """Write each row's bytes to ``directory/<name>``, replacing an older file."""
     d = directory
     files.select(name_col, data_col).foreachPartition(lambda rows: _write_all(rows, d, name_col, data_col, True))
+
+
+def _write_parts(rows, root: str) -> None:
+    for row in rows:
+        folder = os.path.join(root, row["file_name"])
+        os.makedirs(folder, exist_ok=True)
+        target = os.path.join(folder, f"{row['part']:020d}")
+        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+        with open(tmp, "w", encoding="utf-8") as f:
+            f.write(row["frag"])
+        os.replace(tmp, target)
+
+
+def _concat_parts(rows, directory: str, root: str) -> None:
+    out_root = _local_path(directory)
+    os.makedirs(out_root, exist_ok=True)
+    for row in rows:
+        name = row["file_name"]
+        folder = os.path.join(root, name)
+        parts = sorted(p for p in os.listdir(folder) if not p.endswith(".tmp")) if os.path.isdir(folder) else []
+        target = os.path.join(out_root, name)
+        tmp = os.path.join(out_root, f".{name}.{uuid.uuid4().hex}.tmp")
+        with open(tmp, "w", encoding="utf-8") as out:
+            out.write("[")
+            for i, part in enumerate(parts):
+                if i:
+                    out.write(",")
+                with open(os.path.join(folder, part), encoding="utf-8") as f:
+                    shutil.copyfileobj(f, out)
+            out.write("]")
+        os.replace(tmp, target)
+
+
+def write_documents_in_parts(names: DataFrame, parts: DataFrame, directory: str) -> None:
+    """Write JSON array documents from ordered parts, never holding a whole document in memory.
+
+    ``names`` has one ``file_name`` per document to write (``[]`` when it has no part);
+    ``parts`` has (file_name, part, frag): the items of one block of a document,
+    without brackets, ``part`` giving their order. One job writes every part to its
+    own file under a folder made for this run; a second job concatenates each
+    document's parts in order into a temporary file and renames it over the final
+    name; then the run's part folder is removed. A long recording's document is
+    thus assembled by streaming its parts, not as one value.
+    """
+    root = os.path.join(_local_path(directory), f".parts-{uuid.uuid4().hex}")
+    parts.select("file_name", "part", "frag").foreachPartition(lambda rows: _write_parts(rows, root))
+    d = directory
+    names.select("file_name").distinct().foreachPartition(lambda rows: _concat_parts(rows, d, root))
+    spark = names.sparkSession
+    spark.sparkContext.parallelize([root], 1).foreach(lambda path: shutil.rmtree(path, ignore_errors=True))
