@@ -56,6 +56,23 @@ def duck(tables_dir: str):
     return con
 
 
+def _plain(v):
+    """Nested values as plain lists and dicts, so Spark rows and DuckDB structs print alike."""
+    import numpy as np
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in v]
+    if isinstance(v, (float, np.floating)):
+        # Arrow turns nested integers with nulls into floats and nulls into NaN.
+        return None if v != v else (int(v) if float(v).is_integer() else float(v))
+    return v
+
+
 def _normalize(col):
     """Timestamps and dates as UTC text, arrays as lists, so both engines' values compare."""
     import datetime
@@ -70,7 +87,7 @@ def _normalize(col):
             ts = col.dt.tz_localize("UTC")
         return ts.astype(str)
     if col.dtype == object and col.notna().any() and isinstance(col.dropna().iloc[0], (list, tuple, np.ndarray)):
-        return col.map(lambda v: None if v is None else str(list(v)))
+        return col.map(lambda v: None if v is None else str(_plain(v)))
     return col
 
 

@@ -62,8 +62,9 @@ def _ordered_join(items: Column, text_field: str, sep: str) -> Column:
 def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Collapse ordered words into segments: stretches of one speaker tag inside a block.
 
-    A segment is a run, or the part of a run that falls in one (recording, block). Its
-    kept words are joined here, where ``words`` is already partitioned, so nothing
+    A segment is a run, or the part of a run that falls in one (recording, block). It
+    also carries the count and confidence total of all its words (``n_all``,
+    ``conf_all``) for word statistics. Its kept words are joined here, where ``words`` is already partitioned, so nothing
     larger than one string per segment travels further. Segments without kept words
     stay: they still separate runs.
     """
@@ -79,6 +80,8 @@ def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> D
         _ordered_join(F.collect_list(F.when(kept, F.struct("word_idx", "word"))), "word", " ").alias("piece"),
         F.sum(F.when(kept, F.col("confidence")).otherwise(F.lit(0.0))).alias("conf_sum"),
         F.count(F.when(kept, F.lit(1))).alias("n_kept"),
+        F.count(F.lit(1)).alias("n_all"),
+        F.sum("confidence").alias("conf_all"),
     )
 
 

@@ -19,6 +19,7 @@ from turnscribe.operators.documents import word_documents as word_docs
 from turnscribe.operators.scan import running_sums
 from turnscribe.operators.words import distinct_words, ordered_words
 from turnscribe.operators.documents import write_speaker_documents, write_word_documents
+from turnscribe.session import materialize
 from turnscribe.sources.tables import read_table
 from turnscribe.plans.transcripts import TRANSCRIPT_CTES, WORDS_CTE, WS
 
@@ -323,14 +324,19 @@ def speaker_talk_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recording_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words, kept words, runs, utterances, questions and turns of every recording."""
-    ordered = _ordered(spark, tables_dir)
-    wstats = _words(spark, tables_dir).groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.count(F.when(F.col("confidence") >= F.lit(CONFIDENCE_THRESHOLD), F.lit(1))).alias("n_kept"),
-        F.avg("confidence").alias("mean_confidence"),
+    """Words, kept words, runs, utterances, questions and turns of every recording.
+
+    The words are scanned and windowed once: word counts and the mean confidence are
+    sums over the speaker segments, which are materialized and also feed the runs
+    and utterances.
+    """
+    seg0 = materialize(T.run_segments(_ordered(spark, tables_dir)))
+    wstats = seg0.groupBy("recording_id").agg(
+        F.sum("n_all").alias("n_words"),
+        F.sum("n_kept").alias("n_kept"),
+        (F.sum("conf_all") / F.sum("n_all")).alias("mean_confidence"),
     )
-    segs = T.number_segments(T.run_segments(ordered))
+    segs = T.number_segments(seg0)
     runs = segs.groupBy("recording_id").agg(F.max("run_id").alias("n_runs"))
     u = T.sequence_utterances(T.attribute_speakers(T.split_questions(T.run_utterances(segs))))
     ustats = u.groupBy("recording_id").agg(

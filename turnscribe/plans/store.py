@@ -305,3 +305,18 @@ j AS (SELECT coalesce(s.recording_id, t.recording_id) AS recording_id, s.pos AS
 SELECT recording_id, count(spos) AS n_store, count(tpos) AS n_table, bool_and(same) AS equal
 FROM j WHERE recording_id IN (SELECT recording_id FROM hits)
 GROUP BY recording_id HAVING count(tpos) > 0"""
+
+FINAL_HYPOTHESIS_SQL = f"""WITH r AS (SELECT response_id, any_value(recording_id) AS recording_id, any_value(results) AS results
+                          FROM recognizer_responses GROUP BY response_id)
+SELECT response_id, recording_id, {FINAL_WORDS} AS words, CAST(coalesce(len({FINAL_WORDS}), 0) AS INTEGER) AS n_words
+FROM r"""
+
+FULL_RESULTS_SHAPE = (
+    '{"results": [{"alternatives": [{"transcript": "VARCHAR", "confidence": "DOUBLE", "words": '
+    '[{"word": "VARCHAR", "speaker_tag": "INTEGER", "confidence": "DOUBLE"}]}], "language_code": "VARCHAR"}]}'
+)
+
+RESPONSE_SCAN_SQL = f"""WITH {CURRENT_CTE},
+readable AS (SELECT recording_id, version, json_transform(payload, '{FULL_RESULTS_SHAPE}').results AS results
+             FROM current WHERE {READABLE})
+SELECT recording_id, version, results, CAST(len(results) AS INTEGER) AS n_results FROM readable"""
