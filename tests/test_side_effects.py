@@ -257,6 +257,11 @@ def test_response_ingest_resumes_and_drops_repeated_deliveries(spark, data_dir,
     frames_equal(again, first, ["recording_id"])
     assert spark.read.parquet(store_path).count() == n_store
 
+    # The store's current version of every recording is its newest response.
+    cur = OS.store_responses(spark.read.parquet(store_path)).toPandas().set_index("recording_id")["n_results"]
+    ingested = first.set_index("recording_id")["n_results"]
+    assert cur.reindex(ingested.index).fillna(-1).tolist() == ingested.fillna(-1).tolist()
+
     # Brute force: the newest delivery per recording by (received_at, response_id).
     rows = responses.select("recording_id", "response_id", "received_at").toPandas()
     newest = rows.sort_values(["received_at", "response_id"]).groupby("recording_id").tail(1)
@@ -286,3 +291,22 @@ def test_documents_written_from_parts_match_the_query(spark, data_dir, scratch):
     D.write_speaker_documents(recs, empty, f"{scratch}/empty")
     with open(f"{scratch}/empty/silent_speaker_level_transcription.json", encoding="utf-8") as f:
         assert json.load(f) == []
+
+
+def test_streaming_transcripts_over_several_batches_and_a_restart(spark, data_dir, scratch):
+    from tests.conftest import duck
+
+    folder = f"{data_dir}/sf0.01"
+    tables = f"{scratch}/tables"
+    path = f"{tables}/recognizer_responses.parquet"
+    responses = spark.read.parquet(f"{folder}/recognizer_responses.parquet")
+    first, second = responses.randomSplit([0.5, 0.5], seed=5)
+    first.repartition(3).write.parquet(path)
+    run_dir = f"{scratch}/run"
+    ST.streaming_transcripts(spark, tables, run_dir=run_dir).count()
+
+    # After a stop the rest arrives, with some responses delivered again.
+    second.unionByName(first.limit(20)).repartition(3).write.mode("append").parquet(path)
+    got = ST.streaming_transcripts(spark, tables, run_dir=run_dir).toPandas()
+    want = duck(folder).sql(C.RETRANSCRIBE_WITHOUT_CACHE_SQL).df()
+    frames_equal(got, want, U)

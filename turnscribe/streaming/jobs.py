@@ -57,51 +57,67 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-RESPONSE_LOG_SCHEMA = (
-    "response_id long, request_id long, recording_id string, completed_at timestamp, received_at timestamp, "
-    "n_results int, batch_id long"
-)
-
-
 def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                               store_path: str | None = None) -> DataFrame:
     """Keep each recording's newest delivered response current as responses stream in.
 
-    Repeated deliveries are dropped by response id (state kept within a seven-day
-    event-time watermark). Every new response is logged per batch and, with
-    ``store_path``, appended to the response store as the recording's next version.
-    The result is the newest response per recording over everything ingested.
+    Repeated deliveries are dropped by response id with stream state (one id per
+    response, kept in RocksDB; no watermark, so a late arrival is never lost). Every
+    new response is logged per batch. A thin table of each recording's newest
+    (received_at, response_id) is kept as per-batch deltas; a batch's response
+    becomes a recording's newest only when it beats that entry, and only then is it
+    appended to the store at ``store_path`` as the recording's next version, so the
+    store's current version is always the newest response. A replayed batch
+    overwrites its own folders and skips a store append it already made.
     """
     run_dir = run_dir or scratch_path(spark, "response_ingest")
     log = f"{run_dir}/responses"
-    stream = (
-        _stream(spark, tables_dir, "recognizer_responses")
-        .withWatermark("received_at", "7 days")
-        .dropDuplicatesWithinWatermark(["response_id"])
-    )
+    stream = _stream(spark, tables_dir, "recognizer_responses").dropDuplicates(["response_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        if store_path:
-            from turnscribe.operators.store import append_versions
-            from turnscribe.plans.store import new_versions
-
-            try:
-                store = batch.sparkSession.read.parquet(store_path)
-            except Exception:
-                store = batch.sparkSession.createDataFrame([], "recording_id string, version long, written_at timestamp, payload string")
-            append_versions(new_versions(store, R.newest_responses(batch)), store_path)
+        s = batch.sparkSession
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        order = F.struct("received_at", "response_id")
+        before = _newest_so_far(s, run_dir, batch_id)
+        changed = (
+            R.newest_responses(batch)
+            .join(before.withColumnRenamed("order", "_before"), "recording_id", "left")
+            .filter(F.col("_before").isNull() | (order > F.col("_before")))
+            .drop("_before")
+            .persist()
+        )
+        try:
+            n_results = F.when(F.col("results").isNull(), F.lit(None)).otherwise(F.size("results")).cast("int")
+            changed.select("recording_id", order.alias("order"), "response_id", "received_at", n_results.alias("n_results")).write.mode(
+                "overwrite"
+            ).parquet(f"{run_dir}/newest/batch_id={batch_id}")
+            marker = f"{run_dir}/stored/batch_id={batch_id}"
+            if store_path and not _exists(s, marker):
+                from turnscribe.operators.store import append_versions
+                from turnscribe.plans.store import new_versions
+
+                try:
+                    store = s.read.parquet(store_path)
+                except Exception:
+                    store = s.createDataFrame([], "recording_id string, version long, written_at timestamp, payload string")
+                append_versions(new_versions(store, changed), store_path)
+                s.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(marker)
+        finally:
+            changed.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), run_dir)
-    logged = spark.read.parquet(log)
-    newest = R.newest_responses(logged.drop("batch_id"))
-    return newest.select(
-        "recording_id",
-        "response_id",
-        "received_at",
-        F.when(F.col("results").isNull(), F.lit(None)).otherwise(F.size("results")).cast("int").alias("n_results"),
+    newest = spark.read.parquet(f"{run_dir}/newest").groupBy("recording_id").agg(
+        F.max_by(F.struct("response_id", "received_at", "n_results"), "order").alias("n")
     )
+    return newest.select("recording_id", "n.response_id", "n.received_at", "n.n_results")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception:
+        return False
 
 
 def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -205,36 +221,54 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
                           threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Keep refined transcripts current as responses stream in.
 
-    Each batch logs its responses, finds the recordings it touched and rebuilds only
-    their transcripts from the newest response logged so far. A batch writes the
-    touched recording ids and their new rows under its batch id; nothing written
-    earlier is rewritten. The current table is derived on read: a recording's rows
-    are those of the last batch that touched it (none if that batch gave none), so a
-    batch's cost grows with the recordings it touches, not with the whole table.
+    A run keeps a thin table of each recording's newest response so far (recording_id,
+    response_id, received_at), written as per-batch deltas. A batch compares its own
+    newest response per recording with that table; only recordings whose newest
+    response changed are rebuilt, from the results in the batch itself, so no batch
+    rereads earlier responses. The batch writes the changed recording ids, their new
+    transcript rows and their new newest entries under its batch id; nothing written
+    earlier is rewritten, and a replayed batch overwrites its own folders. The current
+    table is derived on read (``current_transcripts``).
     """
     run_dir = run_dir or scratch_path(spark, "streaming_transcripts")
-    log = f"{run_dir}/responses"
-    touches = f"{run_dir}/touched"
-    rows = f"{run_dir}/transcripts"
-    stream = (
-        _stream(spark, tables_dir, "recognizer_responses")
-        .withWatermark("received_at", "7 days")
-        .dropDuplicatesWithinWatermark(["response_id"])
-    )
+    # No stream state: a repeated delivery never beats the newest entry (equal order),
+    # and responses arriving out of received_at order are compared, not dropped.
+    stream = _stream(spark, tables_dir, "recognizer_responses")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        touched = batch.select("recording_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{touches}/batch_id={batch_id}")
-        logged = s.read.parquet(log).join(touched, "recording_id", "left_semi").drop("batch_id")
-        fresh = T.refined_transcript(response_words(R.newest_responses(logged)), threshold)
-        fresh.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
+        newest = R.newest_responses(batch)
+        before = _newest_so_far(s, run_dir, batch_id)
+        order = F.struct("received_at", "response_id")
+        changed = (
+            newest.join(before.withColumnRenamed("order", "_before"), "recording_id", "left")
+            .filter(F.col("_before").isNull() | (order > F.col("_before")))
+            .drop("_before")
+            .persist()
+        )
+        try:
+            changed.select("recording_id", order.alias("order")).write.mode("overwrite").parquet(
+                f"{run_dir}/newest/batch_id={batch_id}"
+            )
+            changed.select("recording_id").write.mode("overwrite").parquet(f"{run_dir}/touched/batch_id={batch_id}")
+            fresh = T.refined_transcript(response_words(changed.select("recording_id", "results")), threshold)
+            fresh.write.mode("overwrite").parquet(f"{run_dir}/transcripts/batch_id={batch_id}")
+        finally:
+            changed.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), run_dir)
     return current_transcripts(spark, run_dir)
 
 
+def _newest_so_far(spark: SparkSession, run_dir: str, batch_id: int) -> DataFrame:
+    """(recording_id, order): the largest (received_at, response_id) seen before ``batch_id``."""
+    try:
+        rows = spark.read.parquet(f"{run_dir}/newest").filter(F.col("batch_id") < batch_id)
+    except Exception:
+        return spark.createDataFrame([], "recording_id string, order struct<received_at: timestamp, response_id: long>")
+    return rows.groupBy("recording_id").agg(F.max("order").alias("order"))
+
+
 def current_transcripts(spark: SparkSession, run_dir: str) -> DataFrame:
     """The transcript table of a ``streaming_transcripts`` run: each recording's rows from its last touch."""
     try:
