@@ -412,6 +412,41 @@ def utterance_length_histogram(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def speaker_turn_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn lengths in words per refined speaker of every recording, to find monologues.
+
+    A turn is a stretch of consecutive refined utterances of one speaker; its length
+    is the number of space-separated words of its utterances. Turns are summed on
+    (recording_id, turn_idx), which spreads a long recording over many tasks, before
+    the per-speaker totals.
+    """
+    u = _utterances(spark, tables_dir).withColumn("_n", F.size(pieces("text")).cast("long"))
+    turns = u.groupBy("recording_id", "turn_idx").agg(F.min("speaker").alias("speaker"), F.sum("_n").alias("n_words"))
+    return turns.groupBy("recording_id", "speaker").agg(
+        F.count(F.lit(1)).alias("n_turns"),
+        F.sum("n_words").alias("n_words"),
+        F.avg("n_words").alias("mean_words_per_turn"),
+        F.max("n_words").alias("max_words_per_turn"),
+    )
+
+
+def annotation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotated words per recording and recognizer speaker tag, to judge how representative training data is.
+
+    Every distinct word counts once (null tag read as 0); an annotation counts when its
+    (recording_id, word_idx) is a word. Both sides are deduplicated on that key, so
+    the join reuses their partitioning and the totals aggregate map-side.
+    """
+    words = _words(spark, tables_dir).select("recording_id", "word_idx", "speaker_tag")
+    ann = read_table(spark, tables_dir, "word_annotations", ["recording_id", "word_idx"]).dropDuplicates(
+        ["recording_id", "word_idx"]
+    ).withColumn("_a", F.lit(1))
+    agg = words.join(ann, ["recording_id", "word_idx"], "left").groupBy("recording_id", "speaker_tag").agg(
+        F.count(F.lit(1)).alias("n_words"), F.count("_a").alias("n_annotated")
+    )
+    return agg.withColumn("annotated_share", F.col("n_annotated") / F.col("n_words"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -534,3 +569,17 @@ SELECT first, second, count(*) AS n_occurrences, count(DISTINCT recording_id) AS
 UTTERANCE_SEARCH_SQL = f"""WITH {TRANSCRIPT_CTES}
 SELECT recording_id, utt_idx, speaker, text FROM utterances
 WHERE list_contains(list_transform({PIECES}, lambda x: lower(replace(x, '?', ''))), 'sorry')"""
+
+SPEAKER_TURN_DURATIONS_SQL = f"""WITH {TRANSCRIPT_CTES},
+turns AS (SELECT recording_id, turn_idx, min(speaker) AS speaker, CAST(sum(len({PIECES})) AS BIGINT) AS n_words
+          FROM utterances GROUP BY recording_id, turn_idx)
+SELECT recording_id, speaker, count(*) AS n_turns, CAST(sum(n_words) AS BIGINT) AS n_words,
+       avg(n_words) AS mean_words_per_turn, max(n_words) AS max_words_per_turn
+FROM turns GROUP BY recording_id, speaker"""
+
+ANNOTATION_COVERAGE_SQL = f"""WITH {WORDS_CTE},
+ann AS (SELECT DISTINCT recording_id, word_idx FROM word_annotations)
+SELECT w.recording_id, w.speaker_tag, count(*) AS n_words, count(a.word_idx) AS n_annotated,
+       count(a.word_idx) / count(*) AS annotated_share
+FROM words w LEFT JOIN ann a ON w.recording_id = a.recording_id AND w.word_idx = a.word_idx
+GROUP BY w.recording_id, w.speaker_tag"""
