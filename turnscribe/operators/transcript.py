@@ -44,7 +44,7 @@ def number_runs(words: DataFrame) -> DataFrame:
     ``words`` comes from ``operators.words.ordered_words``.
     """
     out = running_sums(
-        words, "recording_id", "word_idx", "block", ["speaker_tag"], {"run_id": _tag_changes}
+        words, "recording_id", "word_idx", "block", ["speaker_tag"], {"run_id": _tag_changes}, reuse=True
     )
     return out.withColumn("run_start", F.col("run_id_flag") == 1).drop("run_id_flag")
 
