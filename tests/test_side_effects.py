@@ -310,3 +310,27 @@ def test_streaming_transcripts_over_several_batches_and_a_restart(spark, data_di
     got = ST.streaming_transcripts(spark, tables, run_dir=run_dir).toPandas()
     want = duck(folder).sql(C.RETRANSCRIBE_WITHOUT_CACHE_SQL).df()
     frames_equal(got, want, U)
+
+
+def test_single_recording_run_stores_writes_and_reports(spark, data_dir, scratch):
+    tables = f"{scratch}/tables"
+    _copy(spark, f"{data_dir}/sf0.01", tables, ["response_cache", "recognizer_responses"])
+    store_path = f"{tables}/response_cache.parquet"
+    rid = "town-hall-all-staff.wav"
+    want = C.single_recording_transcript(spark, tables, rid).toPandas()
+    ok = C.single_recording_status(spark, tables, rid, store_path=store_path, output_dir=f"{scratch}/docs")
+    assert ok == (len(want) > 0)
+    with open(f"{scratch}/docs/town-hall-all-staff_speaker_level_transcription.json", encoding="utf-8") as f:
+        assert [d["text"] for d in json.load(f)] == want.sort_values("utt_idx")["text"].tolist()
+    # Served again from the store: the same transcript.
+    frames_equal(C.single_recording_transcript(spark, tables, rid).toPandas(), want, U)
+
+
+def test_retranscribe_without_cache_still_stores_used_responses(spark, data_dir, scratch):
+    tables = f"{scratch}/tables"
+    _copy(spark, f"{data_dir}/sf0.001", tables, ["response_cache", "recognizer_responses"])
+    store_path = f"{scratch}/store"
+    got = C.retranscribe_without_cache(spark, tables, store_path=store_path).toPandas()
+    frames_equal(got, C.retranscribe_without_cache(spark, tables).toPandas(), U)
+    n_recordings = spark.read.parquet(f"{tables}/recognizer_responses.parquet").select("recording_id").distinct().count()
+    assert spark.read.parquet(store_path).select("recording_id").distinct().count() == n_recordings
