@@ -447,6 +447,24 @@ def annotation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("annotated_share", F.col("n_annotated") / F.col("n_words"))
 
 
+def word_index_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing word positions per recording, to find words lost by the recognizer export or flattening.
+
+    Positions run from 0 to the recording's largest word_idx; every position without a
+    word is missing. The count aggregates map-side on the distinct-word view, which
+    spreads a long recording over all tasks.
+    """
+    w = _words(spark, tables_dir)
+    agg = w.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_words"), F.max("word_idx").alias("max_word_idx"))
+    return agg.select(
+        "recording_id",
+        "n_words",
+        "max_word_idx",
+        (F.col("max_word_idx") + 1 - F.col("n_words")).alias("n_missing"),
+        ((F.col("max_word_idx") + 1 - F.col("n_words")) / (F.col("max_word_idx") + 1)).alias("missing_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -583,3 +601,8 @@ SELECT w.recording_id, w.speaker_tag, count(*) AS n_words, count(a.word_idx) AS
        count(a.word_idx) / count(*) AS annotated_share
 FROM words w LEFT JOIN ann a ON w.recording_id = a.recording_id AND w.word_idx = a.word_idx
 GROUP BY w.recording_id, w.speaker_tag"""
+
+WORD_INDEX_GAPS_SQL = f"""WITH {WORDS_CTE}
+SELECT recording_id, count(*) AS n_words, max(word_idx) AS max_word_idx, max(word_idx) + 1 - count(*) AS n_missing,
+       (max(word_idx) + 1 - count(*)) / (max(word_idx) + 1) AS missing_share
+FROM words GROUP BY recording_id"""
