@@ -68,11 +68,7 @@ def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> D
     larger than one string per segment travels further. Segments without kept words
     stay: they still separate runs.
     """
-    local = Window.partitionBy("recording_id", "block").orderBy("word_idx")
-    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("speaker_tag").over(local)
-    x = words.withColumn("_chg", F.when(prev.isNull() | (prev != F.col("speaker_tag")), 1).otherwise(0))
-    x = x.withColumn("seg", F.sum("_chg").over(upto))
+    x = _segment_ids(words)
     kept = F.col("confidence") >= F.lit(threshold)
     return x.groupBy("recording_id", "block", "seg").agg(
         F.min("word_idx").alias("first_idx"),
@@ -85,6 +81,40 @@ def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> D
     )
 
 
+def _segment_ids(words: DataFrame) -> DataFrame:
+    """Add ``seg``: the number of the stretch of one speaker tag inside the word's (recording, block)."""
+    local = Window.partitionBy("recording_id", "block").orderBy("word_idx")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("speaker_tag").over(local)
+    x = words.withColumn("_chg", F.when(prev.isNull() | (prev != F.col("speaker_tag")), 1).otherwise(0))
+    return x.withColumn("seg", F.sum("_chg").over(upto))
+
+
+def run_segments_at(words: DataFrame, thresholds) -> DataFrame:
+    """Segments as in ``run_segments``, with their kept-word piece at several thresholds at once.
+
+    Segments do not depend on the threshold, so the words are windowed and grouped
+    once; ``at`` holds one (t, piece, conf_sum, n_kept) struct per threshold, computed
+    from the segment's ordered words without another shuffle.
+    """
+    agg = _segment_ids(words).groupBy("recording_id", "block", "seg").agg(
+        F.min("word_idx").alias("first_idx"),
+        F.min("speaker_tag").alias("speaker_tag"),
+        F.array_sort(F.collect_list(F.struct("word_idx", "word", "confidence"))).alias("_items"),
+    )
+
+    def at(t: float) -> Column:
+        kept = F.filter("_items", lambda i: i["confidence"] >= F.lit(t))
+        return F.struct(
+            F.lit(float(t)).alias("t"),
+            F.array_join(F.transform(kept, lambda i: i["word"]), " ").alias("piece"),
+            F.aggregate(kept, F.lit(0.0), lambda acc, i: acc + i["confidence"]).alias("conf_sum"),
+            F.size(kept).cast("long").alias("n_kept"),
+        )
+
+    return agg.select("recording_id", "block", "seg", "first_idx", "speaker_tag", F.array(*[at(t) for t in thresholds]).alias("at"))
+
+
 # Segments are numbered within blocks of 2**SEGMENT_BLOCK_BITS word blocks.
 SEGMENT_BLOCK_BITS = 3
 

@@ -209,18 +209,19 @@ def annotation_tag_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confidence_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=None) -> DataFrame:
     """Refined-transcript totals at thresholds 0.50, 0.55, ..., 0.95, from one pass over the words.
 
-    Each word is repeated once per threshold and the threshold becomes part of the
-    recording key, so all ten transcripts are built by one plan.
+    Speaker runs do not depend on the threshold, so words are shuffled, windowed and
+    grouped into segments once, each segment carrying its kept-word piece at every
+    threshold; runs are numbered once. Only the segments (not the words) are then
+    repeated per threshold, with the threshold in the recording key, to assemble the
+    ten sets of utterances. Refinement changes no count, so it is not run.
     """
     ts = thresholds or [round(0.5 + 0.05 * i, 2) for i in range(10)]
     raw = _raw_words(spark, tables_dir)
-    rep = raw.withColumn("_t", F.explode(F.array(*[F.lit(float(t)) for t in ts])))
-    rep = rep.withColumn("recording_id", F.concat(F.col("_t").cast("string"), F.lit("|"), F.col("recording_id")))
-    words = ordered_words(rep.drop("_t")).withColumn(
-        "_t", F.substring_index(F.col("recording_id"), "|", 1).cast("double")
+    segs = T.number_segments(materialize(T.run_segments_at(ordered_words(raw), ts)))
+    per_t = segs.select("recording_id", "run_id", "first_idx", "speaker_tag", F.inline("at")).withColumn(
+        "recording_id", F.concat(F.col("t").cast("string"), F.lit("|"), F.col("recording_id"))
     )
-    runs = T.run_utterances(T.number_segments(T.run_segments(words, F.col("_t"))))
-    parts = T.split_questions(runs)
+    parts = T.split_questions(T.run_utterances(per_t))
     utt = parts.withColumn("threshold", F.substring_index(F.col("recording_id"), "|", 1).cast("double")).groupBy(
         "threshold"
     ).agg(
