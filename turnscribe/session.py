@@ -66,25 +66,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/turnscribe/{name}-{uuid.uuid4().hex}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    sc = spark.sparkContext
-    if sc.getConf().get("spark.checkpoint.dir", None):
-        return True
-    return bool(sc.getCheckpointDir()) if hasattr(sc, "getCheckpointDir") else False
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it back.
+    """Write ``df`` once to the reliable checkpoint folder and read it back, keeping its partitioning.
 
     Used for intermediates that several branches of one plan consume, so the large
     input behind them is scanned and shuffled once, and so a lost executor does not
-    replay the lineage. Without a checkpoint folder the plan is left as it is and each
-    branch recomputes its input.
+    replay the lineage. Without a checkpoint folder in the session, the folder of
+    ``checkpoint_root`` is used.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df
-    sc = spark.sparkContext
-    if hasattr(sc, "getCheckpointDir") and not sc.getCheckpointDir():
-        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir"))
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared scratch folder and read from there.
+
+    Smaller than ``materialize`` (columns are encoded and compressed), but rows come back
+    without their partitioning. The tables stay until the scratch folder is emptied.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
