@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from turnscribe.llm.texts import free_name, per_document, read_documents
 
 DIMENSIONS = 1024
+
+# A document's trigram counts are scaled to this sum; whole numbers add up alike in any order.
+DOCUMENT_WEIGHT = 1 << 20
 SEED = 5
 UNDETERMINED = "und"
 
@@ -26,8 +29,10 @@ UNDETERMINED = "und"
 CLASSES = 32
 OTHER = CLASSES - 27
 
-# Cosine below which a text is in none of the learned languages.
+# Cosine below which a text is in none of the learned languages, and the characters that a
+# text must have to be rejected for it: a few words have too few trigrams to tell.
 LEAST_LIKENESS = 0.2
+LEAST_CHARS = 100
 
 
 def letter_classes() -> np.ndarray:
@@ -94,8 +99,9 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> LanguageModel:
     """A model from all rows of ``text`` and ``lang`` that have a ``lang``.
 
-    Tasks add up trigram counts per language; the driver gets one count per language and
-    trigram code, however many documents there are.
+    Every document has the same weight, however long it is. Tasks add up trigram counts per
+    language; the driver gets one count per language and trigram code, however many
+    documents there are.
     """
     space = LetterSpace(dimensions, seed)
     shared = labelled.sparkSession.sparkContext.broadcast(space)
@@ -105,6 +111,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int
         for b in batches:
             for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
                 counts = shared.value.trigrams(text.as_py() or "")
+                counts = counts * DOCUMENT_WEIGHT // max(counts.sum(), 1)
                 totals[lang] = totals[lang] + counts if lang in totals else counts
         for lang, counts in totals.items():
             codes = np.flatnonzero(counts)
@@ -133,13 +140,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str], la
 def in_learned_language(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that ``docs`` is labelled with.
 
-    Rejects texts without letters and texts whose best cosine is below ``least``. The
-    columns stay as they are.
+    Rejects texts without letters, and texts of ``LEAST_CHARS`` or more whose best cosine is
+    below ``least``. The columns stay as they are.
     """
     model = learn_languages(docs)
     lang, score = free_name(docs, "predicted_language"), free_name(docs, "language_score")
     judged = predict_languages(docs, model, docs.columns, lang, score)
-    return judged.where((F.col(lang) != UNDETERMINED) & (F.col(score) >= least)).select(*docs.columns)
+    known = (F.col(score) >= least) | (F.length("text") < LEAST_CHARS)
+    return judged.where((F.col(lang) != UNDETERMINED) & known).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
