@@ -41,32 +41,53 @@ WORD_STARTS = re.compile(r"(?<=\S)(?= )")
 
 
 class WordwiseEncoder:
-    """Token ids of whole texts from a byte-level ``Tokenizer`` that forgets no word.
+    """Token ids of whole texts from a byte-level ``Tokenizer``, remembering words met before.
 
     Pre-tokens never hold white space behind another character, so a text can be encoded
-    piece by piece when each piece starts at a space that follows such a character. Most
-    pieces are words met before, whose ids are remembered.
+    piece by piece when each piece starts at a space that follows such a character. Pieces
+    not met before are encoded together; where they hold no further space, each one's ids
+    start at a token that begins with a space. Sent to a task, it arrives without memory.
     """
 
     def __init__(self, tokenizer: Tokenizer, remember: int = REMEMBERED_WORDS):
         self.tokenizer, self.remember, self.known = tokenizer, remember, {}
+        names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self.spaced = np.array([(name or "").startswith("\u0120") for name in names])
+
+    def __getstate__(self):
+        return {**self.__dict__, "known": {}}
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of pieces that may hold any characters."""
+        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.known.update(zip(pieces, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
+
+    def learn_words(self, words: list[str]) -> None:
+        """Remembers the ids of pieces with a space at their start and nowhere else."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        edges = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        self.known.update(zip(words, [data[a:b] for a, b in zip(edges, edges[1:])], strict=True))
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if len(self.known) > self.remember:
+            self.known.clear()
+        known = self.known.get
         if any(c + " " in text for c in SPACES):
             pieces = WORD_STARTS.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *(" " + word for word in rest)]
-        got = list(map(self.known.get, pieces))
+            if new := {p for p in pieces if known(p) is None}:
+                self.learn(list(new))
+            return b"".join(map(known, pieces))
+        first, *words = text.split(" ")
+        if known(first) is None:
+            self.learn([first])
+        pieces = [" " + word for word in words]
+        got = list(map(known, pieces))
         if None in got:
-            if len(self.known) > self.remember:
-                self.known.clear()
-            new = list({p for p, ids in zip(pieces, got) if ids is None})
-            fresh = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in fresh)))
-            got = [self.known[p] if ids is None else ids for p, ids in zip(pieces, got)]
-        return b"".join(got)
+            self.learn_words(list(dict.fromkeys(p for p, ids in zip(pieces, got) if ids is None)))
+            got = map(known, pieces)
+        return known(first) + b"".join(got)
 
 
 def pack_shard(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarray) -> bytes:
@@ -99,12 +120,13 @@ def write_token_shards(docs: DataFrame, tokenizer: Tokenizer, output_dir: str, e
     a null id come first, repeated ids lie side by side, a null text is only an end id.
     """
     target = output_dir.rstrip("/")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # One encoder per worker process: it keeps its memory from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(WordwiseEncoder(tokenizer))
     schema = "part int, seq int, path string, tokens bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordwiseEncoder(shared.value)
+        encode = shared.value
         end, part = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId()
         files, root = storage(target)
         ids: list[int | None] = []

@@ -22,6 +22,11 @@ def ones(data: bytes) -> int:
     return int.from_bytes(data, "little").bit_count()
 
 
+def flags(packed: np.ndarray, length: int) -> pa.BooleanArray:
+    """Packed bits as an Arrow mask, whose filter is several times faster than numpy's."""
+    return pa.BooleanArray.from_buffers(pa.bool_(), length, [None, pa.py_buffer(packed)])
+
+
 class WaveletMatrix:
     """``blocks[plane][k]`` are compressed bits, ``ranks[plane, k]`` the ones before block k."""
 
@@ -44,7 +49,8 @@ class WaveletMatrix:
             parts = [packed[k * BLOCK_BITS // 8:(k + 1) * BLOCK_BITS // 8].tobytes() for k in range(count)]
             ranks[plane, 1:] = np.cumsum([ones(p) for p in parts], dtype=np.uint64)
             blocks.append([pa.compress(p, codec="zstd", asbytes=True) for p in parts])
-            order = np.concatenate([order[~bit], order[bit]])
+            values = pa.array(order)
+            order = np.concatenate([values.filter(flags(packed, len(order))).to_numpy() for packed in (~packed, packed)])
         return cls(len(tokens), ranks, blocks)
 
     def to_bytes(self) -> bytes:
