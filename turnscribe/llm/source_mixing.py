@@ -85,14 +85,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
                     seed: int = SEED) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with the same columns.
 
-    The rate of a source is looked up by name and the draw repeated on the row itself, so
-    no text is shuffled when the table of sources is small.
+    The rates are stored first, so that their true size is known when the join is planned:
+    a small table of sources is then broadcast and no text is shuffled.
     """
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
     own, rate = free_name(docs, "of_source"), free_name(docs, "rate")
-    rates = source_targets(sizes, weights, most).select(
+    rates = stored(source_targets(sizes, weights, most).select(
         F.col("source").alias(own),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0)).alias(rate))
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0)).alias(rate)))
     whole = F.floor(F.col(rate))
     copies = (whole + (draw(seed, docs["doc_id"], docs["text"]) < F.col(rate) - whole).cast("long")).cast("int")
     return (
