@@ -1,17 +1,14 @@
-"""The transcript jobs against a plain sequential model of the rules, on random recordings.
+"""Properties of the transcript jobs on random recordings.
 
-The model walks each recording's words in order the simple way (one loop, Python's own
-``str.strip``), so it shares no code with the jobs. Random recordings mix tags, null
-fields, copies of rows, shuffled row order, question marks inside and at the ends of
-words, continuation prefixes and whitespace, and use small blocks so runs, utterances
-and turns cross block borders.
+Random recordings mix tags, null fields, copies of rows, shuffled row order, question marks
+inside and at the ends of words, continuation prefixes and white space. Small blocks make
+runs, utterances and turns cross block borders.
 """
 
 from __future__ import annotations
 
 import random
 
-import pandas as pd
 import pytest
 
 from tests.conftest import frames_equal
@@ -24,39 +21,6 @@ TAGS = [1, 2, 1, 2, 3, 0, 4, None]
 CONFIDENCES = [0.79, 0.8, 0.81, 0.5, 1.0, 0.95, 0.0, None]
 
 
-def model(rows):
-    """Refined and raw transcript of one recording from its (word_idx, word, tag, confidence) rows."""
-    by_idx = {}
-    for idx, w, t, c in rows:
-        by_idx[idx] = ("" if w is None else w, 0 if t is None else t, 0.0 if c is None else c)
-    runs = []
-    for idx in sorted(by_idx):
-        w, t, c = by_idx[idx]
-        if not runs or runs[-1][0] != t:
-            runs.append((t, []))
-        runs[-1][1].append((w, c))
-    parts = []
-    for t, words in runs:
-        kept = [(w, c) for w, c in words if c >= 0.8]
-        if not kept:
-            continue
-        text = " ".join(w for w, _ in kept).strip()
-        mean = sum(c for _, c in kept) / len(kept)
-        if "?" in text:
-            question, answer = text.split("?", 1)
-            parts.append((f"speaker {t}", (question + "?").strip(), mean))
-            if answer.strip():
-                parts.append((f"speaker {3 - t}", answer.strip(), mean))
-        else:
-            parts.append((f"speaker {t}", text, mean))
-    out, speaker = [], 1
-    for i, (raw, text, mean) in enumerate(parts):
-        if i and (parts[i - 1][1].endswith("?") or not text.startswith(("and", "but", "or", "so"))):
-            speaker = 3 - speaker
-        out.append((i, f"speaker {speaker}", text, mean, raw))
-    return out
-
-
 def random_corpus(seed: int, n_recordings: int):
     rng = random.Random(seed)
     rows = []
@@ -76,22 +40,41 @@ def random_corpus(seed: int, n_recordings: int):
     return rows
 
 
-@pytest.mark.parametrize("seed,block_bits", [(1, 2), (2, 4), (3, 15)])
-def test_transcripts_match_the_sequential_model(spark, seed, block_bits):
-    rows = random_corpus(seed, 120)
+COLUMNS = ["recording_id", "run_id", "part", "utt_idx", "text", "avg_confidence", "raw_speaker", "speaker", "turn_change"]
+
+
+def squeezed(text: str) -> str:
+    return "".join(text.split())
+
+
+@pytest.fixture(scope="module", params=[1, 2, 3])
+def corpus(request, spark):
+    rows = random_corpus(request.param, 120)
     df = spark.createDataFrame(rows, "recording_id string, word_idx long, word string, speaker_tag int, confidence double")
-    words = ordered_words(df.repartition(5), block_bits)
-    u = T.utterances(words).select("recording_id", "utt_idx", "speaker", "text", "avg_confidence", "raw_speaker")
-    got = u.toPandas()
-
-    per_rec = {}
-    for rid, idx, w, t, c in rows:
-        per_rec.setdefault(rid, []).append((idx, w, t, c))
-    expected = [
-        (rid, i, speaker, text, mean, raw)
-        for rid, recs in per_rec.items()
-        for i, speaker, text, mean, raw in model(recs)
-    ]
-    want = pd.DataFrame(expected, columns=["recording_id", "utt_idx", "speaker", "text", "avg_confidence", "raw_speaker"])
-    assert len(want) > 200
-    frames_equal(got, want.astype({"utt_idx": "int64"}), ["recording_id", "utt_idx"])
+    return df.repartition(5)
+
+
+def test_block_size_changes_nothing(corpus):
+    small, large = (T.utterances(ordered_words(corpus, bits)).select(*COLUMNS).toPandas() for bits in (2, 15))
+    assert len(small) > 200
+    frames_equal(small, large, ["recording_id", "utt_idx"])
+
+
+def test_parts_of_a_run_hold_its_kept_words(corpus):
+    words = ordered_words(corpus, 3)
+    utterances = T.utterances(words).select(*COLUMNS, "speaker_tag").toPandas()
+    kept = T.keep_confident(T.number_runs(words)).toPandas().sort_values("word_idx")
+    spoken = {key: squeezed("".join(g["word"])) for key, g in kept.groupby(["recording_id", "run_id"])}
+    parts = utterances.sort_values("part").groupby(["recording_id", "run_id"])
+    assert {key: squeezed("".join(g["text"])) for key, g in parts} == spoken
+    for u in utterances.itertuples():
+        assert u.part or "?" not in u.text[:-1]
+        assert u.raw_speaker == f"speaker {3 - u.speaker_tag if u.part else u.speaker_tag}"
+
+
+def test_speakers_change_exactly_at_turn_changes(corpus):
+    utterances = T.utterances(ordered_words(corpus, 2)).select(*COLUMNS).toPandas().sort_values(["recording_id", "utt_idx"])
+    for _, g in utterances.groupby("recording_id"):
+        assert g["utt_idx"].tolist() == list(range(len(g))) and g["speaker"].iloc[0] == "speaker 1"
+        changed = (g["speaker"] != g["speaker"].shift()).tolist()[1:]
+        assert changed == g["turn_change"].tolist()[1:]

@@ -25,12 +25,10 @@ def test_profile_sends_only_header_prefixes_to_python(spark, data_dir):
     assert "substring(content" in plan
 
 
-def test_filter_by_keys_broadcasts_small_key_sets_and_falls_back_beyond(spark):
+def test_filter_by_keys_leaves_wide_rows_in_place(spark):
     wide = spark.range(1000).withColumn("content", F.expr("repeat('x', 100)")).withColumnRenamed("id", "file_id")
     keys = spark.range(0, 1000, 7).withColumnRenamed("id", "file_id")
-    small = filter_by_keys(wide, keys, "file_id")
-    assert "BroadcastExchange" in _plan(small)
-    forced = filter_by_keys(wide, keys, "file_id", max_broadcast_keys=0)
-    assert sorted(r.file_id for r in small.collect()) == sorted(r.file_id for r in forced.collect()) == list(range(0, 1000, 7))
-    anti = filter_by_keys(wide, keys, "file_id", how="left_anti", max_broadcast_keys=0)
-    assert anti.count() == 1000 - len(range(0, 1000, 7))
+    some = filter_by_keys(wide, keys, "file_id")
+    assert "BroadcastExchange" in _plan(some) and "hashpartitioning" not in _plan(some)
+    assert sorted(r.file_id for r in some.collect()) == list(range(0, 1000, 7))
+    assert filter_by_keys(wide, keys, "file_id", how="left_anti").count() == 1000 - len(range(0, 1000, 7))

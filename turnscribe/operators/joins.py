@@ -1,29 +1,17 @@
-"""Joins that leave wide rows (whole file contents) on the executors that read them.
-
-A semi or anti join of a wide table against a key table normally shuffles both sides.
-When the key side is thin and its size is checked to be small, broadcasting it lets
-each task of the wide scan filter its own rows, so file contents never cross the
-network. Beyond the bound the join falls back to an ordinary shuffle join.
-"""
+"""Joins that leave wide rows (whole file contents) on the executors that read them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Distinct keys up to this many are broadcast (a long key costs a few tens of bytes in
-# the broadcast hash table, so this stays in the low hundreds of megabytes).
-MAX_BROADCAST_KEYS = 5_000_000
+from turnscribe.session import stored
 
 
-def filter_by_keys(wide: DataFrame, keys: DataFrame, on: str, how: str = "left_semi",
-                   max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def filter_by_keys(wide: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``wide`` whose ``on`` is (``left_semi``) or is not (``left_anti``) in ``keys``.
 
-    The distinct keys are counted first (a thin job); the key table is broadcast only
-    when the count is within ``max_broadcast_keys``.
+    The thin key table is stored first, so its true size is known when the join is planned:
+    below ``spark.sql.autoBroadcastJoinThreshold`` each task of the wide scan filters its own
+    rows and no file content crosses the network.
     """
-    k = keys.select(on).distinct()
-    if k.count() <= max_broadcast_keys:
-        return wide.join(F.broadcast(k), on, how)
-    return wide.join(k, on, how)
+    return wide.join(stored(keys.select(on).distinct()), on, how)

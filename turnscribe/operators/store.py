@@ -22,8 +22,15 @@ PAYLOAD_TYPE = f"struct<results: {RESULTS_TYPE}>"
 
 
 def is_readable(payload: Column) -> Column:
-    """Payload is non-null and parses as a JSON object (any other JSON value or bad text is not)."""
-    return payload.isNotNull() & F.json_object_keys(payload).isNotNull()
+    """Payload is non-null and is one JSON object (not another JSON value, bad text, or text behind the object).
+
+    The JSON functions stop reading at the end of the first value, so the payload is also
+    read as the only element of an array and as the only value of an object.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))) == 1
+    )
+    return payload.isNotNull() & F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parsed_results(payload: Column) -> Column:
@@ -31,12 +38,17 @@ def parsed_results(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_TYPE)["results"]
 
 
+def result_count(payload: Column) -> Column:
+    """Elements of the payload's ``results`` whatever their form; null when absent or not an array."""
+    results = F.from_json(payload, "struct<results: array<string>>")["results"]
+    return F.when(results.isNotNull(), F.size(results))
+
+
 def entry_state(payload: Column) -> Column:
     """'unreadable', 'empty' (readable, results absent, not an array or empty) or 'hit'."""
-    results = parsed_results(payload)
     return (
-        F.when(~is_readable(payload), F.lit("unreadable"))
-        .when(results.isNull() | (F.size(results) == 0), F.lit("empty"))
+        F.when(~F.coalesce(is_readable(payload), F.lit(False)), F.lit("unreadable"))
+        .when(F.coalesce(result_count(payload), F.lit(0)) == 0, F.lit("empty"))
         .otherwise(F.lit("hit"))
     )
 
@@ -55,7 +67,7 @@ def current_entries(store: DataFrame) -> DataFrame:
     """
     agg = store.groupBy("recording_id").agg(
         F.max(F.struct("version", "written_at", "payload")).alias("e"),
-        F.count_distinct("version").alias("n_versions"),
+        F.size(F.collect_set("version")).cast("long").alias("n_versions"),
     )
     return agg.select(
         "recording_id",
@@ -75,7 +87,8 @@ def store_responses(store: DataFrame) -> DataFrame:
         "version",
         "written_at",
         results.alias("results"),
-    ).withColumn("n_results", F.when(F.col("results").isNull(), F.lit(None)).otherwise(F.size("results")))
+        result_count(F.col("payload")).alias("n_results"),
+    )
 
 
 def store_hits(store: DataFrame) -> DataFrame:

@@ -104,10 +104,13 @@ def vocabulary_per_recording(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("type_token_ratio", F.col("n_terms") / F.col("n_tokens"))
 
 
-def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct confident terms per recording (relative std. dev. ``rsd``)."""
+def approx_distinct_terms(spark: SparkSession, tables_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimate of distinct confident terms per recording from a HyperLogLog sketch.
+
+    The sketch keeps few terms one by one, so short recordings are counted almost exactly.
+    """
     agg = _terms(spark, tables_dir).groupBy("recording_id").agg(
-        F.approx_count_distinct("term", rsd).alias("n")
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", log2_buckets)).alias("n")
     )
     return agg.select("recording_id", F.col("n").cast("double").alias("n_terms_est"))
 

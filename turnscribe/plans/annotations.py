@@ -86,6 +86,29 @@ def speaker_features(words: DataFrame) -> DataFrame:
     )
 
 
+def all_word_features(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Every word with its tag, whether it is confident, and the part and refined speaker it falls in.
+
+    A word too uncertain for its run's utterance still lies beside it and takes its speaker;
+    ``refined`` is null in runs without an utterance. A blank answer counts to the question.
+    """
+    runs = T.number_runs(words)
+    confident = F.coalesce(F.col("confidence") >= F.lit(threshold), F.lit(False))
+    asked = runs.groupBy("recording_id", "run_id").agg(
+        F.min(F.when(confident & (F.instr("word", "?") > 0), F.col("word_idx"))).alias("_q")
+    )
+    number = F.substring_index("speaker", " ", -1).cast("int")
+    spoken = T.utterances(words).groupBy("recording_id", "run_id").agg(
+        F.max(F.when(F.col("part") == 0, number)).alias("_question"), F.max(F.when(F.col("part") == 1, number)).alias("_answer")
+    )
+    per_run = asked.join(spoken, ["recording_id", "run_id"], "left")
+    behind = F.coalesce(F.col("word_idx") > F.col("_q"), F.lit(False)) & F.col("_answer").isNotNull()
+    return runs.join(per_run, ["recording_id", "run_id"]).select(
+        "recording_id", "word_idx", "speaker_tag", confident.alias("confident"), behind.cast("int").alias("part"),
+        F.when(behind, F.col("_answer")).otherwise(F.col("_question")).alias("refined"),
+    )
+
+
 def held_out(train_share: float) -> Column:
     """True for annotated words outside the training share (a fixed hash of the word's key)."""
     h = F.xxhash64("recording_id", "word_idx").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF))
@@ -93,30 +116,29 @@ def held_out(train_share: float) -> Column:
 
 
 def speaker_attribution_model(spark: SparkSession, tables_dir: str, train_share: float = 1.0) -> DataFrame:
-    """Predicted true speaker of every kept word, learned from annotated words.
+    """Predicted true speaker of every word, learned from annotated words.
 
-    Model: the most frequent annotated speaker per (speaker_tag, refined speaker,
-    part), falling back to per speaker_tag. ``train_share`` < 1 trains on that share of
+    Model: the most frequent annotated speaker per (speaker_tag, refined speaker, part,
+    whether the word is confident), falling back to per speaker_tag. ``train_share`` < 1 trains on that share of
     annotated words (chosen by a hash of recording_id and word_idx, so the split is
     the same on every run), leaving the rest for held-out scoring with ``held_out``.
     """
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
-    feats = speaker_features(words)
+    feats = all_word_features(words).withColumn("_refined", F.coalesce("refined", F.lit(0)))
     ann = _annotations(spark, tables_dir)
     if train_share < 1.0:
         ann = ann.filter(~held_out(train_share))
     train = feats.join(ann, ["recording_id", "word_idx"])
-    fine = _majority(train, ["speaker_tag", "refined", "part"], "true_speaker").withColumnRenamed("predicted", "p_fine")
+    cells = ["speaker_tag", "_refined", "part", "confident"]
+    fine = _majority(train, cells, "true_speaker").withColumnRenamed("predicted", "p_fine")
     coarse = _majority(train, ["speaker_tag"], "true_speaker").withColumnRenamed("predicted", "p_coarse")
-    out = feats.join(F.broadcast(fine.drop("support")), ["speaker_tag", "refined", "part"], "left").join(
-        F.broadcast(coarse.drop("support")), ["speaker_tag"], "left"
-    )
+    out = feats.join(fine.drop("support"), cells, "left").join(coarse.drop("support"), ["speaker_tag"], "left")
     return out.select(
         "recording_id",
         "word_idx",
         "speaker_tag",
         F.col("refined").alias("refined_speaker"),
-        F.coalesce("p_fine", "p_coarse", F.col("refined")).cast("int").alias("predicted_speaker"),
+        F.coalesce("p_fine", "p_coarse", "refined", "speaker_tag").cast("int").alias("predicted_speaker"),
     )
 
 

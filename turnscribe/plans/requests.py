@@ -104,10 +104,12 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, output_path: str | N
 
 
 def excess_speaker_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recordings whose distinct speaker tags fall outside the range their last request asked for."""
+    """Recordings whose distinct speaker tags fall outside the range their last request asked for.
+
+    Null tags are none, so a recording with nothing but null tags has the count 0.
+    """
     words = read_table(spark, tables_dir, "recognized_words", ["recording_id", "speaker_tag"])
-    tags = words.filter(F.col("speaker_tag").isNotNull()).distinct()
-    per_rec = tags.groupBy("recording_id").agg(F.array_sort(F.collect_list("speaker_tag")).alias("tags"))
+    per_rec = words.groupBy("recording_id").agg(F.array_sort(F.collect_set("speaker_tag")).alias("tags"))
     last = last_requests(_requests(spark, tables_dir)).select("recording_id", "profile_id")
     profiles = read_table(spark, tables_dir, "recognition_profiles", ["profile_id", "min_speaker_count", "max_speaker_count"])
     x = per_rec.join(last, "recording_id").join(profiles, "profile_id")
@@ -171,8 +173,8 @@ WHERE status <> 'DONE' AND recording_id NOT IN (SELECT recording_id FROM hits)
   AND request_id NOT IN (SELECT request_id FROM recognizer_responses WHERE request_id IS NOT NULL)"""
 
 EXCESS_SPEAKER_TAGS_SQL = f"""WITH {LAST_CTE},
-t AS (SELECT recording_id, list_sort(list(DISTINCT speaker_tag)) AS tags FROM recognized_words
-      WHERE speaker_tag IS NOT NULL GROUP BY recording_id)
+t AS (SELECT recording_id, coalesce(list_sort(list(DISTINCT speaker_tag) FILTER (speaker_tag IS NOT NULL)), []) AS tags
+      FROM recognized_words GROUP BY recording_id)
 SELECT t.recording_id, CAST(len(tags) AS INTEGER) AS n_tags, p.min_speaker_count, p.max_speaker_count, tags
 FROM t JOIN last USING (recording_id) JOIN recognition_profiles p ON p.profile_id = last.profile_id
 WHERE len(tags) < p.min_speaker_count OR len(tags) > p.max_speaker_count"""

@@ -83,7 +83,7 @@ def store_word_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = running_sums(table, "recording_id", "word_idx", "block", ["word_idx"], {"_n": lambda prev, cur: F.lit(1)})
     table = table.select(
         "recording_id",
-        F.col("_n").alias("pos"),
+        (F.col("_n") - 1).alias("pos"),
         F.struct("word", "speaker_tag", "confidence").alias("t"),
     )
     both = stored.join(table, ["recording_id", "pos"], "full_outer")

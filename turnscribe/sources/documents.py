@@ -1,98 +1,78 @@
 """Writers for files with names of our choosing: JSON documents and staged audio.
 
 Spark's own writers pick part-file names, but each recording's documents and mono
-audio need exact names. These writers run on the executors (``foreachPartition``)
-against a filesystem path every executor can reach. Each file is written under a
-temporary name in the target folder and then renamed over the final name, so a
-retried task never leaves a half-written file and a rerun overwrites older output.
+audio need exact names. These writers run on the executors and reach local, shared and
+object storage through ``pyarrow.fs``. Each file is written under a temporary name in the
+target folder and then moved over the final name, so a retried task never leaves a
+half-written file and a rerun overwrites older output.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def _local_path(directory: str) -> str:
-    return directory[len("file:"):] if directory.startswith("file:") else directory
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the path inside it."""
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path.removeprefix("file:")
 
 
-def _write_all(rows, directory: str, name_col: str, data_col: str, binary: bool) -> None:
-    root = _local_path(directory)
-    os.makedirs(root, exist_ok=True)
-    for row in rows:
-        name = row[name_col]
-        target = os.path.join(root, name)
-        parent = os.path.dirname(target)
-        if parent != root:
-            os.makedirs(parent, exist_ok=True)
-        tmp = os.path.join(parent, f".{os.path.basename(name)}.{uuid.uuid4().hex}.tmp")
-        data = row[data_col]
-        with open(tmp, "wb" if binary else "w", encoding=None if binary else "utf-8") as f:
-            f.write(bytes(data) if binary else data)
-        os.replace(tmp, target)
+@contextmanager
+def new_file(files: fs.FileSystem, path: str) -> Iterator:
+    """A stream whose content appears as ``path`` when it is complete."""
+    folder, name = posixpath.split(path)
+    files.create_dir(folder, recursive=True)
+    waiting = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with files.open_output_stream(waiting) as out:
+        yield out
+    files.move(waiting, path)
 
 
-def write_documents(docs: DataFrame, directory: str) -> None:
-    """Write each row's ``json`` to ``directory/file_name``, replacing an older file."""
-    d = directory
-    docs.select("file_name", "json").foreachPartition(lambda rows: _write_all(rows, d, "file_name", "json", False))
+def write_binary_files(named: DataFrame, directory: str, name_col: str = "name", data_col: str = "content") -> None:
+    """Write each row's bytes to ``directory/<name>``, replacing an older file."""
+    def write(rows) -> None:
+        files, root = file_system(directory)
+        for row in rows:
+            with new_file(files, f"{root}/{row[name_col]}") as out:
+                out.write(bytes(row[data_col]))
 
+    named.select(name_col, data_col).foreachPartition(write)
 
-def write_binary_files(files: DataFrame, directory: str, name_col: str = "name", data_col: str = "content") -> None:
-    """Write each row's bytes to ``directory/<name>``, replacing an older file."""
-    d = directory
-    files.select(name_col, data_col).foreachPartition(lambda rows: _write_all(rows, d, name_col, data_col, True))
-
-
-def _write_parts(rows, root: str) -> None:
-    for row in rows:
-        folder = os.path.join(root, row["file_name"])
-        os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, f"{row['part']:020d}")
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(row["frag"])
-        os.replace(tmp, target)
-
-
-def _concat_parts(rows, directory: str, root: str) -> None:
-    out_root = _local_path(directory)
-    os.makedirs(out_root, exist_ok=True)
-    for row in rows:
-        name = row["file_name"]
-        folder = os.path.join(root, name)
-        parts = sorted(p for p in os.listdir(folder) if not p.endswith(".tmp")) if os.path.isdir(folder) else []
-        target = os.path.join(out_root, name)
-        tmp = os.path.join(out_root, f".{name}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as out:
-            out.write("[")
-            for i, part in enumerate(parts):
-                if i:
-                    out.write(",")
-                with open(os.path.join(folder, part), encoding="utf-8") as f:
-                    shutil.copyfileobj(f, out)
-            out.write("]")
-        os.replace(tmp, target)
-
-
-def write_documents_in_parts(names: DataFrame, parts: DataFrame, directory: str) -> None:
+
+def write_documents(parts: DataFrame, directory: str, names: DataFrame | None = None) -> None:
     """Write JSON array documents from ordered parts, never holding a whole document in memory.
 
-    ``names`` has one ``file_name`` per document to write (``[]`` when it has no part);
-    ``parts`` has (file_name, part, frag): the items of one block of a document,
-    without brackets, ``part`` giving their order. One job writes every part to its
-    own file under a folder made for this run; a second job concatenates each
-    document's parts in order into a temporary file and renames it over the final
-    name; then the run's part folder is removed. A long recording's document is
-    thus assembled by streaming its parts, not as one value.
+    ``parts`` has (recording_id, file_name, part, frag): the items of one block of a
+    document, without brackets, ``part`` giving their order. ``names`` may list further
+    (recording_id, file_name) whose document is ``[]`` without parts. The parts of a file
+    meet sorted in one task, which streams them into it. Recordings that share a file name
+    are written one after the other, so the file holds the last one by id as a whole
+    (``operators.documents.shared_file_names`` lists them).
     """
-    root = os.path.join(_local_path(directory), f".parts-{uuid.uuid4().hex}")
-    parts.select("file_name", "part", "frag").foreachPartition(lambda rows: _write_parts(rows, root))
-    d = directory
-    names.select("file_name").distinct().foreachPartition(lambda rows: _concat_parts(rows, d, root))
-    spark = names.sparkSession
-    spark.sparkContext.parallelize([root], 1).foreach(lambda path: shutil.rmtree(path, ignore_errors=True))
+    rows = parts.select("recording_id", "file_name", F.col("part").cast("long").alias("part"), "frag")
+    if names is not None:
+        none = names.select("recording_id", "file_name", F.lit(-1).cast("long").alias("part"), F.lit(None).cast("string").alias("frag"))
+        rows = rows.unionByName(none.distinct())
+
+    def write(rows) -> None:
+        files, root = file_system(directory)
+        for (_, name), document in groupby(rows, key=lambda r: (r["recording_id"], r["file_name"])):
+            with new_file(files, f"{root}/{name}") as out:
+                between = b"["
+                for row in document:
+                    if row["frag"] is not None:
+                        out.write(between + row["frag"].encode())
+                        between = b","
+                out.write(b"[]" if between == b"[" else b"]")
+
+    rows.repartition("file_name").sortWithinPartitions("file_name", "recording_id", "part").foreachPartition(write)

@@ -15,7 +15,8 @@ run from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD
@@ -27,8 +28,8 @@ from turnscribe.session import scratch_path
 from turnscribe.sources.tables import table_path
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``name`` as a file stream, one file per micro-batch.
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``name`` as a file stream; all files that are there form one micro-batch unless a number is given.
 
     The table may be one Parquet file or a folder of them (new files appended over
     time). The one-letter character class turns the table path into a glob that
@@ -37,7 +38,8 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     glob = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(glob)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(glob)
 
 
 def _run(query_builder, run_dir: str) -> None:
@@ -47,17 +49,10 @@ def _run(query_builder, run_dir: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------------------
 
 
-def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None,
                               store_path: str | None = None) -> DataFrame:
     """Keep each recording's newest delivered response current as responses stream in.
 
@@ -72,7 +67,7 @@ def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str
     """
     run_dir = run_dir or scratch_path(spark, "response_ingest")
     log = f"{run_dir}/responses"
-    stream = _stream(spark, tables_dir, "recognizer_responses").dropDuplicates(["response_id"])
+    stream = _stream(spark, tables_dir, "recognizer_responses", files_per_batch).dropDuplicates(["response_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -98,7 +93,7 @@ def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str
 
                 try:
                     store = s.read.parquet(store_path)
-                except Exception:
+                except AnalysisException:  # nothing written yet
                     store = s.createDataFrame([], "recording_id string, version long, written_at timestamp, payload string")
                 append_versions(new_versions(store, changed), store_path)
                 s.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(marker)
@@ -116,11 +111,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException:  # nothing written yet
         return False
 
 
-def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None,
                           threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Running distinct-word and kept-word counts per recording over a word stream.
 
@@ -130,7 +125,7 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | N
     """
     run_dir = run_dir or scratch_path(spark, "word_counts")
     log = f"{run_dir}/counts"
-    words = _stream(spark, tables_dir, "recognized_words").select("recording_id", "word_idx", "confidence")
+    words = _stream(spark, tables_dir, "recognized_words", files_per_batch).select("recording_id", "word_idx", "confidence")
     counts = (
         words.dropDuplicates(["recording_id", "word_idx"])
         .groupBy("recording_id")
@@ -153,15 +148,25 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | N
 # ---------------------------------------------------------------------------
 
 
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses with ``_pos``, their place in file order: by file name, then by row in the file."""
+    rows = spark.read.parquet(table_path(tables_dir, "recognizer_responses")).select(
+        "response_id", "recording_id", "completed_at",
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+    )
+    files = rows.select("_file").distinct().withColumn("_k", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return rows.join(files, "_file").withColumn("_pos", F.shiftleft("_k", 40) + F.col("_row")).drop("_file", "_row", "_k")
+
+
 def watermarked_rows(responses: DataFrame, delay_hours: int = 6) -> DataFrame:
     """Responses in arrival order with ``late``: completed_at below the running watermark.
 
     The watermark at a row is the largest completed_at among earlier rows minus the
-    delay. Arrival order is the position in the input (file order); the running
+    delay. Arrival order is the ``_pos`` that ``arrivals`` gives; the running
     maximum is computed in blocks of positions so the whole stream is never one task.
     Only the first delivery of a response_id is kept.
     """
-    pos = responses.withColumn("_pos", F.monotonically_increasing_id())
+    pos = responses
     first = pos.groupBy("response_id").agg(F.min("_pos").alias("_pos"))
     pos = pos.withColumns({"_g": F.lit(0), "_blk": F.shiftright(F.col("_pos"), 16)})
     marked = prefix_max_before(pos, "_g", "_pos", "_blk", "completed_at", "_max_before")
@@ -173,8 +178,7 @@ def watermarked_rows(responses: DataFrame, delay_hours: int = 6) -> DataFrame:
 
 def hourly_completions_watermarked(spark: SparkSession, tables_dir: str, delay_hours: int = 6) -> DataFrame:
     """Hourly completions of first deliveries, leaving out rows later than the watermark."""
-    cols = ["response_id", "recording_id", "completed_at"]
-    rows = watermarked_rows(spark.read.parquet(table_path(tables_dir, "recognizer_responses")).select(*cols), delay_hours)
+    rows = watermarked_rows(arrivals(spark, tables_dir), delay_hours)
     kept = rows.filter(~F.col("late"))
     return kept.groupBy(F.window("completed_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_responses"), F.count_distinct("recording_id").alias("n_recordings")
@@ -183,12 +187,11 @@ def hourly_completions_watermarked(spark: SparkSession, tables_dir: str, delay_h
 
 def late_rows_dropped(spark: SparkSession, tables_dir: str, delay_hours: int = 6) -> int:
     """How many first deliveries the watermark drops."""
-    cols = ["response_id", "recording_id", "completed_at"]
-    rows = watermarked_rows(spark.read.parquet(table_path(tables_dir, "recognizer_responses")).select(*cols), delay_hours)
+    rows = watermarked_rows(arrivals(spark, tables_dir), delay_hours)
     return rows.filter(F.col("late")).count()
 
 
-def hourly_completions_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+def hourly_completions_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None,
                               delay_hours: int = 6) -> DataFrame:
     """The live form: Spark's event-time watermark on a response stream, hourly windows in append mode.
 
@@ -199,7 +202,7 @@ def hourly_completions_stream(spark: SparkSession, tables_dir: str, run_dir: str
     run_dir = run_dir or scratch_path(spark, "hourly_completions")
     out = f"{run_dir}/windows"
     s = (
-        _stream(spark, tables_dir, "recognizer_responses")
+        _stream(spark, tables_dir, "recognizer_responses", files_per_batch)
         .select("response_id", "recording_id", "completed_at")
         .withWatermark("completed_at", f"{int(delay_hours)} hours")
         .dropDuplicatesWithinWatermark(["response_id"])
@@ -217,7 +220,7 @@ def hourly_completions_stream(spark: SparkSession, tables_dir: str, run_dir: str
 TRANSCRIPT_SCHEMA = "recording_id string, utt_idx long, speaker string, text string, avg_confidence double"
 
 
-def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None,
                           threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Keep refined transcripts current as responses stream in.
 
@@ -233,7 +236,7 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
     run_dir = run_dir or scratch_path(spark, "streaming_transcripts")
     # No stream state: a repeated delivery never beats the newest entry (equal order),
     # and responses arriving out of received_at order are compared, not dropped.
-    stream = _stream(spark, tables_dir, "recognizer_responses")
+    stream = _stream(spark, tables_dir, "recognizer_responses", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -264,7 +267,7 @@ def _newest_so_far(spark: SparkSession, run_dir: str, batch_id: int) -> DataFram
     """(recording_id, order): the largest (received_at, response_id) seen before ``batch_id``."""
     try:
         rows = spark.read.parquet(f"{run_dir}/newest").filter(F.col("batch_id") < batch_id)
-    except Exception:
+    except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], "recording_id string, order struct<received_at: timestamp, response_id: long>")
     return rows.groupBy("recording_id").agg(F.max("order").alias("order"))
 
@@ -274,7 +277,7 @@ def current_transcripts(spark: SparkSession, run_dir: str) -> DataFrame:
     try:
         touched = spark.read.parquet(f"{run_dir}/touched")
         rows = spark.read.parquet(f"{run_dir}/transcripts")
-    except Exception:
+    except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], TRANSCRIPT_SCHEMA)
     last = touched.groupBy("recording_id").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, ["recording_id", "batch_id"], "left_semi").drop("batch_id")
