@@ -11,13 +11,11 @@ from __future__ import annotations
 import os
 import re
 import struct
-import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +24,7 @@ from tokenizers import Tokenizer
 from turnscribe.llm.texts import ROWS_AT_ONCE, read_documents
 from turnscribe.llm.wavelet import WaveletMatrix
 from turnscribe.session import scratch_path, stored
+from turnscribe.sources.documents import file_system, new_file
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -106,11 +105,6 @@ def unpack_shard(data: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatr
     return [int(d) if k else None for d, k in zip(ids, known)], lengths, WaveletMatrix.from_bytes(data[8 + 17 * n:])
 
 
-def storage(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address and the path inside it."""
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def write_token_shards(docs: DataFrame, tokenizer: Tokenizer, output_dir: str, end_id: int = END_ID,
                        shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Writes the token files of ``docs`` and lists them in order: ``part``, ``seq``, ``path``, ``tokens``.
@@ -128,23 +122,20 @@ def write_token_shards(docs: DataFrame, tokenizer: Tokenizer, output_dir: str, e
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = shared.value
         end, part = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId()
-        files, root = storage(target)
+        files, root = file_system(target)
         ids: list[int | None] = []
         held: list[bytes] = []
         size = seq = 0
 
         def close() -> pa.RecordBatch:
             name = f"tokens-{part:06d}-{seq:05d}.wvlt"
-            waiting = f"{root}/.{name}.{uuid.uuid4().hex}"
             tokens = np.frombuffer(b"".join(held), dtype="<u4")
-            with files.open_output_stream(waiting) as out:
+            with new_file(files, f"{root}/{name}") as out:
                 out.write(pack_shard(ids, [len(h) // 4 for h in held], tokens))
-            files.move(waiting, f"{root}/{name}")
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([f"{target}/{name}"]), pa.array([len(tokens)])],
                 names=["part", "seq", "path", "tokens"])
 
-        files.create_dir(root, recursive=True)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 b = whole.slice(start, ROWS_AT_ONCE)
@@ -176,7 +167,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for path, before in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                files, inside = storage(path)
+                files, inside = file_system(path)
                 with files.open_input_stream(inside) as f:
                     doc_ids, lengths, matrix = unpack_shard(f.read())
                 tokens = matrix.tokens().astype("<u4")
