@@ -69,6 +69,17 @@ def test_held_out_accuracy(labelled):
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in scored]) > 0.95
 
 
+def test_learning_without_arrow_collection(spark, labelled):
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    models = []
+    for value in ("true", "false"):
+        spark.conf.set(name, value)
+        models.append(quality_classifier.learn_quality(labelled))
+    spark.conf.set(name, before)
+    assert np.array_equal(models[0].weights, models[1].weights)
+
+
 def test_sample_is_bounded(labelled):
     docs, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "quality")
     sample = quality_trees.labelled_sample(docs.unionAll(docs), labels.unionAll(labels), 100)

@@ -120,8 +120,9 @@ def logistic_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 50) ->
 def learn_quality(sample: DataFrame) -> LinearModel:
     """A model from rows of ``text`` and ``quality`` (0 or 1), which must be a bounded sample."""
     rows = per_document(sample, ["quality"], lambda: lambda text: (indicators(text),), {"found": pa.list_(pa.int64())}).toPandas()
-    order = sorted(range(len(rows)), key=lambda i: (rows["quality"][i], len(rows["found"][i]), rows["found"][i].tobytes()))
-    return fit_model([rows["found"][i] for i in order], rows["quality"].to_numpy(dtype=float)[order])
+    found = [np.asarray(f, dtype=np.int64) for f in rows["found"]]  # lists where the session collects without Arrow
+    order = sorted(range(len(found)), key=lambda i: (rows["quality"][i], len(found[i]), found[i].tobytes()))
+    return fit_model([found[i] for i in order], rows["quality"].to_numpy(dtype=float)[order])
 
 
 def score_quality(docs: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
