@@ -85,7 +85,7 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, columns: int = COLUMNS
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
     # Each row is scaled to its indicators' ratios over the root of their number.
-    values = [ratio[found] / max(len(found), 1) ** 0.5 for found in rows]
+    values = [(ratio[found] / max(len(found), 1) ** 0.5).astype(np.float32) for found in rows]
     sign = np.where(labels > 0, 1.0, -1.0)
     square = np.array([v @ v + 1.0 for v in values])
     # The rarer class counts as much as the other.
@@ -119,10 +119,13 @@ def logistic_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 50) ->
 
 def learn_quality(sample: DataFrame) -> LinearModel:
     """A model from rows of ``text`` and ``quality`` (0 or 1), which must be a bounded sample."""
-    rows = per_document(sample, ["quality"], lambda: lambda text: (indicators(text),), {"found": pa.list_(pa.int64())}).toPandas()
-    found = [np.asarray(f, dtype=np.int64) for f in rows["found"]]  # lists where the session collects without Arrow
-    order = sorted(range(len(found)), key=lambda i: (rows["quality"][i], len(found[i]), found[i].tobytes()))
-    return fit_model([found[i] for i in order], rows["quality"].to_numpy(dtype=float)[order])
+    # As bytes, the driver holds four per indicator whichever way the session collects rows.
+    def make():
+        return lambda text: (indicators(text).astype("<i4").tobytes(),)
+
+    rows = per_document(sample, ["quality"], make, {"found": pa.binary()}).toPandas()
+    rows = rows.sort_values(["quality", "found"], key=lambda c: c.map(bytes) if c.name == "found" else c)
+    return fit_model([np.frombuffer(f, dtype="<i4") for f in rows["found"]], rows["quality"].to_numpy(dtype=float))
 
 
 def score_quality(docs: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
