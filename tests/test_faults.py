@@ -12,6 +12,7 @@ from turnscribe.operators import documents as D
 from turnscribe.operators import store as S
 from turnscribe.operators.words import ordered_words
 from turnscribe.plans import annotations, requests, store
+from turnscribe.sources.tables import read_or_empty
 from turnscribe.streaming import jobs
 
 WORDS = "recording_id string, word_idx long, word string, speaker_tag int, confidence double"
@@ -75,3 +76,30 @@ def test_every_word_gets_a_speaker(spark, data_dir):
     words = spark.read.parquet(f"{folder}/recognized_words.parquet").select("recording_id", "word_idx").distinct()
     predicted = annotations.speaker_attribution_model(spark, folder)
     assert predicted.count() == words.count() and predicted.where("predicted_speaker IS NULL").count() == 0
+
+
+def test_stop_after_the_store_append_adds_no_row_twice(spark, data_dir, scratch, monkeypatch):
+    tables, run_dir, store_path = f"{scratch}/tables", f"{scratch}/run", f"{scratch}/store"
+    responses = spark.read.parquet(f"{data_dir}/sf0.001/recognizer_responses.parquet")
+    responses.write.parquet(f"{tables}/recognizer_responses.parquet")
+    append = S.append_versions
+
+    def append_and_stop(rows, path):
+        append(rows, path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(S, "append_versions", append_and_stop)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.streaming_response_ingest(spark, tables, run_dir=run_dir, store_path=store_path)
+    monkeypatch.setattr(S, "append_versions", append)
+    jobs.streaming_response_ingest(spark, tables, run_dir=run_dir, store_path=store_path)
+    recordings = responses.select("recording_id").distinct().count()
+    assert spark.read.parquet(store_path).count() == recordings
+
+
+def test_only_a_missing_path_reads_as_an_empty_table(spark, scratch):
+    assert read_or_empty(spark, f"{scratch}/none", "a long").count() == 0
+    with open(f"{scratch}/broken.parquet", "w") as f:
+        f.write("made-up text that is no Parquet file")
+    with pytest.raises(Exception):
+        read_or_empty(spark, f"{scratch}/broken.parquet", "a long").count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from turnscribe.operators import audio as A
 from turnscribe.operators.joins import filter_by_keys
+from turnscribe.plans import analytics
 
 
 def _plan(df) -> str:
@@ -19,10 +20,18 @@ def test_downmix_is_one_pass_without_exchange(spark, data_dir):
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
 
 
-def test_profile_sends_only_header_prefixes_to_python(spark, data_dir):
+def test_contents_are_read_once_to_profile(spark, data_dir):
     audio = spark.read.parquet(f"{data_dir}/sf0.001/audio_files.parquet").select("file_id", "path", "content")
-    plan = _plan(A.profile(audio))
-    assert "substring(content" in plan
+    head = F.substring("content", 1, A.HEADER_BYTES)
+    assert _plan(A._header_facts(audio, ["file_id", "path"], head)).count("FileScan") == 1
+    facts = _plan(A.profile(audio, "path"))
+    assert "content" not in facts and "Exchange" not in facts
+
+
+def test_term_filter_reaches_the_scan_and_words_move_once_per_key(spark, data_dir):
+    plan = _plan(analytics.word_frequency(spark, f"{data_dir}/sf0.001"))
+    assert "GreaterThanOrEqual(confidence,0.8)" in plan
+    assert plan.count("FileScan") == 1
 
 
 def test_filter_by_keys_leaves_wide_rows_in_place(spark):

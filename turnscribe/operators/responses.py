@@ -30,7 +30,7 @@ def final_words(results: Column) -> Column:
 
 def final_hypothesis(responses: DataFrame) -> DataFrame:
     """(response_id, recording_id, words, n_words) for every distinct response."""
-    r = distinct_responses(responses).select("response_id", "recording_id", final_words(F.col("results")).alias("words"))
+    r = distinct_responses(responses.select("response_id", "recording_id", final_words(F.col("results")).alias("words")))
     return r.withColumn("n_words", F.coalesce(F.size("words"), F.lit(0)))
 
 
@@ -58,9 +58,12 @@ def as_ordered_words(words: DataFrame, block_bits: int = WORD_BLOCK_BITS) -> Dat
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
-    """Each recording's newest delivered response: latest received_at, ties to the highest response_id."""
+    """Each recording's newest delivered response: latest received_at, ties to the highest response_id.
+
+    Repeated deliveries are identical, so any copy may win and none has to be removed first.
+    """
     order = F.struct("received_at", "response_id")
-    agg = distinct_responses(responses).groupBy("recording_id").agg(
+    agg = responses.groupBy("recording_id").agg(
         F.max_by(F.struct("response_id", "request_id", "completed_at", "received_at", "results"), order).alias("r")
     )
     return agg.select("recording_id", "r.*")
@@ -94,7 +97,8 @@ def late(responses: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
 def runner_up_disagreement(responses: DataFrame) -> DataFrame:
     """Compare the first two alternatives of the last result of every distinct response."""
     last = F.try_element_at(F.col("results"), F.lit(-1))
-    r = distinct_responses(responses).select("response_id", "recording_id", last["alternatives"].alias("alts"))
+    alts = F.slice(last["alternatives"], 1, 2)
+    r = distinct_responses(responses.select("response_id", "recording_id", alts.alias("alts")))
     r = r.filter(F.coalesce(F.size("alts"), F.lit(0)) >= 2)
     w1 = F.coalesce(F.col("alts")[0]["words"], F.array().cast("array<struct<word:string,speaker_tag:int,confidence:double>>"))
     w2 = F.coalesce(F.col("alts")[1]["words"], F.array().cast("array<struct<word:string,speaker_tag:int,confidence:double>>"))

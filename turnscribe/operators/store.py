@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import strip_ws
+from turnscribe.session import stored
+from turnscribe.sources.tables import read_or_empty
 
+STORE_SCHEMA = "recording_id string, version long, written_at timestamp, payload string"
 WORD_TYPE = "struct<word: string, speaker_tag: int, confidence: double>"
 ALTERNATIVE_TYPE = f"struct<transcript: string, confidence: double, words: array<{WORD_TYPE}>>"
 RESULT_TYPE = f"struct<alternatives: array<{ALTERNATIVE_TYPE}>, language_code: string>"
@@ -140,6 +143,21 @@ def corrupt_entries(store: DataFrame) -> DataFrame:
     )
 
 
+def new_versions(store: DataFrame, newest: DataFrame) -> DataFrame:
+    """Store rows for ``newest`` responses: version = the recording's highest stored version + 1.
+
+    ``payload`` is ``{"results": ...}`` with null results kept as null.
+    """
+    top = store.groupBy("recording_id").agg(F.max("version").alias("top"))
+    return newest.join(top, "recording_id", "left").select(
+        "recording_id",
+        (F.coalesce(F.col("top"), F.lit(0)) + 1).cast("long").alias("version"),
+        "response_id",
+        F.to_json(F.struct("results"), {"ignoreNullFields": "false"}).alias("payload"),
+        F.current_timestamp().alias("written_at"),
+    )
+
+
 def append_versions(new_rows: DataFrame, store_path: str) -> None:
     """Append new (recording_id, version, written_at, payload) rows to a Parquet store.
 
@@ -147,3 +165,16 @@ def append_versions(new_rows: DataFrame, store_path: str) -> None:
     append of the same rows leaves the current state unchanged.
     """
     new_rows.select("recording_id", "version", "written_at", "payload").write.mode("append").parquet(store_path)
+
+
+def store_newest(store: DataFrame, newest: DataFrame, store_path: str) -> DataFrame:
+    """Append ``newest`` responses to the store at ``store_path`` and return the rows written.
+
+    A version follows the highest one in ``store`` and in ``store_path``, which may differ.
+    The rows are kept apart first, so the append cannot change them.
+    """
+    keys = ["recording_id", "version"]
+    known = store.select(*keys).unionByName(read_or_empty(store.sparkSession, store_path, STORE_SCHEMA).select(*keys))
+    rows = stored(new_versions(known, newest))
+    append_versions(rows, store_path)
+    return rows

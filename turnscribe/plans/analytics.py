@@ -19,7 +19,7 @@ from turnscribe.operators.documents import word_documents as word_docs
 from turnscribe.operators.scan import running_sums
 from turnscribe.operators.words import distinct_words, ordered_words
 from turnscribe.operators.documents import write_speaker_documents, write_word_documents
-from turnscribe.session import materialize
+from turnscribe.session import materialize, stored
 from turnscribe.sources.tables import read_table
 from turnscribe.plans.transcripts import TRANSCRIPT_CTES, WORDS_CTE, WS
 
@@ -41,8 +41,11 @@ def _utterances(spark, tables_dir, threshold=CONFIDENCE_THRESHOLD):
 
 
 def _terms(spark, tables_dir):
-    """Confident words as normalized terms; empty terms dropped."""
-    w = _words(spark, tables_dir).filter(F.col("confidence") >= F.lit(CONFIDENCE_THRESHOLD))
+    """Confident words as normalized terms; empty terms dropped.
+
+    Copies of a word are identical, so the filter comes before their removal and reaches the scan.
+    """
+    w = distinct_words(_raw_words(spark, tables_dir).filter(F.col("confidence") >= F.lit(CONFIDENCE_THRESHOLD)))
     return w.select("recording_id", "speaker_tag", term("word").alias("term")).filter(F.col("term") != "")
 
 
@@ -130,11 +133,10 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, support: float = 0.00
     """Heavy-hitter terms: every term counted at least ``support * N`` times, N all counted terms.
 
     Counts are exact (a distributed, partially aggregated group-by), which is within
-    any approximation bound; N comes from a scalar subquery.
+    any approximation bound; N is the sum of the stored counts.
     """
-    terms = _terms(spark, tables_dir)
-    total = terms.select(F.count(F.lit(1))).scalar()
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_est"))
+    counts = stored(_terms(spark, tables_dir).groupBy("term").agg(F.count(F.lit(1)).alias("n_est")))
+    total = counts.select(F.sum("n_est")).scalar()
     return counts.filter(F.col("n_est") >= F.lit(support) * total)
 
 

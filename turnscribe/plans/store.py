@@ -147,28 +147,11 @@ def cache_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def new_versions(store: DataFrame, newest: DataFrame, written_at=None) -> DataFrame:
-    """Store rows for ``newest`` responses: version = the recording's highest stored version + 1.
-
-    ``payload`` is ``{"results": ...}`` with null results kept as null.
-    """
-    top = store.groupBy("recording_id").agg(F.max("version").alias("top"))
-    ts = written_at if written_at is not None else F.current_timestamp()
-    return newest.join(top, "recording_id", "left").select(
-        "recording_id",
-        (F.coalesce(F.col("top"), F.lit(0)) + 1).cast("long").alias("version"),
-        "response_id",
-        F.to_json(F.struct("results"), {"ignoreNullFields": "false"}).alias("payload"),
-        ts.alias("written_at"),
-    )
-
-
 def response_upsert(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Each recording's newest delivered response as the next store version; appended when a path is given."""
     newest = R.newest_responses(_responses(spark, tables_dir))
-    out = new_versions(_store(spark, tables_dir), newest)
-    if store_path:
-        S.append_versions(out, store_path)
+    store = _store(spark, tables_dir)
+    out = S.store_newest(store, newest, store_path) if store_path else S.new_versions(store, newest)
     return out.select("recording_id", "version", "response_id", "payload")
 
 

@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume: UTC session time, adaptive execution with partition
-# coalescing and skew-join splitting, small Arrow batches since audio rows carry
-# whole files, and stream state in RocksDB (off-heap, spills to local disk) because
+# coalescing and skew-join splitting, Arrow batches limited by rows and bytes since audio
+# rows carry whole files, and stream state in RocksDB (off-heap, spills to local disk) because
 # deduplication state grows with the number of distinct words seen.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "67108864",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -6,6 +6,7 @@ those columns alone (``ReadSchema`` in the plan) and filters reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Table name -> columns in stored order.
@@ -41,6 +42,7 @@ TABLES = {
     "response_cache": ["recording_id", "version", "written_at", "payload"],
     "recognized_words": ["recording_id", "word_idx", "word", "speaker_tag", "confidence"],
     "word_annotations": ["recording_id", "word_idx", "true_speaker", "annotator", "annotated_at"],
+    "word_timings": ["recording_id", "word_idx", "start_ms", "end_ms"],
     "conversations": ["conv_id", "turn", "role", "text"],
 }
 
@@ -54,3 +56,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     df = spark.read.parquet(table_path(tables_dir, name))
     cols = list(columns) if columns is not None else TABLES.get(name, df.columns)
     return df.select(*cols)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, without rows while nothing has been written there.
+
+    Only a missing path counts as empty; any other read error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -15,17 +15,17 @@ run from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD
 from turnscribe.operators import responses as R
+from turnscribe.operators import store as S
 from turnscribe.operators import transcript as T
 from turnscribe.operators.scan import prefix_max_before
 from turnscribe.plans.corpus import response_words
 from turnscribe.session import scratch_path
-from turnscribe.sources.tables import table_path
+from turnscribe.sources.tables import read_or_empty, table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str
     becomes a recording's newest only when it beats that entry, and only then is it
     appended to the store at ``store_path`` as the recording's next version, so the
     store's current version is always the newest response. A replayed batch
-    overwrites its own folders and skips a store append it already made.
+    overwrites its own folders and appends no store row a second time.
     """
     run_dir = run_dir or scratch_path(spark, "response_ingest")
     log = f"{run_dir}/responses"
@@ -86,17 +86,8 @@ def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str
             changed.select("recording_id", order.alias("order"), "response_id", "received_at", n_results.alias("n_results")).write.mode(
                 "overwrite"
             ).parquet(f"{run_dir}/newest/batch_id={batch_id}")
-            marker = f"{run_dir}/stored/batch_id={batch_id}"
-            if store_path and not _exists(s, marker):
-                from turnscribe.operators.store import append_versions
-                from turnscribe.plans.store import new_versions
-
-                try:
-                    store = s.read.parquet(store_path)
-                except AnalysisException:  # nothing written yet
-                    store = s.createDataFrame([], "recording_id string, version long, written_at timestamp, payload string")
-                append_versions(new_versions(store, changed), store_path)
-                s.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(marker)
+            if store_path:
+                _append_batch(changed, batch_id, run_dir, store_path)
         finally:
             changed.unpersist()
 
@@ -107,12 +98,21 @@ def streaming_response_ingest(spark: SparkSession, tables_dir: str, run_dir: str
     return newest.select("recording_id", "n.response_id", "n.received_at", "n.n_results")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:  # nothing written yet
-        return False
+def _append_batch(changed: DataFrame, batch_id: int, run_dir: str, store_path: str) -> None:
+    """Append a batch's responses to the store once, however often the batch is replayed.
+
+    The rows, with their versions and time, are kept in the run folder before the append. A
+    replay takes them from there and appends only those that the store does not hold yet.
+    """
+    spark = changed.sparkSession
+    rows, ready = f"{run_dir}/versions/batch_id={batch_id}", f"{run_dir}/versions_ready/batch_id={batch_id}"
+    if read_or_empty(spark, ready, "done long").isEmpty():
+        store = read_or_empty(spark, store_path, S.STORE_SCHEMA)
+        S.new_versions(store, changed).drop("response_id").write.mode("overwrite").parquet(rows)
+        spark.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(ready)
+    held = read_or_empty(spark, store_path, S.STORE_SCHEMA).select("recording_id", "version", "written_at")
+    waiting = spark.read.schema(S.STORE_SCHEMA).parquet(rows)
+    S.append_versions(waiting.join(held, ["recording_id", "version", "written_at"], "left_anti"), store_path)
 
 
 def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int | None = None,
@@ -265,19 +265,15 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
 
 def _newest_so_far(spark: SparkSession, run_dir: str, batch_id: int) -> DataFrame:
     """(recording_id, order): the largest (received_at, response_id) seen before ``batch_id``."""
-    try:
-        rows = spark.read.parquet(f"{run_dir}/newest").filter(F.col("batch_id") < batch_id)
-    except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], "recording_id string, order struct<received_at: timestamp, response_id: long>")
+    order = "struct<received_at: timestamp, response_id: long>"
+    rows = read_or_empty(spark, f"{run_dir}/newest", f"recording_id string, order {order}, batch_id long")
+    rows = rows.filter(F.col("batch_id") < batch_id)
     return rows.groupBy("recording_id").agg(F.max("order").alias("order"))
 
 
 def current_transcripts(spark: SparkSession, run_dir: str) -> DataFrame:
     """The transcript table of a ``streaming_transcripts`` run: each recording's rows from its last touch."""
-    try:
-        touched = spark.read.parquet(f"{run_dir}/touched")
-        rows = spark.read.parquet(f"{run_dir}/transcripts")
-    except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], TRANSCRIPT_SCHEMA)
+    touched = read_or_empty(spark, f"{run_dir}/touched", "recording_id string, batch_id long")
+    rows = read_or_empty(spark, f"{run_dir}/transcripts", f"{TRANSCRIPT_SCHEMA}, batch_id long")
     last = touched.groupBy("recording_id").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, ["recording_id", "batch_id"], "left_semi").drop("batch_id")
