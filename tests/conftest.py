@@ -44,6 +44,7 @@ TABLES = [
     "response_cache",
     "recognized_words",
     "word_annotations",
+    "word_timings",
     "conversations",
 ]
 

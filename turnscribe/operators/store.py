@@ -9,10 +9,17 @@ identical, so any copy stands for all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from turnscribe.functions.text import strip_ws
+from turnscribe.operators.responses import final_words
+from turnscribe.operators.scan import running_sums
 from turnscribe.session import stored
 from turnscribe.sources.tables import read_or_empty
 
@@ -143,6 +150,49 @@ def corrupt_entries(store: DataFrame) -> DataFrame:
     )
 
 
+def edit_distance(old: Sequence[str], new: Sequence[str]) -> int:
+    """Fewest single-word insertions, deletions and replacements that turn ``old`` into ``new``."""
+    ids: dict[str, int] = {}
+    a, b = (np.array([ids.setdefault(w, len(ids)) for w in words], dtype=np.int64) for words in (old, new))
+    n = min(len(a), len(b))
+    start = next(iter(np.flatnonzero(a[:n] != b[:n])), n)
+    a, b = a[start:], b[start:]
+    n = min(len(a), len(b))
+    end = next(iter(np.flatnonzero(a[::-1][:n] != b[::-1][:n])), n)
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    steps = np.arange(len(b) + 1)
+    row = steps
+    for i, word in enumerate(a, 1):
+        best = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (b != word))))
+        row = np.minimum.accumulate(best - steps) + steps  # insertions
+    return int(row[-1])
+
+
+@F.pandas_udf(LongType())
+def _edits(old: pd.Series, new: pd.Series) -> pd.Series:
+    return pd.Series([edit_distance(a, b) for a, b in zip(old, new)], dtype="int64")
+
+
+def version_changes(store: DataFrame) -> DataFrame:
+    """Each usable version with a usable one before it: words of both and the edits between them.
+
+    Usable versions are numbered in blocks, without their words, and neighbours are joined by
+    number, so a recording with very many versions is spread over many tasks.
+    """
+    words = F.transform(final_words(parsed_results(F.col("payload"))), lambda w: F.coalesce(w["word"], F.lit("")))
+    usable = distinct_entries(store.filter(entry_state(F.col("payload")) == "hit"))
+    usable = stored(usable.select("recording_id", "version", F.coalesce(words, F.array().cast("array<string>")).alias("words")))
+    keys = usable.select("recording_id", "version", F.shiftright("version", 15).alias("_b"))
+    keys = running_sums(keys, "recording_id", "version", "_b", ["version"], {"_n": lambda p, c: F.lit(1)}).drop("_b")
+    pairs = keys.join(keys.select("recording_id", (F.col("_n") + 1).alias("_n"), F.col("version").alias("old_version")), ["recording_id", "_n"])
+    old = usable.select("recording_id", F.col("version").alias("old_version"), F.col("words").alias("old_words"))
+    both = pairs.join(usable, ["recording_id", "version"]).join(old, ["recording_id", "old_version"])
+    n_old, n_new = (F.size(c).cast("long") for c in ("old_words", "words"))
+    out = both.select("recording_id", "version", "old_version", n_old.alias("n_old"), n_new.alias("n_new"),
+                      _edits("old_words", "words").alias("n_edits"))
+    return out.withColumn("change_rate", F.when(F.col("n_old") > 0, F.col("n_edits") / F.col("n_old")))
+
+
 def new_versions(store: DataFrame, newest: DataFrame) -> DataFrame:
     """Store rows for ``newest`` responses: version = the recording's highest stored version + 1.
 

@@ -99,6 +99,23 @@ def top_words_per_speaker(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return ranked.select("speaker_tag", F.col("rank").cast("int").alias("rank"), "term", "n_occurrences")
 
 
+def recording_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each recording apart: occurrences times ln(recordings / recordings using the term).
+
+    Weights that agree to nine digits are ties, ordered by term. A term that every recording
+    uses weighs nothing and never appears.
+    """
+    counts = stored(_terms(spark, tables_dir).groupBy("recording_id", "term").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    n_recordings = counts.select(F.count_distinct("recording_id")).scalar()
+    using = counts.groupBy("term").agg(F.count(F.lit(1)).alias("n_using")).withColumn("n", n_recordings)
+    rare = using.filter(F.col("n_using") < F.col("n"))
+    weight = F.col("n_occurrences") * F.ln(F.col("n") / F.col("n_using"))
+    weighed = counts.join(rare, "term").withColumn("weight", weight)
+    best = Window.partitionBy("recording_id").orderBy(F.round(F.ln("weight"), 9).desc(), F.col("term").asc())
+    ranked = weighed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("recording_id", "rank", "term", "n_occurrences", "weight")
+
+
 def vocabulary_per_recording(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confident tokens, distinct terms and their ratio per recording."""
     agg = _terms(spark, tables_dir).groupBy("recording_id").agg(
@@ -612,3 +629,12 @@ WORD_INDEX_GAPS_SQL = f"""WITH {WORDS_CTE}
 SELECT recording_id, count(*) AS n_words, max(word_idx) AS max_word_idx, max(word_idx) + 1 - count(*) AS n_missing,
        (max(word_idx) + 1 - count(*)) / (max(word_idx) + 1) AS missing_share
 FROM words GROUP BY recording_id"""
+
+
+RECORDING_KEYWORDS_SQL = f"""WITH {WORDS_CTE}, {TERMS_CTE},
+counts AS (SELECT recording_id, term, count(*) AS n_occurrences FROM kept_terms GROUP BY ALL),
+weighed AS (SELECT *, n_occurrences * ln((SELECT count(DISTINCT recording_id) FROM counts) / count(*) OVER (PARTITION BY term)) AS weight
+            FROM counts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY round(ln(weight), 9) DESC, term) AS rank
+           FROM weighed WHERE weight > 0)
+SELECT recording_id, CAST(rank AS INTEGER) AS rank, term, n_occurrences, weight FROM ranked WHERE rank <= 10"""

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscribe.functions.names import base_name
+from turnscribe.functions.text import CONFIDENCE_THRESHOLD
 from turnscribe.operators import store as S
-from turnscribe.operators.responses import seconds_between
+from turnscribe.operators.audio import profile, valid
+from turnscribe.operators.responses import distinct_responses, final_words, seconds_between
 from turnscribe.operators.scan import running_sums
 from turnscribe.sources.tables import read_table
-from turnscribe.plans.store import HITS_CTE
+from turnscribe.plans.store import FINAL_WORDS, HITS_CTE
 
 
 def _requests(spark, tables_dir):
@@ -137,6 +139,76 @@ def unrecognized_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recognition_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audio sent to the recognizer per UTC month of submission, and how much had been recognized before.
+
+    A request repeats when another one for its recording was done by the time it was submitted.
+    A recording's audio is its newest valid file; requests without one add no seconds.
+    """
+    files = profile(read_table(spark, tables_dir, "audio_files", ["file_id", "path", "modified_at", "content"]), "path", "modified_at")
+    audio = valid(files).groupBy(base_name("path").alias("recording_id")).agg(
+        F.max_by(F.col("frames") / F.col("sample_rate"), F.struct("modified_at", "file_id")).alias("seconds")
+    )
+    requests = _requests(spark, tables_dir).select("request_id", "recording_id", "submitted_at", "completed_at", "status")
+    done = requests.filter((F.col("status") == "DONE") & F.col("completed_at").isNotNull())
+    first = done.groupBy("recording_id").agg(F.min(F.struct("completed_at", "request_id")).alias("first"))
+    # The first one done cannot repeat itself, so it is compared with the second.
+    second = done.join(first, "recording_id").filter(F.col("request_id") != F.col("first.request_id"))
+    second = second.groupBy("recording_id").agg(F.min("completed_at").alias("second_at"))
+    x = requests.join(first, "recording_id", "left").join(second, "recording_id", "left").join(audio, "recording_id", "left")
+    other = F.when(F.col("request_id") == F.col("first.request_id"), F.col("second_at")).otherwise(F.col("first.completed_at"))
+    repeat = other <= F.col("submitted_at")
+    return x.groupBy(F.trunc(utc_day(F.col("submitted_at")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(repeat).alias("n_repeats"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("audio_seconds"),
+        F.coalesce(F.sum(F.when(repeat, F.col("seconds"))), F.lit(0.0)).alias("repeat_seconds"),
+        F.count_if(F.col("seconds").isNull()).alias("n_without_audio"),
+    )
+
+
+def recognition_profile_quality(spark: SparkSession, tables_dir: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Recognizer settings compared by their responses: empty ones, word confidence and speaker counts out of range.
+
+    Each response is reduced to a few numbers where it is read; only those are shuffled.
+    """
+    responses = read_table(spark, tables_dir, "recognizer_responses", ["response_id", "request_id", "results"])
+    responses = responses.filter(F.col("request_id").isNotNull()).withColumn("words", final_words(F.col("results")))
+    confidence = F.transform("words", lambda w: F.coalesce(w["confidence"], F.lit(0.0)))
+    tags = F.array_distinct(F.filter(F.transform("words", lambda w: w["speaker_tag"]), lambda t: t.isNotNull()))
+    facts = distinct_responses(responses.select(
+        "response_id", "request_id",
+        F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n"),
+        F.size(F.filter(confidence, lambda c: c >= F.lit(threshold))).alias("n_kept"),
+        F.aggregate(confidence, F.lit(0.0), lambda total, c: total + c).alias("total"),
+        F.size(tags).alias("n_tags"),
+    ))
+    requests = read_table(spark, tables_dir, "recognition_requests", ["request_id", "profile_id"])
+    ranges = read_table(spark, tables_dir, "recognition_profiles", ["profile_id", "min_speaker_count", "max_speaker_count"])
+    x = facts.join(requests, "request_id").join(ranges, "profile_id", "left")
+    outside = (F.col("n") > 0) & ~F.col("n_tags").between(F.col("min_speaker_count"), F.col("max_speaker_count"))
+    n_words = F.sum("n")
+    return x.groupBy("profile_id").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.count_if(F.col("n") == 0).alias("n_empty"),
+        n_words.alias("n_words"),
+        F.when(n_words > 0, F.sum(F.when(F.col("n") > 0, F.col("n_kept"))) / n_words).alias("kept_share"),
+        F.when(n_words > 0, F.sum("total") / n_words).alias("mean_confidence"),
+        F.when(F.count("min_speaker_count") > 0, F.count_if(outside)).alias("n_outside_range"),
+    )
+
+
+def staged_audio_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations of staged audio that no recognition request needs any more, with their number of requests.
+
+    A location is listed when every request for it is done, failed or cancelled. The job only
+    lists; deleting is left to the owner of the staging area.
+    """
+    ended = F.col("status").isin("DONE", "FAILED", "CANCELLED")
+    per_uri = _requests(spark, tables_dir).groupBy("uri").agg(F.count(F.lit(1)).alias("n_requests"), F.bool_and(ended).alias("ended"))
+    return per_uri.filter("ended").select("uri", "n_requests")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -186,3 +258,19 @@ SELECT day, count(*) AS n_files, CAST(sum(length) AS BIGINT) AS total_bytes FROM
 WHERE recording_id NOT IN (SELECT recording_id FROM hits)
   AND recording_id NOT IN (SELECT recording_id FROM recognition_requests)
 GROUP BY day"""
+
+
+STAGED_AUDIO_CLEANUP_SQL = """
+SELECT uri, count(*) AS n_requests FROM recognition_requests
+GROUP BY uri HAVING bool_and(upper(status) IN ('DONE', 'FAILED', 'CANCELLED'))"""
+
+RECOGNITION_PROFILE_QUALITY_SQL = f"""WITH
+r AS (SELECT response_id, any_value(request_id) AS request_id, any_value(results) AS results FROM recognizer_responses GROUP BY response_id),
+h AS (SELECT profile_id, response_id, {FINAL_WORDS} AS words FROM r JOIN recognition_requests USING (request_id)),
+w AS (SELECT response_id, coalesce(w.confidence, 0.0) AS c, w.speaker_tag AS tag FROM (SELECT response_id, unnest(words) AS w FROM h)),
+f AS (SELECT response_id, count(*) AS n, count(*) FILTER (c >= 0.8) AS kept, sum(c) AS total, count(DISTINCT tag) AS tags FROM w GROUP BY ALL)
+SELECT profile_id, count(*) AS n_responses, count(*) FILTER (n IS NULL) AS n_empty, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_words,
+       sum(kept) / sum(n) AS kept_share, sum(total) / sum(n) AS mean_confidence,
+       CASE WHEN count(min_speaker_count) > 0
+            THEN count(*) FILTER (tags < min_speaker_count OR tags > max_speaker_count) END AS n_outside_range
+FROM h LEFT JOIN f USING (response_id) LEFT JOIN recognition_profiles USING (profile_id) GROUP BY profile_id"""

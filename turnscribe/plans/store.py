@@ -186,6 +186,21 @@ def alternative_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.runner_up_disagreement(_responses(spark, tables_dir, ["response_id", "recording_id", "results"]))
 
 
+def outdated_cache_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files changed after the response stored under their name was written; reusing it would give the wrong transcript."""
+    files = read_table(spark, tables_dir, "audio_files", ["file_id", "path", "modified_at"])
+    hits = S.store_hits(_store(spark, tables_dir)).select("recording_id", "version", "written_at")
+    found = files.withColumn("recording_id", base_name("path")).join(hits, "recording_id")
+    return found.filter(F.col("modified_at") > F.col("written_at")).select(
+        "file_id", "recording_id", "modified_at", "version", "written_at"
+    )
+
+
+def retranscription_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words changed between each usable stored version of a recording and the usable one before it."""
+    return S.version_changes(_store(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -303,3 +318,9 @@ RESPONSE_SCAN_SQL = f"""WITH {CURRENT_CTE},
 readable AS (SELECT recording_id, version, json_transform(payload, '{FULL_RESULTS_SHAPE}').results AS results
              FROM current WHERE {READABLE})
 SELECT recording_id, version, results, CAST(len(results) AS INTEGER) AS n_results FROM readable"""
+
+
+OUTDATED_CACHE_HITS_SQL = f"""WITH {HITS_CTE}
+SELECT file_id, recording_id, modified_at, version, written_at
+FROM (SELECT file_id, modified_at, regexp_replace(path, '(?s)^.*/', '') AS recording_id FROM audio_files)
+JOIN current USING (recording_id) JOIN hits USING (recording_id) WHERE modified_at > written_at"""

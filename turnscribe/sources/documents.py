@@ -49,12 +49,13 @@ def write_binary_files(named: DataFrame, directory: str, name_col: str = "name",
     named.select(name_col, data_col).foreachPartition(write)
 
 
-def write_documents(parts: DataFrame, directory: str, names: DataFrame | None = None) -> None:
-    """Write JSON array documents from ordered parts, never holding a whole document in memory.
+def write_documents(parts: DataFrame, directory: str, names: DataFrame | None = None, opening: str = "[",
+                    between: str = ",", closing: str = "]") -> None:
+    """Write documents, JSON arrays by default, from ordered parts, never holding a whole one in memory.
 
     ``parts`` has (recording_id, file_name, part, frag): the items of one block of a
     document, without brackets, ``part`` giving their order. ``names`` may list further
-    (recording_id, file_name) whose document is ``[]`` without parts. The parts of a file
+    (recording_id, file_name) whose document is empty (``[]``) without parts. The parts of a file
     meet sorted in one task, which streams them into it. Recordings that share a file name
     are written one after the other, so the file holds the last one by id as a whole
     (``operators.documents.shared_file_names`` lists them).
@@ -68,11 +69,10 @@ def write_documents(parts: DataFrame, directory: str, names: DataFrame | None =
         files, root = file_system(directory)
         for (_, name), document in groupby(rows, key=lambda r: (r["recording_id"], r["file_name"])):
             with new_file(files, f"{root}/{name}") as out:
-                between = b"["
-                for row in document:
-                    if row["frag"] is not None:
-                        out.write(between + row["frag"].encode())
-                        between = b","
-                out.write(b"[]" if between == b"[" else b"]")
+                out.write(opening.encode())
+                fragments = (row["frag"] for row in document if row["frag"] is not None)
+                for i, fragment in enumerate(fragments):
+                    out.write(((between if i else "") + fragment).encode())
+                out.write(closing.encode())
 
     rows.repartition("file_name").sortWithinPartitions("file_name", "recording_id", "part").foreachPartition(write)
