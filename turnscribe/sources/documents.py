@@ -30,9 +30,9 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 @contextmanager
 def new_file(files: fs.FileSystem, path: str) -> Iterator:
     """A stream whose content appears as ``path`` when it is complete."""
-    folder, name = posixpath.split(path)
+    folder = posixpath.dirname(path)
     files.create_dir(folder, recursive=True)
-    waiting = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    waiting = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with files.open_output_stream(waiting) as out:
         yield out
     files.move(waiting, path)
