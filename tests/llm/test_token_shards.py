@@ -6,7 +6,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from turnscribe.llm.token_shards import TOKENIZER_FILE, WordwiseEncoder, read_token_shards, unpack_shard, write_token_shards
@@ -34,11 +37,24 @@ def test_matrix(tokens):
         m.find(1 << 20)
 
 
-@pytest.mark.parametrize("text", ["", " ", "a  b", "a b\n c", " lead", "trail ", "x\u00a0 y", "it's  we'll", "<|endoftext|> a <|endoftext|>", "é  日本 🙂\t z"])
-def test_wordwise_encoding(tokenizer, text):
+TEXTS = ["", " ", "a  b", "a b\n c", " lead", "trail ", "x\u00a0 y", "it's  we'll", "<|endoftext|> a <|endoftext|>", "é  日本 🙂\t z",
+         "One.\nTwo,\n\nthree!?\n", "it's 5.0% of x_y (we'll) a'street 'quoted' \n\tend.", "\n", "a \nb", "ª. ½. ß, Ж. 日. ...", "a\r\nb.\n"]
+
+
+@pytest.mark.parametrize("texts", [*([t] for t in TEXTS), TEXTS, TEXTS[::-1]])
+def test_wordwise_encoding(tokenizer, texts):
     encode = WordwiseEncoder(tokenizer, remember=2)
+    wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     for _ in range(2):
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        ids, lengths = encode(pa.array(texts))
+        assert ids.tolist() == sum(wanted, []) and lengths.tolist() == list(map(len, wanted))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.sampled_from("aé'sZ7 ²\n\t.,!\u00a0日ʼ"), max_size=30), min_size=1, max_size=5))
+def test_wordwise_encoding_of_any_text(tokenizer, texts):
+    ids, _ = WordwiseEncoder(tokenizer)(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
 
 
 def test_files(odd_documents, no_documents, tokenizer, scratch):

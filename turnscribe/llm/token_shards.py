@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from turnscribe.llm.texts import ROWS_AT_ONCE, read_documents
+from turnscribe.llm.texts import read_documents
 from turnscribe.llm.wavelet import WaveletMatrix
 from turnscribe.session import scratch_path, stored
 from turnscribe.sources.documents import file_system, new_file
@@ -35,17 +36,26 @@ SHARD_TOKENS = 1 << 22
 # Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
-SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
+# Bytes of text encoded at a time; a longer text is encoded as a whole.
+BYTES_AT_ONCE = 1 << 23
+
+SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+SPACE_AFTER_SPACE = f"[{SPACES}] "
 WORD_STARTS = re.compile(r"(?<=\S)(?= )")
 
+# Places where pre-tokens always end, whatever surrounds them: behind a Latin letter or digit that
+# punctuation or a line break follows, and behind a single line break.
+CUTS = re.compile(r"(?<=[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])(?=[!-/:-@\[-`{-~\n])|(?<=\S\n)(?=\S)")
+
 
 class WordwiseEncoder:
     """Token ids of whole texts from a byte-level ``Tokenizer``, remembering words met before.
 
     Pre-tokens never hold white space behind another character, so a text can be encoded
-    piece by piece when each piece starts at a space that follows such a character. Pieces
-    not met before are encoded together; where they hold no further space, each one's ids
-    start at a token that begins with a space. Sent to a task, it arrives without memory.
+    piece by piece when each piece starts at a space that follows such a character. Arrow
+    finds the distinct pieces of many texts; those not met before are cut further (see
+    ``CUTS``) and what is still new is encoded together. Sent to a task, the encoder
+    arrives without memory.
     """
 
     def __init__(self, tokenizer: Tokenizer, remember: int = REMEMBERED_WORDS):
@@ -62,38 +72,56 @@ class WordwiseEncoder:
         self.known.update(zip(pieces, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
 
     def learn_words(self, words: list[str]) -> None:
-        """Remembers the ids of pieces with a space at their start and nowhere else."""
+        """Remembers the ids of pieces with a space at their start, a visible character behind it and no other space."""
         ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
         edges = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
         data = ids.tobytes()
         self.known.update(zip(words, [data[a:b] for a, b in zip(edges, edges[1:])], strict=True))
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+    def pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; a piece has a space at most at its start, or is cut by ``WORD_STARTS``."""
+        known = self.known
+        if new := {p: (p,) if p[1:].isalpha() else CUTS.split(p) for p in pieces if p not in known}:
+            parts = {part for cut in new.values() for part in cut if part not in known}
+            words = [p for p in parts if p[0:1] == " " and p[1:] and not p[1].isspace() and " " not in p[1:]]
+            if words:
+                self.learn_words(words)
+            if rest := list(parts.difference(words)):
+                self.learn(rest)
+            known.update((p, b"".join([known[part] for part in cut])) for p, cut in new.items() if len(cut) > 1)
+        return [known[p] for p in pieces]
+
+    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many belong to each text."""
         if len(self.known) > self.remember:
             self.known.clear()
-        known = self.known.get
-        if any(c + " " in text for c in SPACES):
-            pieces = WORD_STARTS.split(text)
-            if new := {p for p in pieces if known(p) is None}:
-                self.learn(list(new))
-            return b"".join(map(known, pieces))
-        first, *words = text.split(" ")
-        if known(first) is None:
-            self.learn([first])
-        pieces = [" " + word for word in words]
-        got = list(map(known, pieces))
-        if None in got:
-            self.learn_words(list(dict.fromkeys(p for p, ids in zip(pieces, got) if ids is None)))
-            got = map(known, pieces)
-        return known(first) + b"".join(got)
-
-
-def pack_shard(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarray) -> bytes:
+        irregular = pc.match_substring_regex(texts, SPACE_AFTER_SPACE)
+        split = pc.split_pattern(pc.if_else(irregular, "", texts), " ")
+        words, edges = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        ids = self.pieces([" " + word for word in words.dictionary.to_numpy(zero_copy_only=False)])
+        # A text's first piece has no space before it; an irregular text counts as one such piece.
+        firsts = self.pieces(pc.list_element(split, 0).to_pylist())
+        for row in np.flatnonzero(irregular):
+            firsts[row] = b"".join(self.pieces(WORD_STARTS.split(texts[row].as_py())))
+        order = words.indices.to_numpy().copy()
+        order[edges[:-1]] = np.arange(len(ids), len(ids) + len(firsts))
+        placed = pa.array([*ids, *firsts], pa.large_binary()).take(pa.array(order))
+        ends = np.frombuffer(placed.buffers()[1], "<i8", len(placed) + 1)[edges] // 4
+        return np.frombuffer(placed.buffers()[2], "<u4", ends[-1]), np.diff(ends)
+
+
+def text_groups(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in groups with about ``size`` bytes in the second column."""
+    group = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def pack_shard(doc_ids: list[int | None], lengths: np.ndarray, tokens: np.ndarray) -> bytes:
     """A shard file: number of documents, their ids (with a flag for none), lengths, tokens."""
     known = np.array([d is not None for d in doc_ids], dtype=np.uint8)
     ids = np.array([d or 0 for d in doc_ids], dtype="<i8")
-    return b"".join([struct.pack("<Q", len(doc_ids)), known.tobytes(), ids.tobytes(), np.array(lengths, dtype="<i8").tobytes(),
+    return b"".join([struct.pack("<Q", len(doc_ids)), known.tobytes(), ids.tobytes(), lengths.astype("<i8").tobytes(),
                      WaveletMatrix.build(tokens).to_bytes()])
 
 
@@ -121,32 +149,36 @@ def write_token_shards(docs: DataFrame, tokenizer: Tokenizer, output_dir: str, e
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = shared.value
-        end, part = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         files, root = file_system(target)
-        ids: list[int | None] = []
-        held: list[bytes] = []
+        # Document ids, their numbers of tokens and the tokens of the open shard.
+        held: list[tuple[list[int | None], np.ndarray, np.ndarray]] = []
         size = seq = 0
 
         def close() -> pa.RecordBatch:
             name = f"tokens-{part:06d}-{seq:05d}.wvlt"
-            tokens = np.frombuffer(b"".join(held), dtype="<u4")
+            ids, lengths, tokens = zip(*held)
             with new_file(files, f"{root}/{name}") as out:
-                out.write(pack_shard(ids, [len(h) // 4 for h in held], tokens))
+                out.write(pack_shard([i for some in ids for i in some], np.concatenate(lengths), np.concatenate(tokens)))
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([f"{target}/{name}"]), pa.array([len(tokens)])],
+                [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([f"{target}/{name}"]), pa.array([size], pa.int64())],
                 names=["part", "seq", "path", "tokens"])
 
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                b = whole.slice(start, ROWS_AT_ONCE)
-                for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
-                    ids.append(doc_id)
-                    held.append(encode(text.as_py() or "") + end)
-                    size += len(held[-1]) // 4
-                    if size >= shard_tokens:
-                        yield close()
-                        ids, held, size, seq = [], [], 0, seq + 1
-        if ids:
+        for b in (group for whole in batches for group in text_groups(whole)):
+            doc_ids = b.column(0).to_pylist()
+            tokens, lengths = encode(b.column(1).fill_null(""))
+            tokens, lengths = np.insert(tokens, np.cumsum(lengths), end_id), lengths + 1
+            ends, first, start = np.cumsum(lengths), 0, 0
+            while first < len(ends):
+                last = min(int(np.searchsorted(ends, start + shard_tokens - size)) + 1, len(ends))
+                stop = int(ends[last - 1])
+                held.append((doc_ids[first:last], lengths[first:last], tokens[start:stop]))
+                size += stop - start
+                first, start = last, stop
+                if size >= shard_tokens:
+                    yield close()
+                    held, size, seq = [], 0, seq + 1
+        if held:
             yield close()
 
     order = [F.col("doc_id"), F.xxhash64("text")]
