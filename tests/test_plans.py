@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from turnscribe.operators import audio as A
 from turnscribe.operators.joins import filter_by_keys
-from turnscribe.plans import analytics
+from turnscribe.plans import analytics, transcripts
 
 
 def _plan(df) -> str:
@@ -34,6 +34,17 @@ def test_term_filter_reaches_the_scan_and_words_move_once_per_key(spark, data_di
     assert plan.count("FileScan") == 1
 
 
+def test_word_table_is_not_stored_to_number_runs(spark, data_dir):
+    plan = _plan(transcripts.speaker_runs(spark, f"{data_dir}/sf0.001"))
+    assert "Scan ExistingRDD" not in plan and "confidence" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 2  # equal shuffles, of which the second is reused when run
+
+
+def test_word_counts_come_from_stored_segments(spark, data_dir):
+    for job in (analytics.speaker_documents, analytics.recording_status):
+        assert "FileScan" not in _plan(job(spark, f"{data_dir}/sf0.001"))
+
+
 def test_filter_by_keys_leaves_wide_rows_in_place(spark):
     wide = spark.range(1000).withColumn("content", F.expr("repeat('x', 100)")).withColumnRenamed("id", "file_id")
     keys = spark.range(0, 1000, 7).withColumnRenamed("id", "file_id")

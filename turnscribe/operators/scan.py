@@ -25,8 +25,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnscribe.session import materialize
-
 # flag(prev, cur) -> integer Column. ``prev`` and ``cur`` are structs of the carried
 # columns of the previous and current row; ``prev`` is null at a group's first row.
 Flag = Callable[[Column, Column], Column]
@@ -39,25 +37,26 @@ def running_sums(
     block: str,
     carry: Sequence[str],
     flags: Mapping[str, Flag],
-    reuse: bool = False,
 ) -> DataFrame:
     """Add, per row, the running sum of each flag over its group in ``order``.
 
     ``order`` must be unique within a group and ``block`` must be non-decreasing in
-    ``order`` (a bucket of it). For each ``name`` in ``flags`` the result has ``name``,
+    ``order`` (a bucket of it); rows without a group or block are left out. For each ``name`` in ``flags`` the result has ``name``,
     the sum of the flag over the group's rows up to and including this row, and
     ``name + "_flag"``, the flag of this row.
 
     The rows with their block-local sums feed two branches (the per-block table and
-    the final join). With ``reuse`` they are materialized once in the checkpoint
-    folder, keeping their partitioning, so a large input is not scanned and shuffled
-    a second time for the per-block table.
+    the final join). Spark shuffles them once for both when the result needs no further
+    columns; otherwise the per-block table comes from a second read of ``group``,
+    ``order`` and the carried columns alone.
     """
     cur = F.struct(*[F.col(c).alias(c) for c in carry])
     local = Window.partitionBy(group, block).orderBy(order)
     local_upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    x = df.withColumn("_rs_cur", cur).withColumn("_rs_lprev", F.lag("_rs_cur").over(local))
+    # Said here, the join's own condition holds in both branches, so their shuffles are equal.
+    x = df.where(F.col(group).isNotNull() & F.col(block).isNotNull())
+    x = x.withColumn("_rs_cur", cur).withColumn("_rs_lprev", F.lag("_rs_cur").over(local))
     for name, fn in flags.items():
         x = x.withColumn(
             f"_rs_lf_{name}",
@@ -66,8 +65,6 @@ def running_sums(
             .cast("long"),
         )
     x = x.select("*", *[F.sum(f"_rs_lf_{n}").over(local_upto).alias(f"_rs_lc_{n}") for n in flags])
-    if reuse:
-        x = materialize(x)
 
     blocks = x.groupBy(group, block).agg(
         F.min_by("_rs_cur", order).alias("_rs_first"),

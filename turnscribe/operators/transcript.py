@@ -43,9 +43,7 @@ def number_runs(words: DataFrame) -> DataFrame:
 
     ``words`` comes from ``operators.words.ordered_words``.
     """
-    out = running_sums(
-        words, "recording_id", "word_idx", "block", ["speaker_tag"], {"run_id": _tag_changes}, reuse=True
-    )
+    out = running_sums(words, "recording_id", "word_idx", "block", ["speaker_tag"], {"run_id": _tag_changes})
     return out.withColumn("run_start", F.col("run_id_flag") == 1).drop("run_id_flag")
 
 
@@ -258,7 +256,12 @@ def utterances(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, contin
     The parts table (one row per utterance) is materialized before sequencing, whose
     two branches would otherwise each rebuild it from the segments.
     """
-    parts = materialize(attribute_speakers(split_questions(runs_of(words, threshold))))
+    return utterances_of(materialize(run_segments(words, threshold)), continuations)
+
+
+def utterances_of(segments: DataFrame, continuations=CONTINUATIONS) -> DataFrame:
+    """``utterances`` from materialized ``run_segments``."""
+    parts = materialize(attribute_speakers(split_questions(run_utterances(number_segments(segments)))))
     return sequence_utterances(parts, continuations)
 
 
@@ -270,6 +273,13 @@ def refined_transcript(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD
     return utterances(words, threshold, continuations).select(*TRANSCRIPT_COLUMNS)
 
 
+def transcript_and_sizes(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The refined transcript, and (recording_id, n_words) of all recordings, from one pass over the words."""
+    segments = materialize(run_segments(words, threshold))
+    sizes = segments.groupBy("recording_id").agg(F.sum("n_all").alias("n_words"))
+    return utterances_of(segments).select(*TRANSCRIPT_COLUMNS), sizes
+
+
 def raw_transcript(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Utterances labelled with the recognizer's own speakers, before refinement."""
     return utterances(words, threshold).select(

@@ -63,17 +63,16 @@ def word_documents(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def speaker_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One speaker-level JSON document per recording ('[]' without utterances); written when a folder is given."""
-    words = _ordered(spark, tables_dir)
-    transcript = T.refined_transcript(words)
+    transcript, sizes = T.transcript_and_sizes(_ordered(spark, tables_dir))
     if output_dir:
-        write_speaker_documents(words.select("recording_id").distinct(), transcript, output_dir)
-    return speaker_docs(words.select("recording_id"), transcript)
+        write_speaker_documents(sizes, transcript, output_dir)
+    return speaker_docs(sizes, transcript)
 
 
 def recording_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether both outputs of every recording are non-empty."""
-    words = _ordered(spark, tables_dir)
-    return status_of(words, T.refined_transcript(words))
+    transcript, sizes = T.transcript_and_sizes(_ordered(spark, tables_dir))
+    return status_of(sizes, transcript)
 
 
 # ---------------------------------------------------------------------------
