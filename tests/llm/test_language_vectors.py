@@ -32,3 +32,33 @@ def test_odd_rows(odd_documents, no_documents):
     assert kept.where("text IS NULL").count() == 0
     assert in_learned_language(no_documents).count() == 0
     assert {r.lang_pred for r in predict_languages(odd_documents, learn_languages(no_documents), []).collect()} == {"und"}
+
+
+# Sentences made up for the test.
+LEARNED = {
+    "ru": [
+        "Сегодня утром мы пошли на рынок, чтобы купить свежие овощи и хлеб, а потом вернулись домой и приготовили обед для всей семьи.",
+        "Учитель рассказал детям о большой реке, которая течет через весь город и впадает в море далеко на севере страны.",
+        "Поезд отправляется через десять минут, поэтому нам нужно поторопиться, если мы хотим успеть на него и приехать до вечера.",
+    ],
+    "zh": [
+        "今天早上我们去市场买了新鲜的蔬菜和面包，然后回家为全家人做了午饭，大家都很高兴。",
+        "老师给孩子们讲了一条大河的故事，这条河流过整个城市，在很远的北方流入大海。",
+        "火车十分钟后就要开了，所以如果我们想在晚上之前到达，就必须快一点走。",
+    ],
+}
+NEW = {
+    "ru": "Вечером дети играли во дворе, а родители сидели на скамейке и говорили о работе, о погоде и о том, куда поехать летом.",
+    "zh": "晚上孩子们在院子里玩，父母坐在长椅上谈工作、谈天气，也谈夏天全家人要去哪里，大家都说想去看大海。",
+    "el": "Το βράδυ τα παιδιά έπαιζαν στην αυλή και οι γονείς κάθονταν στο παγκάκι και μιλούσαν για τη δουλειά και τον καιρό.",
+    "ar": "في المساء كان الأطفال يلعبون في الفناء وكان الآباء يجلسون على المقعد ويتحدثون عن العمل وعن الطقس وعن السفر في الصيف.",
+    "he": "בערב הילדים שיחקו בחצר וההורים ישבו על הספסל ודיברו על העבודה, על מזג האוויר ועל המקום שאליו ייסעו בקיץ.",
+    "ko": "저녁에 아이들은 마당에서 놀고 부모님은 벤치에 앉아 일과 날씨와 여름에 온 가족이 어디로 갈지에 대해 이야기했습니다.",
+}
+
+
+def test_scripts_are_told_apart(spark):
+    for lang, texts in LEARNED.items():
+        rows = [(text, lang) for text in texts] + [(3 * text, None) for text in NEW.values()]
+        kept = in_learned_language(spark.createDataFrame(rows, "text string, lang string")).collect()
+        assert {r.text for r in kept} == {*texts, 3 * NEW[lang]}

@@ -1,13 +1,17 @@
 """Language identification with hyperdimensional profiles.
 
 Every letter has a random vector of +1 and -1. A letter trigram is bound into one vector by
-multiplying its letters' vectors, each rotated by its place; a text is the sum of its
-trigram vectors. A language's prototype is the sum over all its training documents, and a
-text belongs to the language whose prototype has the largest cosine with it.
+multiplying its letters' vectors, each rotated by its place, and the vector of its script, so
+that texts in different scripts have nothing in common. Ideographs and syllables say as much
+as a trigram of letters and each count as one. A text is the sum of its vectors. A language's
+prototype is the sum over all its training documents, and a text belongs to the language
+whose prototype has the largest cosine with it.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,73 +28,115 @@ DOCUMENT_WEIGHT = 1 << 20
 SEED = 5
 UNDETERMINED = "und"
 
-# Letter classes: 0 is everything that is no letter, 1 to 26 are a to z, other letters
-# share the remaining classes by code point.
+# Letter classes of a script: 0 is everything that is no letter. In Latin 1 to 26 are a to z and
+# other letters share the remaining classes; other scripts use all classes, by code point.
 CLASSES = 32
 OTHER = CLASSES - 27
 
+# A code is the number of a script (Latin is 0) and a place on its page: a trigram's three
+# classes, or the low bits of a sign that counts by itself. WHOLE marks such signs.
+PAGE = CLASSES**3
+WHOLE = 1 << 30
+WHOLE_SIGNS = re.compile("IDEOGRAPH|SYLLAB|HIRAGANA|KATAKANA")
+
+# Pages of counts that a task holds before it passes them on.
+HELD_PAGES = 256
+
 # Cosine below which a text is in none of the learned languages, and the characters that a
 # text must have to be rejected for it: a few words have too few trigrams to tell.
 LEAST_LIKENESS = 0.2
 LEAST_CHARS = 100
 
 
-def letter_classes() -> np.ndarray:
-    """The class of every code point, upper and lower case alike."""
-    table = np.zeros(0x110000, dtype=np.uint8)
+def letter_codes() -> tuple[np.ndarray, int]:
+    """Script and class of every code point, upper and lower case alike, and the number of scripts."""
+    table, scripts = np.zeros(0x110000, dtype=np.int32), {"LATIN": 0}
     for point in range(0x110000):
         if (c := chr(point)).isalpha():
             low = ord(c.lower()[0])
-            table[point] = low - 96 if 97 <= low <= 122 else 27 + low % OTHER
-    return table
+            name = unicodedata.name(chr(low), "OTHER")
+            script = scripts.setdefault(re.split("[ -]", name)[0], len(scripts))
+            if WHOLE_SIGNS.search(name):
+                place = WHOLE + low % PAGE
+            elif script:
+                place = 1 + low % (CLASSES - 1)
+            else:
+                place = low - 96 if 97 <= low <= 122 else 27 + low % OTHER
+            table[point] = script * PAGE + place
+    return table, len(scripts)
+
+
+def pages(codes: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Every script among ``codes`` and which of them are its own."""
+    script = codes // PAGE
+    return [(s, script == s) for s in np.unique(script).tolist()]
 
 
 class LetterSpace:
-    """Trigram codes of texts and their hypervectors, the same in every process."""
+    """Codes of texts and their hypervectors, the same in every process."""
 
     def __init__(self, dimensions: int = DIMENSIONS, seed: int = SEED):
         self.dimensions, self.seed = dimensions, seed
-        self.classes = letter_classes()
+        self.letters, self.scripts = letter_codes()
         self._vectors = None
 
     def __getstate__(self):
         return {**self.__dict__, "_vectors": None}
 
     @property
-    def vectors(self) -> np.ndarray:
-        """One row per trigram code, made once in each process."""
+    def vectors(self) -> tuple[np.ndarray, np.ndarray]:
+        """One row per place on a page and one per script, made once in each process."""
         if self._vectors is None:
-            letters = np.random.default_rng(self.seed).choice(np.array([-1, 1], dtype=np.int8), (CLASSES, self.dimensions))
+            pick, signs = np.random.default_rng(self.seed), np.array([-1, 1], dtype=np.int8)
+            letters, scripts = (pick.choice(signs, (n, self.dimensions)) for n in (CLASSES, self.scripts))
             first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-            self._vectors = (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, self.dimensions)
+            self._vectors = (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, self.dimensions), scripts
         return self._vectors
 
-    def trigrams(self, text: str) -> np.ndarray:
-        """Counts of all trigram codes; runs of other characters count as one gap."""
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The codes in a text and how often each occurs; runs of other characters count as one gap.
+
+        A trigram over two scripts belongs to the one with the higher number.
+        """
         points = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        c = self.classes[points].astype(np.int64)
+        c = self.letters[points].astype(np.int64)
+        highest = c.max()
+        whole = c[:0]
+        if highest >= WHOLE:
+            whole = c[c >= WHOLE] - WHOLE
+            c[c >= WHOLE] = 0
         c = c[np.append(True, (c[1:] != 0) | (c[:-1] != 0))]
-        return np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=CLASSES**3)
+        place = c % PAGE
+        codes = (place[:-2] * CLASSES + place[1:-1]) * CLASSES + place[2:]
+        if highest < PAGE:
+            counts = np.bincount(codes, minlength=PAGE)
+            codes = np.flatnonzero(counts)
+            return codes, counts[codes]
+        codes += np.maximum(np.maximum(c[:-2], c[1:-1]), c[2:]) // PAGE * PAGE
+        return np.unique(np.append(codes, whole), return_counts=True)
 
-    def bundle(self, counts: np.ndarray) -> np.ndarray:
-        """The sum of the trigram vectors, each as often as counted."""
-        codes = np.flatnonzero(counts)
-        return counts[codes].astype(np.float32) @ self.vectors[codes].astype(np.float32)
+    def bundle(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The sum of the codes' vectors, each as often as counted."""
+        places, scripts = self.vectors
+        out = np.zeros(self.dimensions, dtype=np.float32)
+        for script, own in pages(codes):
+            out += scripts[script] * (counts[own].astype(np.float32) @ places[codes[own] % PAGE].astype(np.float32))
+        return out
 
 
 class LanguageModel:
     """Prototypes of the learned languages; called with a text it gives language and cosine."""
 
-    def __init__(self, space: LetterSpace, counts: dict[str, np.ndarray]):
+    def __init__(self, space: LetterSpace, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.space, self.languages = space, sorted(counts)
-        rows = [space.bundle(counts[name]) for name in self.languages]
+        rows = [space.bundle(*counts[name]) for name in self.languages]
         self.prototypes = np.stack([r / max(np.linalg.norm(r), 1e-9) for r in rows]) if rows else None
 
     def __call__(self, text: str) -> tuple[str, float]:
-        counts = self.space.trigrams(text)
-        if self.prototypes is None or not counts.any():
+        codes, counts = self.space.count(text)
+        if self.prototypes is None or not len(codes):
             return UNDETERMINED, 0.0
-        vector = self.space.bundle(counts)
+        vector = self.space.bundle(codes, counts)
         cosines = self.prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
         best = int(cosines.argmax())
         return self.languages[best], float(np.clip(cosines[best], 0, 1))
@@ -99,31 +145,40 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> LanguageModel:
     """A model from all rows of ``text`` and ``lang`` that have a ``lang``.
 
-    Every document has the same weight, however long it is. Tasks add up trigram counts per
-    language; the driver gets one count per language and trigram code, however many
+    Every document has the same weight, however long it is. Tasks add up counts per
+    language; the driver gets one count per language and code, however many
     documents there are.
     """
     space = LetterSpace(dimensions, seed)
     shared = labelled.sparkSession.sparkContext.broadcast(space)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        totals: dict[tuple[str, int], np.ndarray] = {}
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for (lang, script), counts in totals.items():
+                places = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(places), pa.string()), pa.array(script * PAGE + places), pa.array(counts[places])],
+                    names=["lang", "code", "n"])
+            totals.clear()
+
         for b in batches:
             for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
-                counts = shared.value.trigrams(text.as_py() or "")
+                codes, counts = shared.value.count(text.as_py() or "")
                 counts = counts * DOCUMENT_WEIGHT // max(counts.sum(), 1)
-                totals[lang] = totals[lang] + counts if lang in totals else counts
-        for lang, counts in totals.items():
-            codes = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts[codes])],
-                                             names=["lang", "code", "n"])
+                for script, own in pages(codes):
+                    if (lang, script) not in totals:
+                        totals[lang, script] = np.zeros(PAGE, dtype=np.int64)
+                    totals[lang, script][codes[own] % PAGE] += counts[own]
+                if len(totals) > HELD_PAGES:
+                    yield from summed()
+        yield from summed()
 
     counted = labelled.select("lang", "text").where("lang IS NOT NULL").mapInArrow(run, "lang string, code bigint, n bigint")
     found = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    counts = {}
-    for lang, rows in found.groupby("lang"):
-        counts[lang] = np.zeros(CLASSES**3, dtype=np.int64)
-        counts[lang][rows["code"]] = rows["n"]
+    found = found.sort_values("code")
+    counts = {lang: (rows["code"].to_numpy(), rows["n"].to_numpy()) for lang, rows in found.groupby("lang")}
     return LanguageModel(space, counts)
 
 
