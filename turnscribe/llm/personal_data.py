@@ -36,7 +36,15 @@ IDENTITY = re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_])([A-Za-z][A-Za-z_-]{1,30}) ?[=:] ?[\"']?([A-Za-z0-9+/_-]{8,})")
 
 # Names under which credentials are written, and words that announce contact or identity data.
-SECRET_NAMES = {"password", "passwd", "pwd", "token", "secret", "apikey", "api_key", "api-key", "access_key", "auth", "key"}
+SECRET_NAMES = {"password", "passwd", "pwd", "token", "secret", "apikey", "api_key", "api-key", "access_key", "auth", "authorization", "key"}
+
+# What stands between such a name and its value, and the whole value: to its closing quote, or
+# without quotes to the next white space, less the punctuation of the sentence around it.
+ASSIGNED = r"[\"']? ?[=:] ?(?:(?:bearer|basic|token|digest) +)?"
+NAMED_SECRET = re.compile(
+    rf"(?<![A-Za-z0-9])(?:{'|'.join(sorted(SECRET_NAMES))}){ASSIGNED}"
+    r"""(?:"(?P<double>[^"\n]{8,})"|'(?P<single>[^'\n]{8,})'|(?P<bare>[^\s"']\S{6,}[^\s.,;"'])|["'](?P<open>[^\s"']{8,}))""", re.I)
+SECRET_NAME = re.compile(rf"([a-z_-]+){ASSIGNED}[\"']?$")
 CUES = {
     "local_phone": ("phone", "tel", "call", "mobile", "fax", "cell", "contact"),
     "identity": ("ssn", "social", "identity", "passport", "insurance"),
@@ -104,17 +112,22 @@ def base_spans(text: str) -> list[Span]:
 
 
 def proposed_spans(text: str, taken: list[Span]) -> list[Span]:
-    """Spans of the wider patterns that touch no span in ``taken`` and not each other."""
+    """Spans of the wider patterns that touch no span in ``taken`` and not each other.
+
+    A credential may reach over spans in ``taken``, so that what is around them is found too.
+    """
     wide = [("identity", m.span()) for m in IDENTITY.finditer(text)] + [("local_phone", m.span()) for m in LOCAL_PHONE.finditer(text)]
     if "=" in text or ":" in text:
         wide += [("secret", m.span(2)) for m in SECRET.finditer(text)]
+        wide += [("secret", m.span(m.lastgroup)) for m in NAMED_SECRET.finditer(text)]
     if not wide:
         return []
     fixed, k, end, out = taken, 0, 0, []
-    for kind, (a, b) in sorted(wide, key=lambda w: (w[1], w[0])):
+    for kind, (a, b) in sorted(wide, key=lambda w: (w[1][0], -w[1][1], w[0])):
         while k < len(fixed) and fixed[k].end <= a:
             k += 1
-        if a >= end and (k == len(fixed) or fixed[k].start >= b):
+        free = k == len(fixed) or fixed[k].start >= b
+        if a >= end and (free or kind == "secret" and not (fixed[k].start <= a and b <= fixed[k].end)):
             out.append(Span(kind, a, b))
             end = b
     return out
@@ -126,8 +139,9 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     digits = digits_of(body)
     share = len(digits) / len(body)
     if span.kind == "secret":
-        form = YES if 0.15 < share < 0.95 and len(body) >= 12 else NO
-        name = re.search(r"([a-z_-]+) ?[=:] ?[\"']?$", before)
+        mixed = digits and re.search("[a-z]", body) and re.search("[A-Z]", body)
+        form = YES if (0.15 < share < 0.95 or mixed) and len(body) >= 12 else NO
+        name = SECRET_NAME.search(before)
         listed = YES if name and name[1] in SECRET_NAMES else NO
     else:
         form = YES if len(set(digits)) > 3 or span.kind == "email" else NO
