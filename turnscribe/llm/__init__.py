@@ -10,6 +10,7 @@
 - ``bin_minhash``: packed one-permutation MinHash fingerprints.
 - ``language_vectors``: language identification with hyperdimensional profiles.
 - ``quality_classifier``: naive Bayes support vector machine for text quality.
+- ``block_names``: exact duplicates by naming blocks and pairs of names.
 
 Every module has a general operator on DataFrames and a job
 ``job(spark, tables_dir, **params) -> DataFrame`` that runs it on the stored tables.
