@@ -12,6 +12,7 @@
 - ``quality_classifier``: naive Bayes support vector machine for text quality.
 - ``block_names``: exact duplicates by naming blocks and pairs of names.
 - ``conversation_repair``: the cheapest edits that give conversations a valid order of turns.
+- ``phrase_trees``: collocations from suffix trees built in independent groups of prefixes.
 
 Every module has a general operator on DataFrames and a job
 ``job(spark, tables_dir, **params) -> DataFrame`` that runs it on the stored tables.
