@@ -3,9 +3,9 @@
 Every word of the corpus starts a suffix, cut after a few words or where its piece ends. Suffixes
 are dealt by their first words into groups that fit a memory budget, and each group builds its
 part of the suffix tree by itself: sorted suffixes are its leaves, and the total of the leaves
-below a node is how often the node's phrase occurs. A first pass over the texts counts hashed
-prefixes; these counts give the groups, and show where a suffix can be cut early because
-nothing longer is frequent.
+below a node is how often the node's phrase occurs. Two first passes over the texts count hashed
+prefixes, short ones and then longer ones made of frequent ones; these counts give the groups, and
+show where a suffix can be cut early because nothing longer is frequent.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ COUNTERS = 1 << 24
 PARTS = 256
 
 # Suffixes that a group of prefixes may hold.
-GROUP_SUFFIXES = 1 << 25
+GROUP_SUFFIXES = 1 << 22
 
 # Text bytes parsed at a time, and distinct suffixes that a task adds up before it sends them on.
 PARSED_BYTES = 1 << 20
@@ -81,23 +82,48 @@ class Words:
 
 
 class Prefixes(NamedTuple):
-    """What the first pass knows: which counters are frequent, and the groups of their suffixes.
+    """What the first passes know of what suffixes begin with.
 
-    ``group`` and ``split`` belong to ranges of counters: the first group, and among how many
-    groups the next word divides a range that exceeds the budget.
+    ``frequent`` marks the counters of words and pairs that may be frequent, ``longer`` those of longer
+    prefixes. ``group`` and ``split`` belong to ranges of the first: the first group, and among
+    how many groups the third word divides a range that exceeds the budget.
     """
 
     frequent: np.ndarray
+    longer: np.ndarray
     group: np.ndarray
     split: np.ndarray
 
 
-def word_counters(words: np.ndarray, lang: str, counters: int) -> np.ndarray:
-    return (mixed(words + np.uint64(zlib.crc32(lang.encode()))) & np.uint64(counters - 1)).astype(np.int64)
+def counters_of(prefixes: np.ndarray, lang: str, counters: int) -> np.ndarray:
+    return (mixed(prefixes + np.uint64(zlib.crc32(lang.encode()))) & np.uint64(counters - 1)).astype(np.int64)
 
 
-def pair_counters(first: np.ndarray, second: np.ndarray, lang: str, counters: int) -> np.ndarray:
-    return word_counters(first * np.uint64(3) + second, lang, counters)
+def extended(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of prefixes with one more word each."""
+    return prefixes * np.uint64(3) + words
+
+
+def chains(hashes: np.ndarray, linked: np.ndarray, lang: str, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and more words: where prefixes of frequent words and pairs begin, and their counters."""
+    counters = counters_of(hashes, lang, len(frequent))
+    alive = frequent[counters]
+    at = np.flatnonzero(alive)
+    yield at, counters[at]
+    at = np.flatnonzero(linked & alive)
+    at = at[alive[at + 1]]
+    prefixes = extended(hashes[at], hashes[at + 1])
+    counters = counters_of(prefixes, lang, len(frequent))
+    both = frequent[counters]
+    at, prefixes = at[both], prefixes[both]
+    yield at, counters[both]
+    follows = np.zeros(len(hashes), dtype=bool)
+    follows[at] = True
+    for k in range(2, longest):
+        on = follows[at + k - 1]
+        at = at[on]
+        prefixes = extended(prefixes[on], hashes[at + k])
+        yield at, counters_of(prefixes, lang, len(frequent))
 
 
 def parsed_texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
@@ -115,24 +141,30 @@ def parsed_texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
                 begin = end
 
 
-def count_prefixes(texts: DataFrame, least: int, counters: int, budget: int) -> Prefixes:
-    """Counts the words and word pairs that suffixes begin with, by hashed counter.
+def count_prefixes(texts: DataFrame, least: int, counters: int, longest: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which counters of prefixes reach ``least``, and the totals of ranges of counters.
 
-    Tasks send their counters in parts, each of which is added up in one place. The driver
-    receives one bit for each counter and one total for each range of counters.
+    Counts words and pairs; given which of these are ``frequent``, counts the longer prefixes that
+    consist of them. Tasks send their counters in parts, each of which is added up in one
+    place. The driver receives one bit for each counter and one total for each range.
     """
     size = counters // PARTS
-    ranges = max(1, size // 256)
+    width = max(1, size // 256)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = Words(), np.zeros(counters, dtype=np.uint32)
+        words, seen, known = Words(), np.zeros(counters, dtype=np.uint32), shared.value
         for b in batches:
             for lang, text in parsed_texts(b):
                 solid, linked = words.solid(text)
                 hashes = words.hashes(solid)[2]
-                np.add.at(seen, word_counters(hashes, lang, counters), 1)
-                at = np.flatnonzero(linked)
-                np.add.at(seen, pair_counters(hashes[at], hashes[at + 1], lang, counters), 1)
+                if known is None:
+                    np.add.at(seen, counters_of(hashes, lang, counters), 1)
+                    at = np.flatnonzero(linked)
+                    np.add.at(seen, counters_of(extended(hashes[at], hashes[at + 1]), lang, counters), 1)
+                else:
+                    for _, found in islice(chains(hashes, linked, lang, known, longest), 2, None):
+                        np.add.at(seen, found, 1)
         for part in range(PARTS):
             own = seen[part * size:(part + 1) * size]
             at = np.flatnonzero(own).astype(np.uint32)
@@ -143,7 +175,7 @@ def count_prefixes(texts: DataFrame, least: int, counters: int, budget: int) ->
         part, total = None, None
 
         def summed() -> pa.RecordBatch:
-            sums = total.reshape(-1, ranges).sum(axis=1)
+            sums = total.reshape(-1, width).sum(axis=1)
             return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "frequent": [np.packbits(total >= least).tobytes()], "sums": [sums.tobytes()]})
 
         for b in batches:
@@ -157,11 +189,11 @@ def count_prefixes(texts: DataFrame, least: int, counters: int, budget: int) ->
             yield summed()
 
     sent = texts.mapInArrow(count, "part int, at binary, seen binary").repartition("part").sortWithinPartitions("part")
-    frequent, sums = np.zeros((PARTS, size), dtype=bool), np.zeros((PARTS, size // ranges), dtype=np.int64)
+    reached, sums = np.zeros((PARTS, size), dtype=bool), np.zeros((PARTS, size // width), dtype=np.int64)
     for row in sent.mapInArrow(add, "part int, frequent binary, sums binary").collect():
-        frequent[row.part] = np.unpackbits(np.frombuffer(row.frequent, dtype=np.uint8), count=size)
+        reached[row.part] = np.unpackbits(np.frombuffer(row.frequent, dtype=np.uint8), count=size)
         sums[row.part] = np.frombuffer(row.sums, dtype=np.int64)
-    return Prefixes(frequent.ravel(), *grouped(sums.ravel(), budget))
+    return reached.ravel(), sums.ravel()
 
 
 def grouped(sums: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,15 +211,14 @@ def grouped(sums: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
 def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> DataFrame:
     """``group``, ``lang``, ``suffix`` and ``seen`` such that each word occurrence counts in one suffix.
 
-    A suffix ends before the first word or pair that is surely rare, so it may be empty. Its
-    words stand between GAP bytes, which sort before all others. Equal suffixes of a task
+    A suffix ends before it is surely rare, so it may be empty. Its words stand between GAP bytes, which sort before all others. Equal suffixes of a task
     are added up before they are sent.
     """
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        frequent, group, split = shared.value
+        frequent, longer, group, split = shared.value
         counters, width = len(frequent), len(frequent) // len(group)
         held: dict[str, Counter] = {}
 
@@ -197,7 +228,7 @@ def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> Dat
             hashes = words.hashes(np.frombuffer(b"".join(s + b"\0" for s in suffixes if s), dtype=np.uint8))[2]
             hashes = np.append(hashes, np.zeros(3, dtype=np.uint64))
             at = np.cumsum(lengths) - lengths
-            first = np.where(lengths > 1, pair_counters(hashes[at], hashes[at + 1], lang, counters), word_counters(hashes[at], lang, counters)) // width
+            first = counters_of(np.where(lengths > 1, extended(hashes[at], hashes[at + 1]), hashes[at]), lang, counters) // width
             third = np.where(lengths > 2, hashes[at + 2], np.uint64(0))
             return np.where(lengths > 0, group[first] + (third % split[first].astype(np.uint64)).astype(np.int32), 0).astype(np.int32)
 
@@ -215,15 +246,9 @@ def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> Dat
             for lang, text in parsed_texts(b):
                 solid, linked = words.solid(text)
                 starts, ends, hashes = words.hashes(solid)
-                if not len(starts):
-                    continue
-                alive = frequent[word_counters(hashes, lang, counters)]
-                follows = linked & alive
-                follows[:-1] &= alive[1:] & frequent[pair_counters(hashes[:-1], hashes[1:], lang, counters)]
-                length, run = alive.astype(np.int64), follows
-                for k in range(1, longest):
-                    length[:len(run)] += run
-                    run = run[:-1] & follows[k:]
+                length = np.zeros(len(starts), dtype=np.int64)
+                for k, (at, found) in enumerate(chains(hashes, linked, lang, frequent, longest)):
+                    length[at[(longer if k > 1 else frequent)[found] & (length[at] == k)]] = k + 1
                 counted = held.setdefault(lang, Counter())
                 at = np.flatnonzero(length)
                 raw = solid.tobytes()
@@ -245,7 +270,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
     """
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = docs.select(lang, F.col("text").cast("binary").alias("text"))
-    suffixes = frequent_suffixes(texts, count_prefixes(texts, least, counters, budget), longest)
+    frequent, sums = count_prefixes(texts, least, counters, longest)
+    longer, _ = count_prefixes(texts, least, counters, longest, frequent)
+    suffixes = frequent_suffixes(texts, Prefixes(frequent, longer, *grouped(sums, budget)), longest)
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, path, totals, last = None, [], [0], None
