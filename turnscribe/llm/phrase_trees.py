@@ -34,8 +34,8 @@ UNKNOWN_LANGUAGE = "und"
 COUNTERS = 1 << 24
 PARTS = 256
 
-# Suffixes that a group of prefixes may hold.
-GROUP_SUFFIXES = 1 << 22
+# Suffixes that a group of prefixes may hold, equal ones counted apart. A group is built in memory.
+GROUP_SUFFIXES = 1 << 20
 
 # Text bytes parsed at a time, and distinct suffixes that a task adds up before it sends them on.
 PARSED_BYTES = 1 << 20
@@ -51,6 +51,7 @@ for _byte in b".,;:!?\x0a\x0b\x0c\x0d":
     PARSED[_byte] = BREAK
 PARSED[0x20] = PARSED[0x09] = GAP
 READABLE = bytes.maketrans(bytes([GAP, 0x0A]), b"\x20\x00")
+GAP_BYTE, JOINT = bytes([GAP]), bytes([BREAK])
 
 
 class Words:
@@ -209,10 +210,11 @@ def grouped(sums: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> DataFrame:
-    """``group``, ``lang``, ``suffix`` and ``seen`` such that each word occurrence counts in one suffix.
+    """``group``, ``lang``, ``suffixes`` and how often each was ``seen``; every word occurrence counts in one suffix.
 
-    A suffix ends before it is surely rare, so it may be empty. Its words stand between GAP bytes, which sort before all others. Equal suffixes of a task
-    are added up before they are sent.
+    A suffix ends before it is surely rare, so it may be empty. Its words stand between GAP bytes,
+    which sort before all others. Equal suffixes of a task are added up, and those of one group
+    sent together.
     """
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
 
@@ -234,12 +236,14 @@ def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> Dat
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, counted in held.items():
-                suffixes = list(counted)
-                for start in range(0, len(suffixes), 1 << 16):
-                    some = suffixes[start:start + (1 << 16)]
-                    yield pa.RecordBatch.from_pydict({
-                        "group": pa.array(groups(some, lang)), "lang": pa.array([lang] * len(some)), "suffix": pa.array(some, pa.binary()),
-                        "seen": pa.array([counted[s] for s in some], pa.int64())})
+                suffixes, seen = list(counted), np.fromiter(counted.values(), dtype=np.int64, count=len(counted))
+                own = groups(suffixes, lang)
+                order = np.argsort(own, kind="stable")
+                edges = np.flatnonzero(np.diff(own[order], prepend=-1, append=-1))
+                for start, end in zip(edges.tolist(), edges[1:].tolist()):
+                    some = order[start:end]
+                    leaves = JOINT.join([suffixes[i] for i in some.tolist()])
+                    yield pa.RecordBatch.from_pydict({"group": pa.array(own[some[:1]]), "lang": [lang], "suffixes": [leaves], "seen": [seen[some].tobytes()]})
             held.clear()
 
         for b in batches:
@@ -258,7 +262,7 @@ def frequent_suffixes(texts: DataFrame, prefixes: Prefixes, longest: int) -> Dat
                 yield from flush()
         yield from flush()
 
-    return texts.mapInArrow(run, "group int, lang string, suffix binary, seen bigint")
+    return texts.mapInArrow(run, "group int, lang string, suffixes binary, seen binary")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LEAST_COUNT, counters: int = COUNTERS,
@@ -274,51 +278,49 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
     longer, _ = count_prefixes(texts, least, counters, longest, frequent)
     suffixes = frequent_suffixes(texts, Prefixes(frequent, longer, *grouped(sums, budget)), longest)
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, path, totals, last = None, [], [0], None
-        found: list[tuple[str, bytes, int]] = []
+    def nodes_of(lang: str, leaves: dict[bytes, int]) -> pa.RecordBatch:
+        """The nodes of a group's subtree: sorted leaves are added up, and on leaving a node its total goes to the one above."""
+        path, totals, found = [], [0], []
 
         def close(depth: int) -> None:
-            """Leaves the nodes below ``depth``; a node's total goes to the node above it."""
             while len(path) > depth:
                 total = totals.pop()
                 if total >= least or len(path) < 3:
-                    found.append((tree[1], b"\0".join(path), total))
+                    found.append((GAP_BYTE.join(path), total))
                 totals[-1] += total
                 path.pop()
 
-        def sent() -> pa.RecordBatch:
-            lang, phrase, seen = zip(*found) if found else ((), (), ())
-            found.clear()
-            readable = pa.array([p.translate(READABLE) for p in phrase], pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), readable, pa.array(seen, pa.int64())], names=["lang", "phrase", "seen"])
+        for suffix in sorted(leaves):
+            words = suffix.split(GAP_BYTE) if suffix else []
+            shared = 0
+            for a, z in zip(path, words):
+                if a != z:
+                    break
+                shared += 1
+            close(shared)
+            path += words[shared:]
+            totals += [0] * (len(words) - shared)
+            totals[-1] += leaves[suffix]
+        close(0)
+        phrases, seen = zip(*found, (b"", totals[0]))
+        readable = pa.array([p.translate(READABLE) for p in phrases], pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen)), "phrase": readable, "seen": pa.array(seen, pa.int64())})
 
+    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, leaves = None, {}
         for b in batches:
-            for group, lang, suffix, seen in zip(*(c.to_pylist() for c in b.columns)):
+            for group, lang, suffixes, seen in zip(*(c.to_pylist() for c in b.columns)):
                 if (group, lang) != tree:
-                    close(0)
                     if tree:
-                        found.append((tree[1], b"", totals[0]))
-                    tree, totals, last = (group, lang), [0], None
-                if suffix != last:
-                    words, last = suffix.split(b"\0") if suffix else [], suffix
-                    shared = 0
-                    for a, z in zip(path, words):
-                        if a != z:
-                            break
-                        shared += 1
-                    close(shared)
-                    path += words[shared:]
-                    totals += [0] * (len(words) - shared)
-                totals[-1] += seen
-            yield sent()
-        close(0)
+                        yield nodes_of(tree[1], leaves)
+                    tree, leaves = (group, lang), {}
+                for suffix, n in zip(suffixes.split(JOINT), np.frombuffer(seen, dtype=np.int64).tolist()):
+                    leaves[suffix] = leaves.get(suffix, 0) + n
         if tree:
-            found.append((tree[1], b"", totals[0]))
-        yield sent()
+            yield nodes_of(tree[1], leaves)
 
-    leaves = suffixes.repartition("group").sortWithinPartitions("group", "lang", "suffix")
-    nodes = leaves.mapInArrow(subtrees, "lang string, phrase string, seen bigint")
+    dealt = suffixes.repartition("group").sortWithinPartitions("group", "lang")
+    nodes = dealt.mapInArrow(subtrees, "lang string, phrase string, seen bigint")
     return nodes.groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")).where((F.col("seen") >= least) | (F.col("phrase") == ""))
 
 
