@@ -10,7 +10,7 @@ import pandas as pd
 
 from tests.conftest import frames_equal
 from turnscribe.functions import wav
-from turnscribe.operators.store import edit_distance
+from turnscribe.functions.edits import edit_distance
 from turnscribe.plans import audio, requests, store, timings, transcripts
 
 

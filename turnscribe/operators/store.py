@@ -9,14 +9,12 @@ identical, so any copy stands for all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from turnscribe.functions.edits import edit_distance
 from turnscribe.functions.text import strip_ws
 from turnscribe.operators.responses import final_words
 from turnscribe.operators.scan import running_sums
@@ -150,24 +148,6 @@ def corrupt_entries(store: DataFrame) -> DataFrame:
     )
 
 
-def edit_distance(old: Sequence[str], new: Sequence[str]) -> int:
-    """Fewest single-word insertions, deletions and replacements that turn ``old`` into ``new``."""
-    ids: dict[str, int] = {}
-    a, b = (np.array([ids.setdefault(w, len(ids)) for w in words], dtype=np.int64) for words in (old, new))
-    n = min(len(a), len(b))
-    start = next(iter(np.flatnonzero(a[:n] != b[:n])), n)
-    a, b = a[start:], b[start:]
-    n = min(len(a), len(b))
-    end = next(iter(np.flatnonzero(a[::-1][:n] != b[::-1][:n])), n)
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    steps = np.arange(len(b) + 1)
-    row = steps
-    for i, word in enumerate(a, 1):
-        best = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (b != word))))
-        row = np.minimum.accumulate(best - steps) + steps  # insertions
-    return int(row[-1])
-
-
 @F.pandas_udf(LongType())
 def _edits(old: pd.Series, new: pd.Series) -> pd.Series:
     return pd.Series([edit_distance(a, b) for a, b in zip(old, new)], dtype="int64")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from turnscribe.functions.names import base_name
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD
 from turnscribe.operators import store as S
-from turnscribe.operators.audio import profile, valid
+from turnscribe.operators.audio import profile, seconds, valid
 from turnscribe.operators.responses import distinct_responses, final_words, seconds_between
 from turnscribe.operators.scan import running_sums
 from turnscribe.sources.tables import read_table
@@ -147,7 +147,7 @@ def recognition_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = profile(read_table(spark, tables_dir, "audio_files", ["file_id", "path", "modified_at", "content"]), "path", "modified_at")
     audio = valid(files).groupBy(base_name("path").alias("recording_id")).agg(
-        F.max_by(F.col("frames") / F.col("sample_rate"), F.struct("modified_at", "file_id")).alias("seconds")
+        F.max_by(seconds(), F.struct("modified_at", "file_id")).alias("seconds")
     )
     requests = _requests(spark, tables_dir).select("request_id", "recording_id", "submitted_at", "completed_at", "status")
     done = requests.filter((F.col("status") == "DONE") & F.col("completed_at").isNotNull())

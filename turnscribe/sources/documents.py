@@ -16,12 +16,22 @@ from contextlib import contextmanager
 from itertools import groupby
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full address of ``path`` as Spark reads it: one without a scheme lies in the cluster's default storage.
+
+    Executors cannot ask Spark, so paths are completed on the driver before they are sent out.
+    """
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path inside it."""
+    """The file system of an address, and the path inside it."""
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path.removeprefix("file:")
@@ -40,6 +50,8 @@ def new_file(files: fs.FileSystem, path: str) -> Iterator:
 
 def write_binary_files(named: DataFrame, directory: str, name_col: str = "name", data_col: str = "content") -> None:
     """Write each row's bytes to ``directory/<name>``, replacing an older file."""
+    directory = resolved(named.sparkSession, directory)
+
     def write(rows) -> None:
         files, root = file_system(directory)
         for row in rows:
@@ -60,6 +72,7 @@ def write_documents(parts: DataFrame, directory: str, names: DataFrame | None =
     are written one after the other, so the file holds the last one by id as a whole
     (``operators.documents.shared_file_names`` lists them).
     """
+    directory = resolved(parts.sparkSession, directory)
     rows = parts.select("recording_id", "file_name", F.col("part").cast("long").alias("part"), "frag")
     if names is not None:
         none = names.select("recording_id", "file_name", F.lit(-1).cast("long").alias("part"), F.lit(None).cast("string").alias("frag"))
