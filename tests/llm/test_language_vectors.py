@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from turnscribe.llm.language_vectors import in_learned_language, learn_languages, predict_languages
+import numpy as np
+
+from turnscribe.llm.language_vectors import CLASSES, LetterSpace, in_learned_language, learn_languages, predict_languages
 
 SYLLABLES = {"aa": ["ka", "lu", "mi", "tor"], "bb": ["sch", "ein", "ung", "ber"], "cc": ["ção", "ñe", "lla", "ez"]}
 
@@ -62,3 +64,42 @@ def test_scripts_are_told_apart(spark):
         rows = [(text, lang) for text in texts] + [(3 * text, None) for text in NEW.values()]
         kept = in_learned_language(spark.createDataFrame(rows, "text string, lang string")).collect()
         assert {r.text for r in kept} == {*texts, 3 * NEW[lang]}
+
+
+def test_short_texts_are_judged_like_long_ones(spark):
+    """English sentences made up for the test, and Greek ones of any length among them."""
+    english = ["the children played in the yard while their parents sat on the bench and talked", "the train leaves in ten minutes so we have to hurry",
+               "the teacher told them about the river that runs through the town", "we went to the market and bought bread for the whole family"]
+    greek = [NEW["el"][:n] for n in (12, 30, 60, 117)]
+    rows = [(text, "en") for text in english] + [(text, None) for text in [*greek, "the bread", "on the bench"]]
+    kept = {r.text for r in in_learned_language(spark.createDataFrame(rows, "text string, lang string")).collect()}
+    assert kept == {*english, "the bread", "on the bench"}
+
+
+def test_languages_that_differ_in_accents_only(spark):
+    """Every word occurs in both made-up languages, with an acute accent in one and a grave one in the other."""
+    pick = random.Random(9)
+
+    def text(accented: str) -> str:
+        return " ".join("".join(pick.choice("bdklmnt") + pick.choice(accented) for _ in range(pick.randint(1, 3))) for _ in range(15))
+
+    rows = [(text({"acute": "aáié", "grave": "aàiè"}[lang]), lang) for lang in ["acute", "grave"] * 40]
+    model = learn_languages(spark.createDataFrame(rows[:40], "text string, lang string"))
+    got = predict_languages(spark.createDataFrame(rows[40:], "text string, lang string"), model, ["lang"]).collect()
+    assert all(r.lang == r.lang_pred for r in got)
+
+
+def test_vectors_by_their_definition(spark):
+    """Counts and vectors of single trigrams multiplied out letter by letter."""
+    space = LetterSpace(dimensions=64)
+    pick, signs = np.random.default_rng(space.seed), np.array([-1, 1], dtype=np.int8)
+    letters, scripts = (pick.choice(signs, (n, 64)) for n in (CLASSES, space.scripts))
+    text = " abca b "
+    want = sum(np.roll(letters[a], 2) * np.roll(letters[b], 1) * letters[c] for a, b, c in
+               zip(*(["_abcdefghij".index(x if x != " " else "_") for x in text[k:len(text) - 2 + k]] for k in range(3)))) * scripts[0]
+    assert (space.bundle(*space.count(text.strip())) == want).all()
+    rows = [("abc", "x"), ("abd", "y")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), dimensions=64)
+    vectors = {lang: space.bundle(*space.count(text)) for text, lang in rows}
+    cosine = vectors["x"] @ vectors["y"] / np.linalg.norm(vectors["x"]) / np.linalg.norm(vectors["y"])
+    assert np.allclose(model.prototypes @ model.prototypes.T, [[1, cosine], [cosine, 1]], atol=1e-5)

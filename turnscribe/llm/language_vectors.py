@@ -1,8 +1,9 @@
 """Language identification with hyperdimensional profiles.
 
 Every letter has a random vector of +1 and -1. A letter trigram is bound into one vector by
-multiplying its letters' vectors, each rotated by its place, and the vector of its script, so
-that texts in different scripts have nothing in common. Ideographs and syllables say as much
+multiplying its letters' vectors, each rotated by its place, and the vector of its page: that of
+its script, so that texts in different scripts have nothing in common, or that of a letter beyond a
+to z, so that languages differ by their accents alone. Ideographs and syllables say as much
 as a trigram of letters and each count as one. A text is the sum of its vectors. A language's
 prototype is the sum over all its training documents, and a text belongs to the language
 whose prototype has the largest cosine with it.
@@ -28,12 +29,13 @@ DOCUMENT_WEIGHT = 1 << 20
 SEED = 5
 UNDETERMINED = "und"
 
-# Letter classes of a script: 0 is everything that is no letter. In Latin 1 to 26 are a to z and
-# other letters share the remaining classes; other scripts use all classes, by code point.
+# Letter classes of a page: 0 is everything that is no letter. In Latin 1 to 26 are a to z, and every
+# other letter has a page of its own besides one of the remaining classes; other scripts use all
+# classes, by code point.
 CLASSES = 32
 OTHER = CLASSES - 27
 
-# A code is the number of a script (Latin is 0) and a place on its page: a trigram's three
+# A code is the number of a page (that of a to z is 0) and a place on its page: a trigram's three
 # classes, or the low bits of a sign that counts by itself. WHOLE marks such signs.
 PAGE = CLASSES**3
 WHOLE = 1 << 30
@@ -42,26 +44,31 @@ WHOLE_SIGNS = re.compile("IDEOGRAPH|SYLLAB|HIRAGANA|KATAKANA")
 # Pages of counts that a task holds before it passes them on.
 HELD_PAGES = 256
 
-# Cosine below which a text is in none of the learned languages, and the characters that a
-# text must have to be rejected for it: a few words have too few trigrams to tell.
+CODES_AT_ONCE = 4096
+
+# The likeness that a long text must have to be in a learned language, and the number of trigrams
+# at which half of it is asked for.
 LEAST_LIKENESS = 0.2
-LEAST_CHARS = 100
+HALF_TRIGRAMS = 20
 
 
 def letter_codes() -> tuple[np.ndarray, int]:
-    """Script and class of every code point, upper and lower case alike, and the number of scripts."""
+    """Page and class of every code point, upper and lower case alike, and the number of pages."""
     table, scripts = np.zeros(0x110000, dtype=np.int32), {"LATIN": 0}
     for point in range(0x110000):
         if (c := chr(point)).isalpha():
             low = ord(c.lower()[0])
             name = unicodedata.name(chr(low), "OTHER")
-            script = scripts.setdefault(re.split("[ -]", name)[0], len(scripts))
+            script = re.split("[ -]", name)[0]
+            if script == "LATIN" and not 97 <= low <= 122:
+                script = chr(low)
+            script = scripts.setdefault(script, len(scripts))
             if WHOLE_SIGNS.search(name):
                 place = WHOLE + low % PAGE
-            elif script:
-                place = 1 + low % (CLASSES - 1)
+            elif not script:
+                place = low - 96
             else:
-                place = low - 96 if 97 <= low <= 122 else 27 + low % OTHER
+                place = 27 + low % OTHER if name.startswith("LATIN") else 1 + low % (CLASSES - 1)
             table[point] = script * PAGE + place
     return table, len(scripts)
 
@@ -119,8 +126,10 @@ class LetterSpace:
         """The sum of the codes' vectors, each as often as counted."""
         places, scripts = self.vectors
         out = np.zeros(self.dimensions, dtype=np.float32)
-        for script, own in pages(codes):
-            out += scripts[script] * (counts[own].astype(np.float32) @ places[codes[own] % PAGE].astype(np.float32))
+        for start in range(0, len(codes), CODES_AT_ONCE):
+            some = codes[start:start + CODES_AT_ONCE]
+            bound = places[some % PAGE] * scripts[some // PAGE]
+            out += counts[start:start + CODES_AT_ONCE].astype(np.float32) @ bound.astype(np.float32)
         return out
 
 
@@ -133,7 +142,21 @@ class LanguageModel:
         self.prototypes = np.stack([r / max(np.linalg.norm(r), 1e-9) for r in rows]) if rows else None
 
     def __call__(self, text: str) -> tuple[str, float]:
+        return self.judge(*self.space.count(text))
+
+    def knows(self, text: str, least: float = LEAST_LIKENESS) -> bool:
+        """Whether a text is in a learned language.
+
+        The cosine with one's own language grows with the number of trigrams, and any cosine is off
+        by about one over the root of the dimensions; a text is rejected when it falls short of both.
+        """
         codes, counts = self.space.count(text)
+        language, cosine = self.judge(codes, counts)
+        trigrams = int(counts.sum())
+        expected = least * trigrams / (trigrams + HALF_TRIGRAMS)
+        return language != UNDETERMINED and cosine >= expected - self.space.dimensions**-0.5
+
+    def judge(self, codes: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
         if self.prototypes is None or not len(codes):
             return UNDETERMINED, 0.0
         vector = self.space.bundle(codes, counts)
@@ -195,14 +218,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str], la
 def in_learned_language(docs: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that ``docs`` is labelled with.
 
-    Rejects texts without letters, and texts of ``LEAST_CHARS`` or more whose best cosine is
-    below ``least``. The columns stay as they are.
+    Rejects texts without letters and texts unlike every learned language, short and long ones by
+    the same rule (see ``LanguageModel.knows``). The columns stay as they are.
     """
-    model = learn_languages(docs)
-    lang, score = free_name(docs, "predicted_language"), free_name(docs, "language_score")
-    judged = predict_languages(docs, model, docs.columns, lang, score)
-    known = (F.col(score) >= least) | (F.length("text") < LEAST_CHARS)
-    return judged.where((F.col(lang) != UNDETERMINED) & known).select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+    known = free_name(docs, "known_language")
+
+    def make():
+        return lambda text: (shared.value.knows(text, least),)
+
+    return per_document(docs, docs.columns, make, {known: pa.bool_()}).where(F.col(known)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
