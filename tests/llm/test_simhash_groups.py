@@ -76,6 +76,7 @@ def test_odd_rows(odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     ids = [r.doc_id for r in kept.collect()]
     assert 1 in ids and 2 not in ids and ids.count(3) == 1 and 4 not in ids and ids.count(None) == 1
+    assert ids.count(10) == 2  # unlike texts that share an id
     assert near_duplicate_groups(no_documents).count() == 0 and without_near_duplicates(no_documents).count() == 0
 
 

@@ -29,8 +29,8 @@ BITS = 64
 # such a bucket at most 16 bits are left free after the split, so no part can be larger.
 LARGEST_BUCKET = 1 << 16
 
-# Rows without an id are told apart by their text; these stand-ins sort after all ids.
-NO_ID = 1 << 62
+# Stands for a missing id where rows are compared.
+NO_ID = -(1 << 63)
 
 
 def simhash(text: str, shingle: int = SHINGLE_WORDS) -> int:
@@ -164,42 +164,46 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, largest: int = LA
     return found.unionByName(links_within(again, radius, None)).select("id", "linked").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``key``, ``doc_id``, ``print`` and ``group`` (smallest key reachable) of every row.
-
-    ``key`` is ``doc_id``, or for rows without one a stand-in made from the text, larger
-    than any id. Null and empty texts have the fingerprint 0 and are linked like any other.
-    """
+def marked_rows(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id``, a hash ``text_key`` of the text, and the fingerprint ``print`` of every row, stored."""
     def make():
         return lambda text: (simhash(text, shingle),)
 
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64("text"), 3))
-    keyed = docs.select("doc_id", "text", key.alias("key"))
-    marked = stored(per_document(keyed, ["key", "doc_id"], make, {"print": pa.int64()}))
-    prints = stored(marked.groupBy("print").agg(F.min("key").alias("id")))
-    grouped = connected_components(fingerprint_links(prints, radius))
-    roots = prints.join(grouped, "id", "left").select("print", F.coalesce("component", "id").alias("group"))
-    return marked.join(roots, "print")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    return stored(per_document(keyed, ["doc_id", "text_key"], make, {"print": pa.int64()}))
+
+
+def first_rows(marked: DataFrame, radius: int) -> DataFrame:
+    """Every distinct ``print`` with the ``first`` row of its group: smallest id, null last, then smallest text hash.
+
+    Fingerprints are linked, not rows, so rows that share an id have nothing in common but that.
+    """
+    order = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    prints = stored(marked.groupBy("print").agg(order))
+    components = connected_components(fingerprint_links(prints.select("print", F.col("print").alias("id")), radius))
+    rooted = stored(prints.join(components.withColumnRenamed("id", "print"), "print", "left").withColumn("component", F.coalesce("component", "print")))
+    return rooted.select("print", "component").join(rooted.groupBy("component").agg(F.min("first").alias("first")), "component").drop("component")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``doc_id``, ``print`` and ``group`` (smallest id reachable, null where no row has one) of every row.
+
+    Null and empty texts have the fingerprint 0 and are linked like any other.
+    """
+    marked = marked_rows(docs, shingle)
+    return marked.join(first_rows(marked, radius), "print").select("doc_id", "print", F.col("first.doc_id").alias("group"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of ``docs`` for each group: that with the smallest id, with the same columns."""
-    kept = near_duplicate_groups(docs, shingle, radius).where(F.col("key") == F.col("group")).select("key").distinct()
-    own = free_name(docs, "row_key")
-    key = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(docs["text"]), 3))
-    return (
-        docs.withColumn(own, key)
-        .join(kept.withColumnRenamed("key", own), own, "left_semi")
-        .dropDuplicates([own])
-        .select(*docs.columns)
-    )
+    keys = free_name(docs, "row_id"), free_name(docs, "row_text")
+    kept = first_rows(marked_rows(docs, shingle), radius).select(
+        F.coalesce("first.doc_id", F.lit(NO_ID)).alias(keys[0]), F.col("first.text_key").alias(keys[1])).distinct()
+    own = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.xxhash64("text")
+    return docs.withColumns(dict(zip(keys, own))).join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash of every document and the smallest id of its near-duplicate group."""
     groups = near_duplicate_groups(read_documents(spark, tables_dir, "doc_id", "text"))
-    return groups.select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("group") < NO_ID, F.col("group")).alias("component_id"),
-    )
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("group").alias("component_id"))
