@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import pytest
 
-from turnscribe.llm.chunked_bpe import ChunkedEncoder, decode_ids, encode_texts, round_trip
+from turnscribe.llm import chunked_bpe
+from turnscribe.llm.chunked_bpe import ChunkedEncoder, decode_ids, encode_text, encode_texts, round_trip
 
 PIECES = ["word", " and", "  ", "\n", "\n\n", " \n ", "'s", "'", "'re", "l", "123", " 4", "!", "...", "é", "日本", "\t", "\x1c", " ", "x" * 40, " " * 30]
 
@@ -26,6 +28,17 @@ def test_long_runs(encoding, text):
     assert ChunkedEncoder(encoding, chunk=64, overlap=20)(text).tolist() == encoding.encode_ordinary(text)
 
 
+def test_white_space_beyond_the_splitter(encoding, monkeypatch):
+    text = "a" + " " * 1_000_000 + "b"
+    assert encoding.decode_bytes(ChunkedEncoder(encoding)(text).tolist()) == text.encode()
+    monkeypatch.setattr(chunked_bpe, "LONG_SPACE", 3)
+    monkeypatch.setattr(chunked_bpe, "LONG_SPACES", re.compile(r"[^\S\x1c-\x1f]{3,}"))
+    pick = random.Random(8)
+    for _ in range(2000):
+        text = "".join(pick.choice(PIECES) for _ in range(pick.randrange(20)))
+        assert encode_text(encoding, text).tolist() == encoding.encode_ordinary(text), repr(text)
+
+
 def test_odd_rows(odd_documents, no_documents, encoding):
     got = round_trip(odd_documents, encoding).collect()
     texts = [r.text or "" for r in odd_documents.select("text").collect()]

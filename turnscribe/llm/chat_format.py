@@ -20,6 +20,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnscribe.llm.chunked_bpe import encode_text
+from turnscribe.llm.texts import per_document
+
 # What the three reserved ids stand for in the rendered form: a turn opens, its role ends,
 # the turn closes. The line breaks keep a text's last backslash apart from the template.
 TEMPLATE = ("<turn>", "\n</role>", "\n</turn>")
@@ -73,14 +76,15 @@ def format_conversations(conversations: DataFrame, encoding: tiktoken.Encoding,
     shared = conversations.sparkSession.sparkContext.broadcast(encoding)
     learned = frozenset(learned)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encode_to_numpy
-        marks = reserved_ids(shared.value)
-
+    def make():
         def ids_of(text: str) -> np.ndarray:
-            return encode(escape(text), disallowed_special=()).astype(np.int32)
+            return encode_text(shared.value, escape(text))
 
         ids_of_role = lru_cache(1024)(ids_of)
+        return lambda role, text: (ids_of_role(role), ids_of(text))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = reserved_ids(shared.value)
         rows: list[tuple] = []
         held: list[tuple] = []
         current, part, size = None, 0, 0
@@ -100,11 +104,11 @@ def format_conversations(conversations: DataFrame, encoding: tiktoken.Encoding,
                 names=["conv_id", "part", "ids", "loss"])
 
         for b in batches:
-            for conv, role, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
+            for conv, role, role_ids, text_ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), b.column(3)):
                 if conv != current:
                     close()
                     current, part = conv, 0
-                held.append((ids_of_role(role or ""), ids_of(text.as_py() or ""), role in learned))
+                held.append((role_ids.values.to_numpy(), text_ids.values.to_numpy(), role in learned))
                 size += len(held[-1][1])
                 if size >= row_tokens:
                     close()
@@ -117,7 +121,9 @@ def format_conversations(conversations: DataFrame, encoding: tiktoken.Encoding,
 
     turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "role", "text", "turn")
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "text"]
-    dealt = turns.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "role", "text")
+    # Turns are encoded where they are read, so only ready ids pass through the ordered step.
+    encoded = per_document(turns, turns.columns, make, {"role_ids": pa.list_(pa.int32()), "text_ids": pa.list_(pa.int32())}, ("role", "text"))
+    dealt = encoded.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "role", "role_ids", "text_ids")
     return dealt.mapInArrow(run, "conv_id bigint, part int, ids array<int>, loss array<tinyint>")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -35,6 +36,10 @@ OVERLAP = 1_024
 # two letters), so boundaries nearer than that to a cut are not trusted.
 LOOKAHEAD = 3
 
+# White space of at least this length is encoded apart.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}")
+
 # Controls that regular-expression engines class differently as white space.
 DISPUTED = frozenset("\x1c\x1d\x1e\x1f")
 
@@ -45,6 +50,22 @@ def load_encoding(ranks_path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Enc
     return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of ``text``, also where white space is too long for the encoding's own splitter.
+
+    By the pattern, white space before other characters is a pre-token up to its last character,
+    and at the end of the text as a whole. Such a pre-token is encoded without the splitter.
+    """
+    if len(text) <= LONG_SPACE:
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+    ids, start = [], 0
+    for run in LONG_SPACES.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding.encode_to_numpy(text[start:run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start():end])]
+        start = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[start:], disallowed_special=())]).astype(np.int32)
+
+
 def boundaries(pattern: regex.Pattern, text: str, start: int, end: int) -> list[int]:
     """Ends of the pre-tokens of ``text[start:end]``, as positions in ``text``."""
     return [m.end() + start for m in pattern.finditer(text[start:end], concurrent=True)]
@@ -95,8 +116,7 @@ class ChunkedEncoder:
 
     def __call__(self, text: str) -> np.ndarray:
         cuts = stitch_points(self.pattern, text, self.chunk, self.overlap, self.pool)
-        pieces = [self.encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])]
-        return np.concatenate(pieces).astype(np.int32)
+        return np.concatenate([encode_text(self.encoding, text[a:b]) for a, b in zip(cuts, cuts[1:])])
 
 
 def encode_texts(docs: DataFrame, encoding: tiktoken.Encoding, keep: list[str], text: str = "text",
