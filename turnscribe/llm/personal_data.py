@@ -101,7 +101,7 @@ def base_spans(text: str) -> list[Span]:
     """Spans of the strict patterns in order of start and kind. A match that fails its check is dropped."""
     found = [Span("email", *s) for s in emails(text)]
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")):
             found.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := digits_of(m[0])) <= 19 and luhn(digits):

@@ -8,12 +8,14 @@ descends all trees at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from turnscribe.llm.texts import Shingler, per_document, read_documents, words
 
@@ -163,12 +165,16 @@ def fit_trees(x: np.ndarray, y: np.ndarray, directions: list[int], trees: int =
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``text`` and ``quality`` of at most ``rows`` labelled documents, the same ones each time."""
+    """``text`` and ``quality`` of at most ``rows`` labelled documents, the same ones each time.
+
+    Of texts that share an id, the one with the smallest hash is taken.
+    """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
-    return docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "quality")
+    found = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text", "quality")).alias("d"))
+    return found.select("d.text", "d.quality")
 
 
 def learn_rules(sample: DataFrame, **params) -> FlatTrees:
@@ -189,21 +195,18 @@ def judge_documents(docs: DataFrame, rules: FlatTrees, keep: list[str], least: f
     Every row is measured over its whole text; a null text has no words and fails.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rules)
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def make():
-        measure, trees = TextStatistics(), shared.value
-
-        def one(text: str) -> tuple:
-            *counts, features = measure(text)
-            n, repeated = counts[0], counts[4]
-            failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
-            score = float(trees.score(np.array([features]))[0])
-            return *counts, failed, score, not failed and score >= least
-
-        return one
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replaces the features of a batch's documents by the trees' score."""
+        for b in batches:
+            features = b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
+            yield b.drop_columns(["features"]).append_column("score", pa.array(shared.value.score(features), pa.float64()))
 
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return per_document(docs, keep, make, {**dict.fromkeys(names, pa.int64()), "base_failed": pa.bool_(), "score": pa.float64(), "kept": pa.bool_()})
+    measured = per_document(docs, keep, TextStatistics, {**dict.fromkeys(names, pa.int64()), "features": pa.list_(pa.float64())})
+    scored = measured.mapInArrow(score, StructType([*measured.schema.fields[:-1], StructField("score", DoubleType())]))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    return scored.select(*keep, *names, failed.alias("base_failed"), "score", (~failed & (F.col("score") >= least)).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
