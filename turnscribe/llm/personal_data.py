@@ -4,14 +4,16 @@ Strict patterns find e-mail addresses, IP addresses, card numbers and phone numb
 spans always stand. Wider patterns propose further spans (credentials, numbers written
 without the international prefix, identity numbers). Labelers of three kinds vote on every
 span: its form, lists of known words, and the words before it. Expectation-maximisation
-estimates from all votes in the corpus how reliable each labeler is; a classifier is then
-trained on the resulting probabilities and decides which proposed spans are added.
+estimates from all votes in the corpus how reliable each labeler is. A classifier then learns the
+resulting probabilities from the spans themselves, their characters and the words around them, and
+decides which proposed spans are added; so it also knows signs that no labeler looks for.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,12 +63,18 @@ ABSTAIN, NO, YES = 0, 1, 2
 LABELERS = ("form", "gazetteer", "context", "spread")
 
 
+# Hashed traits of a span, and the most proposed spans that the classifier learns from.
+TRAITS = 512
+TRAINING_SPANS = 5_000
+
+
 @dataclass(frozen=True)
 class Span:
     kind: str
     start: int
     end: int
     votes: tuple[int, ...] = ()
+    traits: tuple[int, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.kind}:{self.start}:{self.end}"
@@ -151,29 +159,33 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     return form, listed, context, spread
 
 
+def traits(text: str, span: Span) -> tuple[int, ...]:
+    """Hashed signs of a span: the shape of its characters, their pairs, its length, and the words on both sides."""
+    body = text[span.start:span.end]
+    before, after = text[max(0, span.start - CONTEXT):span.start], text[span.end:span.end + CONTEXT]
+    kinds = re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", body)))
+    near = [*(f"before {w}" for w in re.findall(r"[^\W\d]+", before.lower())[-2:]), *(f"after {w}" for w in re.findall(r"[^\W\d]+", after.lower())[:1])]
+    shape = re.sub(r"(.)\1+", r"\1", kinds)[:12]
+    signs = [span.kind, f"shape {shape}", f"length {len(body).bit_length()}", *near, *{f"pair {a}{b}" for a, b in zip(kinds, kinds[1:])}]
+    return tuple(sorted({zlib.crc32(sign.encode("utf-8", "surrogatepass")) % TRAITS for sign in signs}))
+
+
 def found_spans(text: str) -> list[Span]:
-    """Strict and proposed spans of a text with the labelers' votes, in order of start and kind."""
+    """Strict and proposed spans of a text with the labelers' votes, in order of start and kind; the latter with traits."""
     base = base_spans(text)
-    every = [Span(s.kind, s.start, s.end, votes(text, s)) for s in (*base, *proposed_spans(text, base))]
+    every = [Span(s.kind, s.start, s.end, votes(text, s)) for s in base]
+    every += [Span(s.kind, s.start, s.end, votes(text, s), traits(text, s)) for s in proposed_spans(text, base)]
     return sorted(every, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
 @dataclass
 class SpanClassifier:
-    """Probability of personal data from a span's kind and votes."""
+    """Whether a proposed span is personal data, by the weights of its traits; the first weight is the same for all."""
 
     weights: np.ndarray
 
-    @staticmethod
-    def features(kind: str, given: tuple[int, ...]) -> np.ndarray:
-        out = np.zeros(1 + len(KINDS) + 3 * len(LABELERS))
-        out[0] = out[1 + KINDS.index(kind)] = 1
-        for k, vote in enumerate(given):
-            out[1 + len(KINDS) + 3 * k + vote] = 1
-        return out
-
     def accepts(self, span: Span) -> bool:
-        return span.kind in BASE_KINDS or float(self.features(span.kind, span.votes) @ self.weights) >= 0
+        return span.kind in BASE_KINDS or float(self.weights[0] + self.weights[[1 + t for t in span.traits]].sum()) >= 0
 
 
 def reliabilities(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -196,44 +208,55 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) ->
     return belief, table
 
 
-def train_classifier(patterns: list[tuple[str, tuple[int, ...], int]]) -> SpanClassifier:
-    """Logistic regression on kinds and votes, with the estimated probabilities as targets.
+def train_classifier(patterns: list[tuple[tuple[int, ...], int]], spans: list[Span], penalty: float = 0.1) -> SpanClassifier:
+    """Logistic regression of the estimated probabilities of ``spans`` on their traits.
 
-    ``patterns`` are (kind, votes, occurrences). Spans of the strict patterns are certain.
+    ``patterns`` are the votes given in the whole corpus with their occurrences, from which the
+    labelers' reliabilities are estimated. Without spans nothing is accepted.
     """
-    size = 1 + len(KINDS) + 3 * len(LABELERS)
-    if not patterns:
-        return SpanClassifier(np.append(-1.0, np.zeros(size - 1)))
-    counts = np.array([n for _, _, n in patterns], dtype=float)
-    belief, _ = reliabilities(np.array([v for _, v, _ in patterns]), counts)
-    target = np.where([kind in BASE_KINDS for kind, _, _ in patterns], 1.0, belief)
-    x, weight = np.stack([SpanClassifier.features(kind, v) for kind, v, _ in patterns]), np.log1p(counts)
-    at = np.zeros(size)
-    for _ in range(50):
+    at = np.zeros(1 + TRAITS)
+    if not spans:
+        at[0] = -1
+        return SpanClassifier(at)
+    belief, _ = reliabilities(np.array([v for v, _ in patterns]), np.array([n for _, n in patterns], dtype=float))
+    known = {v: p for (v, _), p in zip(patterns, belief.tolist())}
+    target = np.array([known[s.votes] for s in spans])
+    x = np.zeros((len(spans), len(at)))
+    x[:, 0] = 1
+    for row, s in zip(x, spans):
+        row[[1 + t for t in s.traits]] = 1
+    for _ in range(20):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        slope = x.T @ (weight * (target - p)) - 0.1 * at
-        at = at + np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(size), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(at)), x.T @ (target - p) - penalty * at)
+        at += step
+        if np.abs(step).max() < 1e-6:
+            break
     return SpanClassifier(at)
 
 
 def label_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns and ``found``: every span as kind:start:end:votes."""
+    """The ``keep`` columns and ``found``: every span as kind:start:end:votes:traits."""
     def make():
-        return lambda text: ([f"{s}:{''.join(map(str, s.votes))}" for s in found_spans(text)],)
+        return lambda text: ([f"{s}:{''.join(map(str, s.votes))}:{'.'.join(map(str, s.traits))}" for s in found_spans(text)],)
 
     return per_document(docs, keep, make, {"found": pa.list_(pa.string())})
 
 
-def learn_spans(labelled: DataFrame) -> SpanClassifier:
-    """A classifier from the votes on all spans; the driver gets one count per kind and vote pattern."""
-    parts = F.split("span", ":")
-    counted = labelled.select(F.explode("found").alias("span")).groupBy(parts[0].alias("kind"), parts[3].alias("votes")).count()
-    return train_classifier(sorted((r[0], tuple(map(int, r[1])), r[2]) for r in counted.collect()))
+def learn_spans(labelled: DataFrame, most: int = TRAINING_SPANS) -> SpanClassifier:
+    """A classifier from the votes on all spans and the traits of ``most`` proposed ones at most, the same each time.
+
+    The driver gets one count per vote pattern and the chosen spans.
+    """
+    spans = labelled.select(F.explode("found").alias("span"))
+    counted = spans.groupBy(F.split("span", ":")[3].alias("votes")).count().collect()
+    patterns = sorted((tuple(map(int, r[0])), r[1]) for r in counted)
+    proposed = spans.where(~F.substring_index("span", ":", 1).isin(*BASE_KINDS)).orderBy(F.xxhash64("span"), "span").limit(most)
+    return train_classifier(patterns, [parse_span(r.span) for r in proposed.collect()])
 
 
 def parse_span(text: str) -> Span:
-    kind, start, end, given = text.split(":")
-    return Span(kind, int(start), int(end), tuple(map(int, given)))
+    kind, start, end, given, signs = text.split(":")
+    return Span(kind, int(start), int(end), tuple(map(int, given)), tuple(map(int, signs.split("."))) if signs else ())
 
 
 def describe_spans(labelled: DataFrame, classifier: SpanClassifier) -> DataFrame:
