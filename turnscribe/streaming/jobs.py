@@ -15,6 +15,8 @@ run from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ from turnscribe.session import scratch_path
 from turnscribe.sources.tables import read_or_empty, table_path
 
 
+# Batches after which a run's newest entries are summed up.
+SUMMED_BATCHES = 16
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """``name`` as a file stream; all files that are there form one micro-batch unless a number is given.
 
@@ -119,30 +125,31 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | N
                           threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Running distinct-word and kept-word counts per recording over a word stream.
 
-    Copies of a (recording_id, word_idx) are dropped with stream state, so a replayed
-    row never counts twice; counts are aggregated in update mode and each batch's
-    changed rows are logged. The result is each recording's latest counts.
+    The state is one row per block of 32,768 positions with two bitmaps, of the words seen and of
+    those kept. A copy of a word sets the same bit again, so it never counts twice. Each
+    batch's changed blocks are logged; the result adds up the latest counts of every block.
     """
     run_dir = run_dir or scratch_path(spark, "word_counts")
     log = f"{run_dir}/counts"
     words = _stream(spark, tables_dir, "recognized_words", files_per_batch).select("recording_id", "word_idx", "confidence")
+    bit = F.bitmap_bit_position("word_idx")
     counts = (
-        words.dropDuplicates(["recording_id", "word_idx"])
-        .groupBy("recording_id")
+        words.groupBy("recording_id", F.bitmap_bucket_number("word_idx").alias("block"))
         .agg(
-            F.count(F.lit(1)).alias("n_words"),
-            F.count(F.when(F.col("confidence") >= F.lit(threshold), F.lit(1))).alias("n_kept"),
+            F.bitmap_construct_agg(bit).alias("seen"),
+            F.bitmap_construct_agg(F.when(F.col("confidence") >= F.lit(threshold), bit)).alias("kept"),
         )
+        .select("recording_id", "block", F.bitmap_count("seen").alias("n_words"), F.bitmap_count("kept").alias("n_kept"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), run_dir)
-    latest = spark.read.parquet(log).groupBy("recording_id").agg(
+    latest = spark.read.parquet(log).groupBy("recording_id", "block").agg(
         F.max_by(F.struct("n_words", "n_kept"), "batch_id").alias("c")
     )
-    return latest.select("recording_id", F.col("c.n_words").alias("n_words"), F.col("c.n_kept").alias("n_kept"))
+    return latest.groupBy("recording_id").agg(F.sum("c.n_words").alias("n_words"), F.sum("c.n_kept").alias("n_kept"))
 
 
 # ---------------------------------------------------------------------------
@@ -264,11 +271,22 @@ def streaming_transcripts(spark: SparkSession, tables_dir: str, run_dir: str | N
 
 
 def _newest_so_far(spark: SparkSession, run_dir: str, batch_id: int) -> DataFrame:
-    """(recording_id, order): the largest (received_at, response_id) seen before ``batch_id``."""
-    order = "struct<received_at: timestamp, response_id: long>"
-    rows = read_or_empty(spark, f"{run_dir}/newest", f"recording_id string, order {order}, batch_id long")
-    rows = rows.filter(F.col("batch_id") < batch_id)
-    return rows.groupBy("recording_id").agg(F.max("order").alias("order"))
+    """(recording_id, order): the largest (received_at, response_id) seen before ``batch_id``.
+
+    Every ``SUMMED_BATCHES`` batches the entries so far are summed up in one table, so a batch
+    reads that and the few batches since, however many there have been.
+    """
+    schema = "recording_id string, order struct<received_at: timestamp, response_id: long>"
+
+    def newest(base: int, end: int) -> DataFrame:
+        since = [read_or_empty(spark, f"{run_dir}/newest/batch_id={k}", schema) for k in range(base, end)]
+        rows = reduce(DataFrame.unionByName, since, read_or_empty(spark, f"{run_dir}/newest_before/{base}", schema))
+        return rows.groupBy("recording_id").agg(F.max("order").alias("order"))
+
+    base = batch_id - batch_id % SUMMED_BATCHES
+    if base == batch_id > 0:
+        newest(base - SUMMED_BATCHES, base).write.mode("overwrite").parquet(f"{run_dir}/newest_before/{base}")
+    return newest(base, batch_id)
 
 
 def current_transcripts(spark: SparkSession, run_dir: str) -> DataFrame:
