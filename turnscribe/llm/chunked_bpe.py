@@ -10,6 +10,7 @@ the work per piece stays bounded however long the document is.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -153,12 +154,24 @@ def round_trip(docs: DataFrame, encoding: tiktoken.Encoding) -> DataFrame:
     that of the decoded bytes. A null text counts as empty, repeated rows give repeated
     results, other columns are not read, and an empty table gives no row.
     """
-    decoded = decode_ids(encode_texts(docs, encoding, ["doc_id"]), encoding, ["doc_id", "ids"])
+    shared = docs.sparkSession.sparkContext.broadcast(encoding)
+
+    def make():
+        encode, decode = ChunkedEncoder(shared.value), shared.value.decode_bytes
+
+        def both(text: str) -> tuple[np.ndarray, str]:
+            ids = encode(text)
+            return ids, hashlib.sha256(decode(ids.tolist())).hexdigest()
+
+        return both
+
+    # Both ways in one pass, so a task needs one Python process and the ids are sent once.
+    decoded = per_document(docs, ["doc_id"], make, {"ids": pa.list_(pa.int32()), "decoded_sha256": pa.string()})
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
+        "decoded_sha256",
         "ids",
     )
 

@@ -42,9 +42,10 @@ WHOLE = 1 << 30
 WHOLE_SIGNS = re.compile("IDEOGRAPH|SYLLAB|HIRAGANA|KATAKANA")
 
 # Pages of counts that a task holds before it passes them on.
-HELD_PAGES = 256
+HELD_PAGES = 64
 
-CODES_AT_ONCE = 4096
+# Codes whose vectors are made at a time, so that a long text takes no more memory than a short one.
+CODES_AT_ONCE = 512
 
 # The likeness that a long text must have to be in a learned language, and the number of trigrams
 # at which half of it is asked for.
