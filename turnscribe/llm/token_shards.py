@@ -141,7 +141,7 @@ def write_token_shards(docs: DataFrame, tokenizer: Tokenizer, output_dir: str, e
     only when complete, and a task that runs again writes the same files again. Rows with
     a null id come first, repeated ids lie side by side, a null text is only an end id.
     """
-    target = resolved(docs.sparkSession, output_dir)
+    target = resolved(docs.sparkSession, output_dir).removeprefix("file:")
     # One encoder per worker process: it keeps its memory from task to task.
     shared = docs.sparkSession.sparkContext.broadcast(WordwiseEncoder(tokenizer))
     schema = "part int, seq int, path string, tokens bigint"
