@@ -52,3 +52,7 @@ def test_filter_by_keys_leaves_wide_rows_in_place(spark):
     assert "BroadcastExchange" in _plan(some) and "hashpartitioning" not in _plan(some)
     assert sorted(r.file_id for r in some.collect()) == list(range(0, 1000, 7))
     assert filter_by_keys(wide, keys, "file_id", how="left_anti").count() == 1000 - len(range(0, 1000, 7))
+
+
+def test_threshold_sweep_reads_its_words_once(spark, data_dir):
+    assert "FileScan" not in _plan(analytics.confidence_threshold_sweep(spark, f"{data_dir}/sf0.001"))

@@ -13,7 +13,7 @@ import pytest
 
 from turnscribe.functions import wav
 from turnscribe.plans import recovery, retention, review, sounds, subjects
-from turnscribe.operators.timings import utterance_words
+from turnscribe.operators.placement import utterance_words
 from turnscribe.operators.words import ordered_words
 from turnscribe.sources.tables import read_table
 

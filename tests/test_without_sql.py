@@ -120,8 +120,8 @@ def test_review_sample_is_a_stable_subset_of_the_right_size(spark, data_dir):
     assert set(zip(other["recording_id"], other["utt_idx"])) != set(zip(sample["recording_id"], sample["utt_idx"]))
 
 
-def test_speaker_model_beats_refined_labels_on_held_out_words(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+def test_speaker_model_beats_the_recognizer_on_unseen_recordings(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
     pred = AN.speaker_attribution_model(spark, folder, train_share=0.7)
     ann = spark.read.parquet(f"{folder}/word_annotations.parquet").dropDuplicates(["recording_id", "word_idx"])
     held = pred.join(ann.filter(AN.held_out(0.7)), ["recording_id", "word_idx"])
@@ -131,9 +131,9 @@ def test_speaker_model_beats_refined_labels_on_held_out_words(spark, data_dir):
         F.avg((F.col("refined_speaker") == F.col("true_speaker")).cast("double")).alias("refined"),
         F.avg((F.col("speaker_tag") == F.col("true_speaker")).cast("double")).alias("tag"),
     ).first()
-    assert acc.n > 100
-    assert acc.model >= acc.refined
-    assert acc.model >= acc.tag - 0.02
+    assert acc.n > 1000
+    assert acc.model > acc.refined
+    assert acc.model > acc.tag, acc
 
 
 def test_turn_change_model_flips_exactly_at_learned_changes(spark, data_dir):
@@ -146,3 +146,24 @@ def test_turn_change_model_flips_exactly_at_learned_changes(spark, data_dir):
         assert g["speaker"].tolist() == [f"speaker {1 + f % 2}" for f in flips]
     both = got.merge(rule, on=["recording_id", "utt_idx"])
     assert (both["rule_change"] == both["turn_change"]).all()
+
+
+def test_turn_changes_are_learned_from_neighbours_only(spark):
+    """Utterances 1 and 3 have different speakers, but the unannotated one between them makes no example."""
+    columns = "recording_id string, utt_idx long, turn_change boolean, speaker_tag int, asks boolean, continues boolean, true_speaker int"
+    rows = [("a", 0, False, 1, False, False, 1), ("a", 1, True, 1, False, False, 1), ("a", 2, True, 1, False, False, None),
+            ("a", 3, True, 1, False, False, 2), ("b", 0, False, 1, True, False, 1), ("b", 1, False, 1, False, True, 2),
+            ("b", 2, True, 2, False, False, None)]
+    got = {(r.recording_id, r.utt_idx): r for r in AN.learned_turns(spark.createDataFrame(rows, columns)).collect()}
+    assert len(got) == len(rows)
+    # The only pair of neighbours without a question kept its speaker, so the rule's changes there are unlearned.
+    assert [got["a", i].learned_change for i in range(4)] == [False] * 4
+    # After a question the annotated speaker changed; a changed tag was never seen, so the fixed rule stands.
+    assert [got["b", i].learned_change for i in range(3)] == [False, True, True]
+    assert [got["b", i].speaker for i in range(3)] == ["speaker 1", "speaker 2", "speaker 1"]
+
+
+def test_equal_values_share_a_rank(spark):
+    rows = [(i, share) for i, share in enumerate([1.0] * 50 + [0.5, 0.5, 0.999999, 0.0])]
+    ranked = A.dense_rank_desc(spark.createDataFrame(rows, "i int, share double"), "share")
+    assert sorted((r.i, r["rank"]) for r in ranked.collect()) == [(i, 1) for i in range(50)] + [(50, 3), (51, 3), (52, 2), (53, 4)]

@@ -33,12 +33,14 @@ def is_readable(payload: Column) -> Column:
     """Payload is non-null and is one JSON object (not another JSON value, bad text, or text behind the object).
 
     The JSON functions stop reading at the end of the first value, so the payload is also
-    read as the only element of an array and as the only value of an object.
+    read as the only element of an array and as the only value of an object. A value that
+    opens with a brace is an object.
     """
+    opens = F.startswith(F.ltrim(payload, F.lit(" \t\r\n")), F.lit("{"))
     alone = (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1) & (
         F.size(F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))) == 1
     )
-    return payload.isNotNull() & F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
+    return payload.isNotNull() & F.coalesce(opens & alone, F.lit(False))
 
 
 def parsed_results(payload: Column) -> Column:

@@ -57,16 +57,16 @@ def _ordered_join(items: Column, text_field: str, sep: str) -> Column:
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[text_field]), sep)
 
 
-def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, **also: Column) -> DataFrame:
     """Collapse ordered words into segments: stretches of one speaker tag inside a block.
 
     A segment is a run, or the part of a run that falls in one (recording, block). It
     also carries the count and confidence total of all its words (``n_all``,
     ``conf_all``) for word statistics. Its kept words are joined here, where ``words`` is already partitioned, so nothing
     larger than one string per segment travels further. Segments without kept words
-    stay: they still separate runs.
+    stay: they still separate runs. ``also`` names further aggregates of a segment's words.
     """
-    x = _segment_ids(words)
+    x = segment_ids(words)
     kept = F.col("confidence") >= F.lit(threshold)
     return x.groupBy("recording_id", "block", "seg").agg(
         F.min("word_idx").alias("first_idx"),
@@ -76,10 +76,11 @@ def run_segments(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> D
         F.count(F.when(kept, F.lit(1))).alias("n_kept"),
         F.count(F.lit(1)).alias("n_all"),
         F.sum("confidence").alias("conf_all"),
+        *[value.alias(name) for name, value in also.items()],
     )
 
 
-def _segment_ids(words: DataFrame) -> DataFrame:
+def segment_ids(words: DataFrame) -> DataFrame:
     """Add ``seg``: the number of the stretch of one speaker tag inside the word's (recording, block)."""
     local = Window.partitionBy("recording_id", "block").orderBy("word_idx")
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -95,7 +96,7 @@ def run_segments_at(words: DataFrame, thresholds) -> DataFrame:
     once; ``at`` holds one (t, piece, conf_sum, n_kept) struct per threshold, computed
     from the segment's ordered words without another shuffle.
     """
-    agg = _segment_ids(words).groupBy("recording_id", "block", "seg").agg(
+    agg = segment_ids(words).groupBy("recording_id", "block", "seg").agg(
         F.min("word_idx").alias("first_idx"),
         F.min("speaker_tag").alias("speaker_tag"),
         F.array_sort(F.collect_list(F.struct("word_idx", "word", "confidence"))).alias("_items"),

@@ -176,24 +176,18 @@ def dropped_word_rate_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("speaker_tag", "n_words", "n_dropped", (F.col("n_dropped") / F.col("n_words")).alias("drop_rate"), "n_recordings")
 
 
-def dense_rank_desc(df: DataFrame, value: str, tiebreak: str, bits: int = 16) -> DataFrame:
+def dense_rank_desc(df: DataFrame, value: str, bits: int = 16) -> DataFrame:
     """Add ``rank``: dense rank of ``value`` (in [0, 1]) descending over the whole DataFrame.
 
-    A global window would move every row into one task. Here rows are ordered within
-    buckets of the value and only one summary row per bucket is gathered.
+    A global window would move every row into one task. Here only the distinct values are
+    ranked, within buckets of the value, so rows that share one are never sorted together.
+    ``df`` is read twice.
     """
-    x = df.withColumns(
-        {
-            "_g": F.lit(0),
-            "_ord": F.struct((-F.col(value)).alias("v"), F.col(tiebreak).alias("t")),
-            "_blk": F.floor((F.lit(1.0) - F.col(value)) * (1 << bits)).cast("long"),
-        }
-    )
-    out = running_sums(
-        x, "_g", "_ord", "_blk", [value],
-        {"rank": lambda p, c: F.when(p.isNull() | (p[value] != c[value]), 1).otherwise(0)},
-    )
-    return out.drop("_g", "_ord", "_blk", "rank_flag").withColumn("rank", F.col("rank").cast("int"))
+    values = df.select(value).distinct().withColumns({
+        "_g": F.lit(0), "_ord": -F.col(value), "_blk": F.floor((F.lit(1.0) - F.col(value)) * (1 << bits)).cast("long"),
+    })
+    ranks = running_sums(values, "_g", "_ord", "_blk", [value], {"rank": lambda p, c: F.lit(1)})
+    return df.join(ranks.select(value, F.col("rank").cast("int").alias("rank")), value)
 
 
 def low_confidence_recordings(spark: SparkSession, tables_dir: str, threshold: float = CONFIDENCE_THRESHOLD,
@@ -204,7 +198,7 @@ def low_confidence_recordings(spark: SparkSession, tables_dir: str, threshold: f
         F.count(F.when(F.col("confidence") < F.lit(threshold), F.lit(1))).alias("n_low"),
     )
     agg = agg.withColumn("low_share", F.col("n_low") / F.col("n_words")).filter(F.col("low_share") >= F.lit(min_share))
-    return dense_rank_desc(agg, "low_share", "recording_id").select("recording_id", "n_words", "n_low", "low_share", "rank")
+    return dense_rank_desc(stored(agg), "low_share").select("recording_id", "n_words", "n_low", "low_share", "rank")
 
 
 def annotation_tag_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +231,7 @@ def confidence_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=
     ten sets of utterances. Refinement changes no count, so it is not run.
     """
     ts = thresholds or [round(0.5 + 0.05 * i, 2) for i in range(10)]
-    raw = _raw_words(spark, tables_dir)
-    segs = T.number_segments(materialize(T.run_segments_at(ordered_words(raw), ts)))
+    segs = T.number_segments(materialize(T.run_segments_at(_ordered(spark, tables_dir), ts)))
     per_t = segs.select("recording_id", "run_id", "first_idx", "speaker_tag", F.inline("at")).withColumn(
         "recording_id", F.concat(F.col("t").cast("string"), F.lit("|"), F.col("recording_id"))
     )
@@ -249,12 +242,11 @@ def confidence_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=
         F.count(F.lit(1)).alias("n_utterances"),
         F.count(F.when(F.col("text").endswith("?"), F.lit(1))).alias("n_questions"),
         F.count_distinct("recording_id").alias("n_recordings"),
+        # Both parts of a split run carry the run's number of kept words.
+        F.sum(F.when(F.col("part") == 0, F.col("n_kept"))).alias("n_kept_words"),
     )
-    kept = distinct_words(raw).select(
-        F.explode(F.filter(F.array(*[F.lit(float(t)) for t in ts]), lambda t: F.col("confidence") >= t)).alias("threshold")
-    ).groupBy("threshold").agg(F.count(F.lit(1)).alias("n_kept_words"))
     grid = spark.createDataFrame([(float(t),) for t in ts], "threshold double")
-    return grid.join(utt, "threshold", "left").join(kept, "threshold", "left").select(
+    return grid.join(utt, "threshold", "left").select(
         "threshold",
         F.coalesce("n_utterances", F.lit(0)).cast("long").alias("n_utterances"),
         F.coalesce("n_questions", F.lit(0)).cast("long").alias("n_questions"),

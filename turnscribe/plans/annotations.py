@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnscribe.functions.text import CONFIDENCE_THRESHOLD, starts_with_any
+from turnscribe.operators import placement as P
 from turnscribe.operators import transcript as T
 from turnscribe.operators.scan import running_sums
 from turnscribe.operators.words import ordered_words
+from turnscribe.session import stored
 from turnscribe.sources.tables import read_table
 
 
@@ -28,17 +30,13 @@ def _annotations(spark, tables_dir):
     )
 
 
-def word_parts(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
-    """Kept words with the utterance part they fall in.
+def _annotated(words: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The annotated words with their segment numbers and ``true_speaker``; only these are placed in utterances."""
+    return T.segment_ids(words).drop("word").join(annotations, ["recording_id", "word_idx"])
 
-    A run's question part ends with the first kept word holding '?'; later words
-    belong to the answer.
-    """
-    runs = T.keep_confident(T.number_runs(words), threshold)
-    first_q = runs.filter(F.instr("word", "?") > 0).groupBy("recording_id", "run_id").agg(F.min("word_idx").alias("_q"))
-    return runs.join(first_q, ["recording_id", "run_id"], "left").withColumn(
-        "part", F.when(F.col("_q").isNotNull() & (F.col("word_idx") > F.col("_q")), 1).otherwise(0)
-    ).drop("_q")
+
+def _speaker_number(speaker: str | Column) -> Column:
+    return F.substring_index(speaker, " ", -1).cast("int")
 
 
 def refined_speaker_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +46,9 @@ def refined_speaker_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     the swapped labelling, since refinement only separates two voices.
     """
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
-    parts = word_parts(words).select("recording_id", "word_idx", "run_id", "part")
-    utt = T.utterances(words).select("recording_id", "run_id", "part", "speaker")
-    lab = parts.join(_annotations(spark, tables_dir), ["recording_id", "word_idx"]).join(
-        utt, ["recording_id", "run_id", "part"]
-    )
-    n = F.substring_index("speaker", " ", -1).cast("int")
+    places = P.segment_places(*P.segments_and_utterances(words))
+    lab = P.within_utterances(P.place_words(_annotated(words, _annotations(spark, tables_dir)), places))
+    n = _speaker_number("speaker")
     agg = lab.groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_words"),
         F.count(F.when(n == F.col("true_speaker"), F.lit(1))).alias("n_match"),
@@ -68,50 +63,30 @@ def refined_speaker_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _majority(df: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """Most frequent ``label`` per ``keys`` (ties to the smallest label) with its support."""
-    counts = df.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy(*keys).agg(
-        F.max(F.struct(F.col("_n"), (-F.col(label)).alias("_neg"))).alias("_b"), F.sum("_n").alias("support")
-    )
-    return best.select(*keys, (-F.col("_b._neg")).alias("predicted"), "support")
-
-
-def speaker_features(words: DataFrame) -> DataFrame:
-    """Per kept word: recognizer tag, part and refined speaker number of its utterance."""
-    parts = word_parts(words).select("recording_id", "word_idx", "speaker_tag", "run_id", "part")
-    utt = T.utterances(words).select("recording_id", "run_id", "part", "speaker")
-    return parts.join(utt, ["recording_id", "run_id", "part"]).withColumn(
-        "refined", F.substring_index("speaker", " ", -1).cast("int")
-    )
+def _majority(counts: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """Most frequent ``label`` per ``keys`` (ties to the smallest label), from rows counted in ``n``."""
+    totals = counts.groupBy(*keys, label).agg(F.sum("n").alias("n"))
+    best = totals.groupBy(*keys).agg(F.max(F.struct(F.col("n"), (-F.col(label)).alias("_neg"))).alias("_b"))
+    return best.select(*keys, (-F.col("_b._neg")).alias("predicted"))
 
 
-def all_word_features(words: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
-    """Every word with its tag, whether it is confident, and the part and refined speaker it falls in.
+def word_features(placed: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Adds whether each placed word is confident, and the part and refined speaker it falls in.
 
     A word too uncertain for its run's utterance still lies beside it and takes its speaker;
     ``refined`` is null in runs without an utterance. A blank answer counts to the question.
     """
-    runs = T.number_runs(words)
-    confident = F.coalesce(F.col("confidence") >= F.lit(threshold), F.lit(False))
-    asked = runs.groupBy("recording_id", "run_id").agg(
-        F.min(F.when(confident & (F.instr("word", "?") > 0), F.col("word_idx"))).alias("_q")
-    )
-    number = F.substring_index("speaker", " ", -1).cast("int")
-    spoken = T.utterances(words).groupBy("recording_id", "run_id").agg(
-        F.max(F.when(F.col("part") == 0, number)).alias("_question"), F.max(F.when(F.col("part") == 1, number)).alias("_answer")
-    )
-    per_run = asked.join(spoken, ["recording_id", "run_id"], "left")
-    behind = F.coalesce(F.col("word_idx") > F.col("_q"), F.lit(False)) & F.col("_answer").isNotNull()
-    return runs.join(per_run, ["recording_id", "run_id"]).select(
-        "recording_id", "word_idx", "speaker_tag", confident.alias("confident"), behind.cast("int").alias("part"),
-        F.when(behind, F.col("_answer")).otherwise(F.col("_question")).alias("refined"),
-    )
+    behind = F.col("later") & F.col("answer").isNotNull()
+    return placed.withColumns({
+        "confident": F.coalesce(F.col("confidence") >= F.lit(threshold), F.lit(False)),
+        "part": behind.cast("int"),
+        "refined": _speaker_number(F.when(behind, F.col("answer.speaker")).otherwise(F.col("question.speaker"))),
+    }).drop("later", "question", "answer")
 
 
 def held_out(train_share: float) -> Column:
-    """True for annotated words outside the training share (a fixed hash of the word's key)."""
-    h = F.xxhash64("recording_id", "word_idx").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF))
+    """True for recordings outside the training share (a fixed hash of the recording)."""
+    h = F.xxhash64("recording_id").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF))
     return h >= F.lit(train_share)
 
 
@@ -119,21 +94,23 @@ def speaker_attribution_model(spark: SparkSession, tables_dir: str, train_share:
     """Predicted true speaker of every word, learned from annotated words.
 
     Model: the most frequent annotated speaker per (speaker_tag, refined speaker, part,
-    whether the word is confident), falling back to per speaker_tag. ``train_share`` < 1 trains on that share of
-    annotated words (chosen by a hash of recording_id and word_idx, so the split is
-    the same on every run), leaving the rest for held-out scoring with ``held_out``.
+    whether the word is confident), falling back to per speaker_tag. ``train_share`` < 1 trains on
+    the annotations of that share of recordings (chosen by a hash, so the split is the same on
+    every run), leaving the others for scoring with ``held_out``.
     """
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
-    feats = all_word_features(words).withColumn("_refined", F.coalesce("refined", F.lit(0)))
+    places = P.segment_places(*P.segments_and_utterances(words))
     ann = _annotations(spark, tables_dir)
     if train_share < 1.0:
         ann = ann.filter(~held_out(train_share))
-    train = feats.join(ann, ["recording_id", "word_idx"])
     cells = ["speaker_tag", "_refined", "part", "confident"]
-    fine = _majority(train, cells, "true_speaker").withColumnRenamed("predicted", "p_fine")
-    coarse = _majority(train, ["speaker_tag"], "true_speaker").withColumnRenamed("predicted", "p_coarse")
-    out = feats.join(fine.drop("support"), cells, "left").join(coarse.drop("support"), ["speaker_tag"], "left")
-    return out.select(
+    filled = F.coalesce("refined", F.lit(0))
+    train = word_features(P.place_words(_annotated(words, ann), places)).withColumn("_refined", filled)
+    counts = stored(train.groupBy(*cells, "true_speaker").agg(F.count(F.lit(1)).alias("n")))
+    fine = _majority(counts, cells, "true_speaker").withColumnRenamed("predicted", "p_fine")
+    coarse = _majority(counts, ["speaker_tag"], "true_speaker").withColumnRenamed("predicted", "p_coarse")
+    every = word_features(P.place_words(T.segment_ids(words), places)).withColumn("_refined", filled)
+    return every.join(fine, cells, "left").join(coarse, ["speaker_tag"], "left").select(
         "recording_id",
         "word_idx",
         "speaker_tag",
@@ -146,45 +123,52 @@ def turn_change_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn changes learned from annotations, with the speakers they give.
 
     An utterance's annotated speaker is the most frequent true speaker of its
-    annotated words; a true turn change is a change of that speaker from the
-    previous annotated utterance. For each cell of (previous text ends with '?',
+    annotated words. Where an utterance and the one right before it are both annotated, a
+    change of that speaker is a true turn change. For each cell of (previous text ends with '?',
     text starts with a continuation, recognizer tag changed) the learned rule flips
-    when most annotated examples change speaker; cells without examples keep the
+    when most such examples change speaker; cells without examples keep the
     fixed rule. Output per utterance: the fixed rule's flag, the learned flag and the
     speaker obtained by flipping at learned changes.
     """
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
-    u = T.utterances(words)
-    u = u.withColumn("_blk", F.shiftright("utt_idx", T.RUN_BLOCK_BITS))
+    segments, spoken = P.segments_and_utterances(words)
+    spoken = stored(spoken.select(
+        "recording_id", "utt_idx", "run_id", "part", "speaker", "speaker_tag", "turn_change",
+        F.endswith("text", F.lit("?")).alias("asks"), starts_with_any(F.col("text")).alias("continues"),
+    ))
+    heard = P.within_utterances(P.place_words(_annotated(words, _annotations(spark, tables_dir)), P.segment_places(segments, spoken)))
+    heard = heard.groupBy("recording_id", "utt_idx", "true_speaker").agg(F.count(F.lit(1)).alias("n"))
+    truth = _majority(heard, ["recording_id", "utt_idx"], "true_speaker")
+    return learned_turns(stored(spoken.join(truth.withColumnRenamed("predicted", "true_speaker"), ["recording_id", "utt_idx"], "left")))
+
+
+def learned_turns(utterances: DataFrame) -> DataFrame:
+    """The rule of ``turn_change_model``, learned from and applied to stored utterances.
+
+    Their columns: recording_id, utt_idx, turn_change, speaker_tag, asks, continues and true_speaker (null if unknown).
+    """
+    block = F.shiftright("utt_idx", T.RUN_BLOCK_BITS)
     seq = running_sums(
-        u, "recording_id", "utt_idx", "_blk", ["text", "speaker_tag"],
-        {"_q": lambda p, c: F.when(p.isNotNull() & p["text"].endswith("?"), 1).otherwise(0),
-         "_tag": lambda p, c: F.when(p.isNotNull() & (p["speaker_tag"] != c["speaker_tag"]), 1).otherwise(0)},
+        utterances.withColumn("_blk", block), "recording_id", "utt_idx", "_blk", ["asks", "speaker_tag", "true_speaker"],
+        {"_q": lambda p, c: F.when(p["asks"], 1).otherwise(0),
+         "_tag": lambda p, c: F.when(p["speaker_tag"] != c["speaker_tag"], 1).otherwise(0),
+         "_same": lambda p, c: F.when(p["true_speaker"] == c["true_speaker"], 1).otherwise(0),
+         "_new": lambda p, c: F.when(p["true_speaker"] != c["true_speaker"], 1).otherwise(0)},
     )
     seq = seq.select(
-        "recording_id", "utt_idx", "run_id", "part", "turn_change",
-        (F.col("_q_flag") == 1).alias("prev_question"),
-        starts_with_any(F.col("text")).alias("continues"),
-        (F.col("_tag_flag") == 1).alias("tag_changed"),
+        "recording_id", "utt_idx", "turn_change", "continues", "_same_flag", "_new_flag",
+        (F.col("_q_flag") == 1).alias("prev_question"), (F.col("_tag_flag") == 1).alias("tag_changed"),
     )
-    labels = speaker_features(words).join(_annotations(spark, tables_dir), ["recording_id", "word_idx"])
-    per_utt = _majority(labels, ["recording_id", "run_id", "part"], "true_speaker").withColumnRenamed("predicted", "true_speaker")
-    lab = seq.join(per_utt.drop("support"), ["recording_id", "run_id", "part"])
-    lab = lab.withColumn("_blk", F.shiftright("utt_idx", T.RUN_BLOCK_BITS))
-    lab = running_sums(
-        lab, "recording_id", "utt_idx", "_blk", ["true_speaker"],
-        {"_chg": lambda p, c: F.when(p.isNotNull() & (p["true_speaker"] != c["true_speaker"]), 1).otherwise(0)},
-    ).filter(F.col("utt_idx") > 0)
     cells = ["prev_question", "continues", "tag_changed"]
-    model = lab.groupBy(*cells).agg(F.avg("_chg_flag").alias("p_change"))
-    out = seq.join(F.broadcast(model), cells, "left").withColumn(
+    # At most one row for each of the eight combinations of three flags.
+    model = seq.groupBy(*cells).agg((F.sum("_new_flag") > F.sum("_same_flag")).alias("flips"), F.sum(F.col("_new_flag") + F.col("_same_flag")).alias("n"))
+    out = seq.join(F.broadcast(model.filter(F.col("n") > 0)), cells, "left").withColumn(
         "learned_change",
-        F.when(F.col("utt_idx") == 0, F.lit(False)).otherwise(F.coalesce(F.col("p_change") > 0.5, F.col("turn_change"))),
+        F.when(F.col("utt_idx") == 0, F.lit(False)).otherwise(F.coalesce("flips", "turn_change")),
     )
-    out = out.withColumn("_blk", F.shiftright("utt_idx", T.RUN_BLOCK_BITS))
     out = running_sums(
-        out, "recording_id", "utt_idx", "_blk", ["learned_change"],
-        {"_turns": lambda p, c: F.when(c["learned_change"], 1).otherwise(0)},
+        stored(out.select("recording_id", "utt_idx", "turn_change", "learned_change", block.alias("_blk"))),
+        "recording_id", "utt_idx", "_blk", ["learned_change"], {"_turns": lambda p, c: F.when(c["learned_change"], 1).otherwise(0)},
     )
     return out.select(
         "recording_id", "utt_idx", F.col("turn_change").alias("rule_change"), "learned_change",

@@ -12,7 +12,7 @@ from turnscribe.functions.text import CONFIDENCE_THRESHOLD
 from turnscribe.operators import transcript as T
 from turnscribe.operators.documents import write_speaker_documents
 from turnscribe.operators.scan import running_sums
-from turnscribe.operators.timings import utterance_words
+from turnscribe.operators.placement import utterance_words
 from turnscribe.operators.words import ordered_words
 from turnscribe.plans.transcripts import WS
 from turnscribe.session import materialize, stored
