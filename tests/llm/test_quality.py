@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -69,6 +71,46 @@ def test_held_out_accuracy(labelled):
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in scored]) > 0.95
 
 
+def test_weights_have_the_least_hinge_loss():
+    """Three indicators and a constant: the fitted weights are as good as the best of ever finer grids."""
+    pick = np.random.default_rng(4)
+    labels = (pick.random(40) < 0.6).astype(float)
+    rows = [np.flatnonzero(pick.random(3) < np.where(label, [0.8, 0.3, 0.5], [0.2, 0.6, 0.4])) for label in labels]
+    model = quality_classifier.fit_model(rows, labels, columns=3, epochs=2000)
+
+    seen = {label: [1 + sum(c in r for r, y in zip(rows, labels) if y == label) for c in range(3)] for label in (0, 1)}
+    ratio = np.array([np.log(seen[1][c] / sum(seen[1])) - np.log(seen[0][c] / sum(seen[0])) for c in range(3)])
+    x = np.array([[ratio[c] / len(r) ** 0.5 if c in r else 0.0 for c in range(3)] + [1.0] for r in rows])
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    cost = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
+
+    def loss(w):
+        return (w * w).sum(axis=1) / 2 + np.maximum(0, 1 - np.where(labels > 0, 1, -1) * (w @ x.T)) @ cost
+
+    best, width = np.zeros(4), 4.0
+    steps = np.array(list(itertools.product(np.linspace(-1, 1, 9), repeat=4)))
+    for _ in range(40):
+        grid = best + width * steps
+        best, width = grid[loss(grid).argmin()], width * 0.7
+    fitted = np.append(model.weights / ratio, model.constant)
+    assert np.isclose(loss(fitted[None])[0], loss(best[None])[0], rtol=1e-3)
+    for r, row in zip(rows, x):
+        assert np.isclose(model.margin(r), row @ fitted)
+
+
+def test_held_out_labels_are_never_learned(spark, scratch):
+    rows = corpus(200)
+    held = {i for i, _, _ in rows if zlib.crc32(str(i).encode()) % 5 == 0}
+    scores = []
+    for name, turned in (("as_given", set()), ("turned", held)):
+        folder = f"{scratch}/{name}"
+        spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, 1 - q if i in turned else q) for i, _, q in rows]
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: r for r in quality_classifier.quality_scores(spark, folder).collect()})
+    assert scores[0] == scores[1] and {i for i, r in scores[0].items() if r.held_out} == held
+
+
 def test_learning_without_arrow_collection(spark, labelled):
     name = "spark.sql.execution.arrow.pyspark.enabled"
     before = spark.conf.get(name)
