@@ -75,6 +75,11 @@ def test_captions_hold_every_kept_word_once(spark, data_dir, scratch):
         text = f.read()
     assert text.startswith("WEBVTT\n\n")
     assert len(re.findall(r"(?m)^\d\d+:\d\d:\d\d\.\d{3} --> \d\d+:\d\d:\d\d\.\d{3}$", text)) == (cues["recording_id"] == recording).sum()
+    assert (cues["start_ms"] == cues["end_ms"]).any()
+    for name in os.listdir(scratch):
+        with open(f"{scratch}/{name}", encoding="utf-8") as f:
+            shown = re.findall(r"(?m)^(\d\d:\d\d:\d\d\.\d{3}) --> (\d\d:\d\d:\d\d\.\d{3})$", f.read())
+        assert all(start < end for start, end in shown), name
 
 
 def test_captions_cut_and_time_words(spark, scratch):

@@ -89,6 +89,22 @@ def test_hourly_completions_follow_the_per_row_watermark(spark, data_dir):
     assert ST.late_rows_dropped(spark, folder) == late
 
 
+def test_live_hourly_completions_write_closed_hours_once(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    got = ST.hourly_completions_stream(spark, folder, run_dir=f"{scratch}/run").toPandas()
+    assert got["window_start"].is_unique
+    again = ST.hourly_completions_stream(spark, folder, run_dir=f"{scratch}/run").toPandas()
+    frames_equal(again, got, ["window_start"])
+    rows = pd.read_parquet(f"{folder}/recognizer_responses.parquet", columns=["response_id", "recording_id", "completed_at"])
+    rows = rows.drop_duplicates("response_id")
+    hour = rows["completed_at"].dt.tz_localize(None).dt.floor("h")
+    want = rows.groupby(hour)["recording_id"].agg(["size", "nunique"])
+    want = want[want.index + pd.Timedelta(hours=1) <= rows["completed_at"].dt.tz_localize(None).max() - pd.Timedelta(hours=6)]
+    got = got.set_index("window_start").sort_index()
+    assert len(got) > 0 and got["n_responses"].to_dict() == want["size"].to_dict()
+    assert np.allclose(got["n_recordings"], want["nunique"], rtol=0.1)
+
+
 def test_threshold_sweep_matches_transcripts_at_each_threshold(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     got = A.confidence_threshold_sweep(spark, folder).toPandas().set_index("threshold")

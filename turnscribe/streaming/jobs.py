@@ -204,7 +204,9 @@ def hourly_completions_stream(spark: SparkSession, tables_dir: str, run_dir: str
 
     Spark advances the watermark between micro-batches, so rows are judged late
     against earlier batches only; on a stream that arrives in many small batches
-    this approaches the per-row rule of ``hourly_completions_watermarked``.
+    this approaches the per-row rule of ``hourly_completions_watermarked``. An hour is
+    written once, when the watermark has passed it; later hours are still open.
+    ``n_recordings`` is approximate, as a stream keeps a sketch instead of all names.
     """
     run_dir = run_dir or scratch_path(spark, "hourly_completions")
     out = f"{run_dir}/windows"
