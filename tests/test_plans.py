@@ -37,7 +37,7 @@ def test_term_filter_reaches_the_scan_and_words_move_once_per_key(spark, data_di
 def test_word_table_is_not_stored_to_number_runs(spark, data_dir):
     plan = _plan(transcripts.speaker_runs(spark, f"{data_dir}/sf0.001"))
     assert "Scan ExistingRDD" not in plan and "confidence" not in plan
-    assert plan.count("REPARTITION_BY_COL") == 2  # equal shuffles, of which the second is reused when run
+    assert plan.count("REPARTITION_BY_NUM") == 2  # equal shuffles, of which the second is reused when run
 
 
 def test_word_counts_come_from_stored_segments(spark, data_dir):
