@@ -7,6 +7,7 @@ import re
 import pytest
 
 from turnscribe.operators import words as W
+from turnscribe.plans import timings
 
 
 def _plan(df) -> str:
@@ -34,3 +35,7 @@ def test_partitions_follow_the_number_of_words(spark, small_tasks):
         assert _partitions(_plan(words)) == 50
         assert words.count() == 5000
     assert _partitions(_plan(W.ordered_words(raw.limit(3)))) == spark.sparkContext.defaultParallelism
+
+
+def test_speaking_time_collects_no_words_on_the_driver(spark, data_dir):
+    assert not _collected(_plan(timings.speaking_time(spark, f"{data_dir}/sf0.001")))
