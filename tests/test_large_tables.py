@@ -7,7 +7,8 @@ import re
 import pytest
 
 from turnscribe.operators import words as W
-from turnscribe.plans import timings
+from turnscribe.operators.placement import utterance_words
+from turnscribe.plans import timings, transcripts
 
 
 def _plan(df) -> str:
@@ -39,3 +40,8 @@ def test_partitions_follow_the_number_of_words(spark, small_tasks):
 
 def test_speaking_time_collects_no_words_on_the_driver(spark, data_dir):
     assert not _collected(_plan(timings.speaking_time(spark, f"{data_dir}/sf0.001")))
+
+
+def test_words_find_their_utterances_without_the_driver(spark, data_dir):
+    words = transcripts.words(spark, f"{data_dir}/sf0.001")
+    assert not _collected(_plan(utterance_words(words))) and "SortMergeJoin" in _plan(utterance_words(words))
