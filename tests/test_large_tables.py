@@ -8,7 +8,7 @@ import pytest
 
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
-from turnscribe.plans import timings, transcripts
+from turnscribe.plans import review, timings, transcripts
 
 
 def _plan(df) -> str:
@@ -45,3 +45,7 @@ def test_speaking_time_collects_no_words_on_the_driver(spark, data_dir):
 def test_words_find_their_utterances_without_the_driver(spark, data_dir):
     words = transcripts.words(spark, f"{data_dir}/sf0.001")
     assert not _collected(_plan(utterance_words(words))) and "SortMergeJoin" in _plan(utterance_words(words))
+
+
+def test_error_rate_collects_no_words_on_the_driver(spark, data_dir):
+    assert not _collected(_plan(review.diarization_error_rate(spark, f"{data_dir}/sf0.001")))

@@ -13,7 +13,7 @@ from turnscribe.operators import transcript as T
 from turnscribe.operators.documents import write_speaker_documents
 from turnscribe.operators.scan import running_sums
 from turnscribe.operators.placement import utterance_words
-from turnscribe.operators.words import ordered_words
+from turnscribe.operators.words import ordered_words, spread_words
 from turnscribe.plans.transcripts import WS
 from turnscribe.session import materialize, stored
 from turnscribe.sources.tables import read_table
@@ -35,7 +35,7 @@ def corrected_transcripts(spark: SparkSession, tables_dir: str, output_dir: str
     """
     heard = _annotations(spark, tables_dir)
     words = read_table(spark, tables_dir, "recognized_words").join(heard.select("recording_id").distinct(), "recording_id", "left_semi")
-    words = stored(words.join(heard, WORD, "left").withColumn("speaker_tag", F.coalesce("true_speaker", "speaker_tag")))
+    words = stored(words.join(heard.hint("merge"), WORD, "left").withColumn("speaker_tag", F.coalesce("true_speaker", "speaker_tag")))
     reviewed = words.filter(F.col("true_speaker").isNotNull()).select("recording_id").distinct()
     runs = materialize(T.runs_of(ordered_words(words), threshold).withColumn("_blk", F.shiftright("run_id", T.RUN_BLOCK_BITS)))
     numbered = running_sums(runs, "recording_id", "run_id", "_blk", ["run_id"], {"_n": lambda prev, cur: F.lit(1)})
@@ -99,12 +99,14 @@ def diarization_error_rate(spark: SparkSession, tables_dir: str, threshold: floa
     speaker before it is scored.
     """
     raw = read_table(spark, tables_dir, "recognized_words")
-    times = read_table(spark, tables_dir, "word_timings").filter(F.col("start_ms") < F.col("end_ms")).dropDuplicates(WORD)
-    counted = _annotations(spark, tables_dir).join(times, WORD).join(raw.select(*WORD, "speaker_tag").dropDuplicates(WORD), WORD)
+    times = spread_words(read_table(spark, tables_dir, "word_timings"), *WORD).filter(F.col("start_ms") < F.col("end_ms")).dropDuplicates(WORD)
+    # Merged, since annotations take so little room in files that Spark would collect millions of them on the driver.
+    tags = spread_words(raw.select(*WORD, "speaker_tag"), *WORD).dropDuplicates(WORD)
+    counted = tags.join(_annotations(spark, tables_dir).hint("merge"), WORD).join(times.hint("merge"), WORD)
     refined = utterance_words(ordered_words(raw), threshold).select(*WORD, "speaker")
     systems = F.array(F.struct(F.lit("recognizer").alias("system"), F.col("speaker_tag").cast("string").alias("label")),
                       F.struct(F.lit("refined").alias("system"), F.col("speaker").alias("label")))
-    labelled = counted.join(refined, WORD, "left").select("recording_id", "true_speaker", (F.col("end_ms") - F.col("start_ms")).alias("ms"), F.inline(systems))
+    labelled = counted.join(refined.hint("merge"), WORD, "left").select("recording_id", "true_speaker", (F.col("end_ms") - F.col("start_ms")).alias("ms"), F.inline(systems))
     cells = labelled.groupBy("recording_id", "system", "label", "true_speaker").agg(F.sum("ms").alias("ms"))
     known = F.col("label").isNotNull()
     out = cells.groupBy("recording_id", "system").agg(
