@@ -8,7 +8,7 @@ import pytest
 
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
-from turnscribe.plans import review, timings, transcripts
+from turnscribe.plans import annotations, review, timings, transcripts
 
 
 def _plan(df) -> str:
@@ -49,3 +49,7 @@ def test_words_find_their_utterances_without_the_driver(spark, data_dir):
 
 def test_error_rate_collects_no_words_on_the_driver(spark, data_dir):
     assert not _collected(_plan(review.diarization_error_rate(spark, f"{data_dir}/sf0.001")))
+
+
+def test_speaker_accuracy_collects_no_words_on_the_driver(spark, data_dir):
+    assert not _collected(_plan(annotations.refined_speaker_accuracy(spark, f"{data_dir}/sf0.001")))

@@ -32,7 +32,8 @@ def _annotations(spark, tables_dir):
 
 def _annotated(words: DataFrame, annotations: DataFrame) -> DataFrame:
     """The annotated words with their segment numbers and ``true_speaker``; only these are placed in utterances."""
-    return T.segment_ids(words).drop("word").join(annotations, ["recording_id", "word_idx"])
+    # Annotations take so little room in files that Spark would collect millions of them on the driver.
+    return T.segment_ids(words).drop("word").join(annotations.hint("merge"), ["recording_id", "word_idx"])
 
 
 def _speaker_number(speaker: str | Column) -> Column:
