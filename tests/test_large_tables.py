@@ -53,3 +53,7 @@ def test_error_rate_collects_no_words_on_the_driver(spark, data_dir):
 
 def test_speaker_accuracy_collects_no_words_on_the_driver(spark, data_dir):
     assert not _collected(_plan(annotations.refined_speaker_accuracy(spark, f"{data_dir}/sf0.001")))
+
+
+def test_attribution_model_collects_no_words_on_the_driver(spark, data_dir):
+    assert not _collected(_plan(annotations.speaker_attribution_model(spark, f"{data_dir}/sf0.001")))
