@@ -8,7 +8,7 @@ import pytest
 
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
-from turnscribe.plans import annotations, review, timings, transcripts
+from turnscribe.plans import analytics, annotations, review, timings, transcripts
 
 
 def _plan(df) -> str:
@@ -57,3 +57,12 @@ def test_speaker_accuracy_collects_no_words_on_the_driver(spark, data_dir):
 
 def test_attribution_model_collects_no_words_on_the_driver(spark, data_dir):
     assert not _collected(_plan(annotations.speaker_attribution_model(spark, f"{data_dir}/sf0.001")))
+
+
+@pytest.mark.parametrize("job", [
+    analytics.approx_confidence_quantiles,
+])
+def test_tasks_hold_a_bounded_number_of_words(spark, data_dir, small_tasks, job):
+    folder = f"{data_dir}/sf0.001"
+    n = spark.read.parquet(f"{folder}/recognized_words.parquet").count()
+    assert _partitions(_plan(job(spark, folder))) >= n / 100

@@ -17,7 +17,7 @@ from turnscribe.operators.documents import recording_status as status_of
 from turnscribe.operators.documents import speaker_documents as speaker_docs
 from turnscribe.operators.documents import word_documents as word_docs
 from turnscribe.operators.scan import running_sums
-from turnscribe.operators.words import distinct_words, ordered_words
+from turnscribe.operators.words import distinct_words, ordered_words, spread_words
 from turnscribe.operators.documents import write_speaker_documents, write_word_documents
 from turnscribe.session import materialize, stored
 from turnscribe.sources.tables import read_table
@@ -137,7 +137,8 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, log2_buckets: in
 def approx_confidence_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of word confidence per speaker tag (null tag is a group)."""
     w = _raw_words(spark, tables_dir).select("recording_id", "word_idx", "speaker_tag", "confidence")
-    w = w.dropDuplicates(["recording_id", "word_idx"]).filter(F.col("confidence").isNotNull())
+    keys = ["recording_id", "word_idx"]
+    w = spread_words(w, *keys).dropDuplicates(keys).filter(F.col("confidence").isNotNull())
     agg = w.groupBy("speaker_tag").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("confidence", [0.5, 0.9, 0.99], accuracy).alias("q"),
