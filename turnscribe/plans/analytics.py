@@ -204,13 +204,11 @@ def low_confidence_recordings(spark: SparkSession, tables_dir: str, threshold: f
 
 def annotation_tag_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the recognizer's tag equals the annotated speaker, per recording."""
-    words = _raw_words(spark, tables_dir).select("recording_id", "word_idx", "speaker_tag").dropDuplicates(
-        ["recording_id", "word_idx"]
-    )
-    ann = read_table(spark, tables_dir, "word_annotations", ["recording_id", "word_idx", "true_speaker"]).dropDuplicates(
-        ["recording_id", "word_idx"]
-    )
-    j = ann.join(words, ["recording_id", "word_idx"])
+    keys = ["recording_id", "word_idx"]
+    words = spread_words(_raw_words(spark, tables_dir).select(*keys, "speaker_tag"), *keys).dropDuplicates(keys)
+    ann = read_table(spark, tables_dir, "word_annotations", [*keys, "true_speaker"]).dropDuplicates(keys)
+    # Annotations take so little room in files that Spark would collect millions of them on the driver.
+    j = words.join(ann.hint("merge"), keys)
     agg = j.groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_annotated"),
         F.count(F.when(F.col("speaker_tag") == F.col("true_speaker"), F.lit(1))).alias("n_match"),
