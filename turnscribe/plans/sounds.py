@@ -135,7 +135,7 @@ def redact_recordings(spark: SparkSession, tables_dir: str, terms: Sequence[str]
     audio = read_table(spark, tables_dir, "audio_files", ["file_id", "path", "modified_at", "content"])
     words = ordered_words(read_table(spark, tables_dir, "recognized_words"))
     unwanted = F.array_contains(F.array(*[term(F.lit(t)) for t in terms]), term("word")) & (term("word") != "")
-    timed = words.select(*WORD, "block", unwanted.alias("removed")).join(valid_timings(read_table(spark, tables_dir, "word_timings")), WORD, "left")
+    timed = words.select(*WORD, "block", unwanted.alias("removed")).join(valid_timings(read_table(spark, tables_dir, "word_timings")).hint("merge"), WORD, "left")
     is_timed = F.col("start_ms").isNotNull()
     timed = stored(timed.withColumns({
         "back": -F.col("word_idx"), "back_block": -F.col("block"),
