@@ -63,6 +63,7 @@ def test_attribution_model_collects_no_words_on_the_driver(spark, data_dir):
     analytics.approx_confidence_quantiles,
     analytics.annotation_tag_accuracy,
     analytics.confidence_histogram,
+    transcripts.confidence_filter,
 ])
 def test_tasks_hold_a_bounded_number_of_words(spark, data_dir, small_tasks, job):
     folder = f"{data_dir}/sf0.001"
