@@ -8,7 +8,7 @@ import pytest
 
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
-from turnscribe.plans import analytics, annotations, review, timings, transcripts
+from turnscribe.plans import analytics, annotations, review, store, timings, transcripts
 
 
 def _plan(df) -> str:
@@ -64,6 +64,7 @@ def test_attribution_model_collects_no_words_on_the_driver(spark, data_dir):
     analytics.annotation_tag_accuracy,
     analytics.confidence_histogram,
     transcripts.confidence_filter,
+    store.store_word_mismatch,
 ])
 def test_tasks_hold_a_bounded_number_of_words(spark, data_dir, small_tasks, job):
     folder = f"{data_dir}/sf0.001"
