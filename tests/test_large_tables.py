@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from turnscribe.operators import placement as P
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
 from turnscribe.plans import analytics, annotations, review, store, timings, transcripts
@@ -70,3 +71,24 @@ def test_tasks_hold_a_bounded_number_of_words(spark, data_dir, small_tasks, job)
     folder = f"{data_dir}/sf0.001"
     n = spark.read.parquet(f"{folder}/recognized_words.parquet").count()
     assert _partitions(_plan(job(spark, folder))) >= n / 100
+
+
+def _dealt_by(plan: str, key: str) -> set[int]:
+    """Numbers of partitions into which rows are dealt by recording and ``key``."""
+    return set(map(int, re.findall(rf"hashpartitioning\(recording_id#\d+, {key}#\d+L, (\d+)\)", plan)))
+
+
+def test_annotations_meet_a_bounded_number_of_words_in_a_task(spark, data_dir, small_tasks):
+    folder = f"{data_dir}/sf0.001"
+    n = spark.read.parquet(f"{folder}/recognized_words.parquet").count()
+    plan = _plan(annotations._annotated(transcripts.words(spark, folder), annotations._annotations(spark, folder)))
+    assert _dealt_by(plan, "word_idx") == {-(-n // 100)}
+
+
+def test_runs_meet_a_bounded_number_of_segments_in_a_task(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(W, "WORDS_PER_TASK", 10)
+    plans = []
+    monkeypatch.setattr(P, "stored", lambda df, store=P.stored: plans.append(_plan(df)) or store(df))
+    segments, utterances = P.segments_and_utterances(transcripts.words(spark, f"{data_dir}/sf0.001"))
+    P.segment_places(segments, utterances)
+    assert _dealt_by(plans[-1], "run_id") == {-(-segments.count() // 10)}

@@ -19,15 +19,16 @@ from turnscribe.functions.text import CONFIDENCE_THRESHOLD, starts_with_any
 from turnscribe.operators import placement as P
 from turnscribe.operators import transcript as T
 from turnscribe.operators.scan import running_sums
-from turnscribe.operators.words import ordered_words
+from turnscribe.operators.words import ordered_words, word_tasks
 from turnscribe.session import stored
 from turnscribe.sources.tables import read_table
 
 
 def _annotations(spark, tables_dir):
-    return read_table(spark, tables_dir, "word_annotations", ["recording_id", "word_idx", "true_speaker"]).dropDuplicates(
-        ["recording_id", "word_idx"]
-    )
+    """One annotation per annotated word, in as many partitions as all words need, since these come to them in joins."""
+    keys = ["recording_id", "word_idx"]
+    tasks = word_tasks(read_table(spark, tables_dir, "recognized_words"))
+    return read_table(spark, tables_dir, "word_annotations", [*keys, "true_speaker"]).repartition(tasks, *keys).dropDuplicates(keys)
 
 
 def _annotated(words: DataFrame, annotations: DataFrame) -> DataFrame:
