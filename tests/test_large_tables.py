@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnscribe.operators import placement as P
 from turnscribe.operators import words as W
 from turnscribe.operators.placement import utterance_words
+from turnscribe.operators.scan import prefix_max_before, running_sums
 from turnscribe.plans import analytics, annotations, review, store, timings, transcripts
 
 
@@ -92,3 +94,14 @@ def test_runs_meet_a_bounded_number_of_segments_in_a_task(spark, data_dir, monke
     segments, utterances = P.segments_and_utterances(transcripts.words(spark, f"{data_dir}/sf0.001"))
     P.segment_places(segments, utterances)
     assert _dealt_by(plans[-1], "run_id") == {-(-segments.count() // 10)}
+
+
+@pytest.mark.parametrize("scan", [
+    lambda rows: running_sums(rows, "g", "id", "b", ["id"], {"n": lambda prev, cur: F.lit(1)}),
+    lambda rows: prefix_max_before(rows, "g", "id", "b", "id", "n"),
+])
+def test_scans_collect_no_blocks_on_the_driver(spark, scan):
+    scanned = scan(spark.range(1000).selectExpr("id", "id % 100 AS g", "id div 100 AS b"))
+    assert len(scanned.collect()) == 1000
+    plan = _plan(scanned)  # as it was run, with the sizes of all shuffles known
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
