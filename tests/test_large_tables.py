@@ -105,3 +105,10 @@ def test_scans_collect_no_blocks_on_the_driver(spark, scan):
     assert len(scanned.collect()) == 1000
     plan = _plan(scanned)  # as it was run, with the sizes of all shuffles known
     assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
+def test_utterances_are_numbered_without_the_driver(spark):
+    raw = spark.range(1000).selectExpr("'r' AS recording_id", "id AS word_idx", "'w' AS word", "int(id div 5 % 2) AS speaker_tag", "0.9D AS confidence")
+    _, utterances = P.segments_and_utterances(W.ordered_words(raw))
+    assert len(utterances.collect()) == 200
+    assert "isFinalPlan=true" in _plan(utterances) and "Broadcast" not in _plan(utterances)
