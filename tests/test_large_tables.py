@@ -62,6 +62,20 @@ def test_attribution_model_collects_no_words_on_the_driver(spark, data_dir):
     assert not _collected(_plan(annotations.speaker_attribution_model(spark, f"{data_dir}/sf0.001")))
 
 
+def test_attribution_model_takes_little_room_on_the_driver(spark, scratch, capsys):
+    """Tags 1 and 2 speak 5 words in turn. Speakers are swapped in all confident words and right in the doubtful ones."""
+    words = spark.range(1000).selectExpr("'r' AS recording_id", "id AS word_idx", "'w' AS word", "int(1 + id div 5 % 2) AS speaker_tag", "IF(id % 5 = 0, 0.5D, 0.9D) AS confidence")
+    words.write.parquet(f"{scratch}/recognized_words.parquet")
+    truth = "IF(word_idx % 5 = 0, speaker_tag, 3 - speaker_tag)"
+    words.where("word_idx < 500").selectExpr("recording_id", "word_idx", f"{truth} AS true_speaker").write.parquet(f"{scratch}/word_annotations.parquet")
+    checked = annotations.speaker_attribution_model(spark, scratch).selectExpr(f"predicted_speaker = {truth} AS right")
+    rows = checked.collect()
+    assert len(rows) == 1000 and all(r.right for r in rows)
+    checked.explain("formatted")
+    broadcasts = re.findall(r"BroadcastQueryStage \(\d+\), Statistics\(sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert broadcasts and set(broadcasts) == {"KiB"}  # not MiB
+
+
 @pytest.mark.parametrize("job", [
     analytics.approx_confidence_quantiles,
     analytics.annotation_tag_accuracy,

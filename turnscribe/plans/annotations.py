@@ -105,13 +105,14 @@ def speaker_attribution_model(spark: SparkSession, tables_dir: str, train_share:
     ann = _annotations(spark, tables_dir)
     if train_share < 1.0:
         ann = ann.filter(~held_out(train_share))
-    cells = ["speaker_tag", "_refined", "part", "confident"]
-    filled = F.coalesce("refined", F.lit(0))
-    train = word_features(P.place_words(_annotated(words, ann), places)).withColumn("_refined", filled)
+    # Joined on two integers, the model takes 1 MB on the driver and every executor; on all the features, up to 64 MB.
+    cells = ["speaker_tag", "_cell"]
+    cell = F.coalesce("refined", F.lit(0)) * 4 + F.col("part") * 2 + F.col("confident").cast("int")
+    train = word_features(P.place_words(_annotated(words, ann), places)).withColumn("_cell", cell)
     counts = stored(train.groupBy(*cells, "true_speaker").agg(F.count(F.lit(1)).alias("n")))
     fine = _majority(counts, cells, "true_speaker").withColumnRenamed("predicted", "p_fine")
     coarse = _majority(counts, ["speaker_tag"], "true_speaker").withColumnRenamed("predicted", "p_coarse")
-    every = word_features(P.place_words(T.segment_ids(words), places)).withColumn("_refined", filled)
+    every = word_features(P.place_words(T.segment_ids(words), places)).withColumn("_cell", cell)
     return every.join(fine, cells, "left").join(coarse, ["speaker_tag"], "left").select(
         "recording_id",
         "word_idx",
